@@ -124,11 +124,9 @@ def group_stats(vc: DataFrame, groups: list[str]) -> DataFrame:
     first = vc.groupBy(*groups).agg(
         *_quartile_aggs(), (F.sum(F.col("v") * F.col("c")) / F.sum("c")).alias("mean")
     )
-    sq = (
-        vc.join(first.select(*groups, "mean"), list(groups), "inner")
-        .groupBy(*groups)
-        .agg(F.sum(F.col("c") * (F.col("v") - F.col("mean")) ** 2).alias("ss"))
-    )
+    means = first.select(*groups, "mean")
+    centred = vc.join(means, list(groups), "inner") if groups else vc.crossJoin(means)
+    sq = centred.groupBy(*groups).agg(F.sum(F.col("c") * (F.col("v") - F.col("mean")) ** 2).alias("ss"))
     out = first.join(sq, list(groups), "inner") if groups else first.crossJoin(sq)
     return out.select(
         *groups,
