@@ -10,6 +10,8 @@ rather than taken from the training loop.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -44,10 +46,16 @@ def _vectors(df: DataFrame, columns: list[str]) -> Column:
     return array_to_vector(F.array(*[F.col(c) for c in columns]))
 
 
-def fit_kmeans(z: DataFrame, columns: list[str], k: int, seed: int = 0, max_iter: int = 300) -> KMeansModel:
-    """Fit k-means (k >= 2) on the standardized columns, to a fixed point."""
+def fit_kmeans(
+    z: DataFrame, columns: list[str], k: int, seed: int = 0, max_iter: int = 300, tol: float = 0.0
+) -> KMeansModel:
+    """Fit k-means (k >= 2) on the standardized columns.
+
+    With ``tol=0`` training stops only when no centre moves, i.e. at a fixed
+    point of Lloyd's iteration (or after ``max_iter`` passes).
+    """
     data = z.select(_vectors(z, columns).alias("features"))
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="cluster")
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="cluster")
     return km.fit(data)
 
 
@@ -69,30 +77,38 @@ def squared_distance(columns: list[str], centers: list[list[float]], label: str
     return sum((F.col(c) - centre[j]) ** 2 for j, c in enumerate(columns))
 
 
-def elbow(z: DataFrame, columns: list[str], ks: list[int], seed: int = 0, max_iter: int = 300) -> list[tuple[int, int, float]]:
+def elbow(
+    z: DataFrame, columns: list[str], ks: list[int], seed: int = 0, max_iter: int = 100, tol: float = 1e-4
+) -> list[tuple[int, int, float]]:
     """``(k, clusters, inertia)`` for each k.
 
     k = 1 is the total squared deviation from the mean.  The vectors are
     persisted once for all fits and released afterwards; each k costs its
     training passes plus one pass for the inertia of the final labels.
+    Training stops once no centre moves more than ``tol``: the curve only
+    needs each k's cost, not exact labels.
     """
     cached = z.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def one(k: int) -> tuple[int, int, float]:
+        if k == 1:
+            mean = cached.agg(*[F.avg(c).alias(c) for c in columns]).first()
+            model, centers = None, [[float(mean[c] or 0.0) for c in columns]]
+        else:
+            model = fit_kmeans(cached, columns, k, seed, max_iter, tol)
+            centers = [list(map(float, c)) for c in model.clusterCenters()]
+        labelled = _with_labels(cached, columns, model)
+        row = labelled.agg(
+            F.sum(squared_distance(columns, centers)).alias("inertia"),
+            F.count_distinct("_c").alias("clusters"),
+        ).first()
+        return k, int(row["clusters"] or 0), float(row["inertia"] or 0.0)
+
     try:
-        out = []
-        for k in ks:
-            if k == 1:
-                mean = cached.agg(*[F.avg(c).alias(c) for c in columns]).first()
-                model, centers = None, [[float(mean[c] or 0.0) for c in columns]]
-            else:
-                model = fit_kmeans(cached, columns, k, seed, max_iter)
-                centers = [list(map(float, c)) for c in model.clusterCenters()]
-            labelled = _with_labels(cached, columns, model)
-            row = labelled.agg(
-                F.sum(squared_distance(columns, centers)).alias("inertia"),
-                F.count_distinct("_c").alias("clusters"),
-            ).first()
-            out.append((k, int(row["clusters"] or 0), float(row["inertia"] or 0.0)))
-        return out
+        # The fits are independent: submit them from parallel threads so
+        # their small per-iteration stages share the cluster's cores.
+        with ThreadPoolExecutor(max_workers=max(1, min(len(ks), 16))) as pool:
+            return list(pool.map(one, ks))
     finally:
         cached.unpersist()
 

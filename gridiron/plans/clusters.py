@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from gridiron.operators.clustering import (
@@ -49,16 +50,19 @@ def qb_performance_clusters(
     """
     base = run_folder(spark, "qb_performance_clusters", out)
     feats = _features(spark, root)
-    both = standardize(feats, FEATURES, keep=["name", *FEATURES])
-    model = fit_kmeans(both, Z_FEATURES, k, seed)
-    labelled = assign(both, model, Z_FEATURES, order_by=0).select("name", *FEATURES, "cluster")
-    labelled.write.mode("overwrite").parquet(f"{base}/labelled")
+    both = standardize(feats, FEATURES, keep=["name", *FEATURES]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fit_kmeans(both, Z_FEATURES, k, seed)
+        labelled = assign(both, model, Z_FEATURES, order_by=0).select("name", *FEATURES, "cluster")
+        labelled.write.mode("overwrite").parquet(f"{base}/labelled")
+        if with_elbow:
+            rows = elbow(both, Z_FEATURES, list(range(1, 11)), seed)
+            spark.createDataFrame(rows, "k int, clusters int, inertia double").write.mode("overwrite").parquet(
+                f"{base}/elbow"
+            )
+    finally:
+        both.unpersist()
     result = spark.read.parquet(f"{base}/labelled")
     cluster_profiles(result, FEATURES).write.mode("overwrite").parquet(f"{base}/profiles")
     cluster_members(result).write.mode("overwrite").parquet(f"{base}/members")
-    if with_elbow:
-        rows = elbow(both, Z_FEATURES, list(range(1, 11)), seed)
-        spark.createDataFrame(rows, "k int, clusters int, inertia double").write.mode("overwrite").parquet(
-            f"{base}/elbow"
-        )
     return result
