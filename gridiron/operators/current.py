@@ -22,8 +22,14 @@ from gridiron.sources.schemas import GAME_KEY
 
 
 def current_rows(df: DataFrame, key: list[str] = GAME_KEY, order: str = "loaded_at") -> DataFrame:
-    """The latest row of each game; exact repeats collapse to one row."""
-    w = Window.partitionBy(*key).orderBy(F.col(order).desc_nulls_last())
+    """The latest row of each game; exact repeats collapse to one row.
+
+    When two different rows of a game share the latest ``loaded_at``, the
+    remaining columns break the tie (non-NULL values first), so the choice
+    is the same on every run and on every recomputation of a lost task.
+    """
+    rest = [c for c in df.columns if c not in key and c != order]
+    w = Window.partitionBy(*key).orderBy(F.col(order).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in rest])
     return (
         df.repartition(key[0])
         .withColumn("_version", F.row_number().over(w))
