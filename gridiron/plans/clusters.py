@@ -66,3 +66,20 @@ def qb_performance_clusters(
     cluster_profiles(result, FEATURES).write.mode("overwrite").parquet(f"{base}/profiles")
     cluster_members(result).write.mode("overwrite").parquet(f"{base}/members")
     return result
+
+
+def _labelled(spark: SparkSession, root: str, k: int, seed: int) -> DataFrame:
+    # MLlib caches its own copy of the vectors while it trains.
+    both = standardize(_features(spark, root), FEATURES, keep=["name", *FEATURES])
+    model = fit_kmeans(both, Z_FEATURES, k, seed)
+    return assign(both, model, Z_FEATURES, order_by=0).select("name", *FEATURES, "cluster")
+
+
+def cluster_profiles_table(spark: SparkSession, root: str, k: int = 3, seed: int = 0) -> DataFrame:
+    """Per QB cluster (0 = lowest passing yards): games and mean unscaled features."""
+    return cluster_profiles(_labelled(spark, root, k, seed), FEATURES)
+
+
+def cluster_members_table(spark: SparkSession, root: str, k: int = 3, seed: int = 0) -> DataFrame:
+    """Per QB cluster, each name with its number of games in the cluster."""
+    return cluster_members(_labelled(spark, root, k, seed))

@@ -18,12 +18,20 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read one table with its declared schema (Parquet)."""
+    """Read one table with its declared schema (Parquet).
+
+    Only declared columns that the files actually have are read, with their
+    declared types: a table without an optional column (such as
+    ``yards_after_catch`` in older receiver files) reads without it rather
+    than with a column of NULLs.  Finding the file's columns reads a footer,
+    not the data.
+    """
+    path = table_path(root, name)
     schema = schema or TABLE_SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    if schema is None:
+        return spark.read.parquet(path)
+    present = set(spark.read.parquet(path).schema.fieldNames())
+    return spark.read.schema(StructType([f for f in schema.fields if f.name in present])).parquet(path)
 
 
 def read_csv_game_log(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
