@@ -21,13 +21,20 @@ from pyspark.sql import functions as F
 from gridiron.sources.schemas import GAME_KEY
 
 
-def current_rows(df: DataFrame, key: list[str] = GAME_KEY, order: str = "loaded_at") -> DataFrame:
+def current_rows(
+    df: DataFrame, columns: list[str] | None = None, key: list[str] = GAME_KEY, order: str = "loaded_at"
+) -> DataFrame:
     """The latest row of each game; exact repeats collapse to one row.
 
-    When two different rows of a game share the latest ``loaded_at``, the
-    remaining columns break the tie (non-NULL values first), so the choice
-    is the same on every run and on every recomputation of a lost task.
+    ``columns`` are the columns the caller needs besides the key; only they
+    are read, so the scan stays pruned.  When two different rows of a game
+    share the latest ``loaded_at``, those columns break the tie (non-NULL
+    values first), so the choice is the same on every run and on every
+    recomputation of a lost task; rows tied on all of them are
+    interchangeable for the caller.
     """
+    if columns is not None:
+        df = df.select(*dict.fromkeys([*key, order, *[c for c in columns if c in df.columns]]))
     rest = [c for c in df.columns if c not in key and c != order]
     w = Window.partitionBy(*key).orderBy(F.col(order).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in rest])
     return (

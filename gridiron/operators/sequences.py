@@ -27,37 +27,34 @@ def longest_streak(df: DataFrame, key: str, order: list[str], hit: Column, date:
     A streak is a maximal run of consecutive rows (in ``order``) where ``hit``
     is true; a NULL ``hit`` ends a run.  Each row is labelled with the number
     of misses up to it (gaps and islands), so the rows of one run share a
-    label; the earliest of the longest runs wins ties.
+    label.  Two aggregations then reduce rows to runs and runs to keys, both
+    on ``key``-prefixed groups, so after the window no further exchange is
+    needed; the earliest of the longest runs wins ties.
     """
     w = Window.partitionBy(key).orderBy(*order)
     cum = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_hit = F.coalesce(hit, F.lit(False))
     labelled = df.select(
         key,
-        F.col(date).alias("_date"),
         is_hit.alias("_hit"),
         F.sum(F.when(is_hit, 0).otherwise(1)).over(cum).alias("_run"),
-        F.row_number().over(w).alias("_pos"),
+        F.struct(F.row_number().over(w).alias("pos"), F.col(date).alias("date")).alias("_at"),
     )
-    runs = (
-        labelled.where(F.col("_hit"))
-        .groupBy(key, "_run")
-        .agg(
-            F.count(F.lit(1)).alias("_len"),
-            F.min_by("_date", "_pos").alias("_start"),
-            F.max_by("_date", "_pos").alias("_end"),
-            F.min("_pos").alias("_first"),
-        )
+    runs = labelled.groupBy(key, "_run").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if("_hit").alias("_len"),
+        F.min(F.when(F.col("_hit"), F.col("_at"))).alias("_first"),
+        F.max(F.when(F.col("_hit"), F.col("_at"))).alias("_last"),
     )
-    # Longest run; among equal lengths the earliest (smallest first position).
-    best = runs.groupBy(key).agg(
-        F.max_by(F.struct("_len", "_start", "_end"), F.struct(F.col("_len"), -F.col("_first"))).alias("_best")
+    best = F.max_by(
+        F.struct(F.col("_len"), F.col("_first.date").alias("start"), F.col("_last.date").alias("end")),
+        F.struct(F.col("_len"), -F.coalesce(F.col("_first.pos"), F.lit(0))),
     )
-    games = labelled.groupBy(key).agg(F.count(F.lit(1)).alias("games"))
-    return games.join(best, key, "left").select(
+    per_key = runs.groupBy(key).agg(F.sum("_rows").alias("games"), best.alias("_best"))
+    return per_key.select(
         key,
         "games",
-        F.coalesce(F.col("_best._len"), F.lit(0)).cast("int").alias("longest_streak"),
-        F.col("_best._start").alias("streak_start"),
-        F.col("_best._end").alias("streak_end"),
+        F.col("_best._len").cast("int").alias("longest_streak"),
+        F.when(F.col("_best._len") > 0, F.col("_best.start")).alias("streak_start"),
+        F.when(F.col("_best._len") > 0, F.col("_best.end")).alias("streak_end"),
     )

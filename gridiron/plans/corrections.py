@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gridiron.operators.cleaning import number
 from gridiron.operators.corrections import apply_corrections, validated, winners
 from gridiron.plans.inputs import current
-from gridiron.sources.schemas import text_stat_columns
 from gridiron.sources.tables import read_table
 
 
@@ -16,8 +15,10 @@ def corrected_season_totals(spark: SparkSession, root: str) -> DataFrame:
     """QB season passing totals after applying the latest valid corrections to current rows."""
     fixes = validated(read_table(spark, root, "stat_corrections"))
     qb_cells = winners(fixes.where(F.col("failed_check").isNull() & (F.col("position_group") == "QB")))
-    stats = text_stat_columns("qb_game_logs")
-    rows = apply_corrections(current(spark, root, "qb_game_logs"), qb_cells, stats)
+    # Only the summed cells need replacing; a row counts as corrected when any
+    # of its cells has a winning correction.
+    stats = ["passing_yards", "td_passes", "ints"]
+    rows = apply_corrections(current(spark, root, "qb_game_logs", stats), qb_cells, stats)
     return rows.groupBy("player_id", "season", "season_type").agg(
         F.sum(number(rows, "passing_yards")).cast("bigint").alias("passing_yards"),
         F.sum(number(rows, "td_passes")).cast("bigint").alias("td_passes"),

@@ -20,6 +20,9 @@ def cleaned(spark: SparkSession, root: str, table: str, yard_column: str | None
     return clean_game_log(raw(spark, root, table), yard_column or YARD_COLUMN[table])
 
 
-def current(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """One current row per game (latest ``loaded_at``; repeats collapse)."""
-    return current_rows(raw(spark, root, table))
+def current(spark: SparkSession, root: str, table: str, columns: list[str] | None = None) -> DataFrame:
+    """One current row per game (latest ``loaded_at``; repeats collapse).
+
+    ``columns`` names the non-key columns the job uses (all when omitted).
+    """
+    return current_rows(raw(spark, root, table), columns)

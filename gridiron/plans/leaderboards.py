@@ -44,22 +44,23 @@ def board_totals(df: DataFrame, stats: list[str], key: str = "name") -> DataFram
 def position_leaderboards(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The seven fixed top-10 boards as ``(stat, position, name, total)``.
 
-    Boards over the same table share one aggregate; each board is a
-    distributed top-k over it, and the shared aggregate's shuffle is reused.
+    Each table is scanned and aggregated once (all its boards' totals in one
+    pass); the totals are unpivoted to one row per (stat, name) and each
+    board keeps its first ``n`` by a row-number window, which Spark limits
+    per board before the shuffle.
     """
-    boards = []
-    by_table: dict[str, DataFrame] = {}
-    for position, table, stat in POSITION_BOARDS:
-        if table not in by_table:
-            stats = [s for _, t, s in POSITION_BOARDS if t == table]
-            by_table[table] = board_totals(cleaned(spark, root, table), stats)
-        totals = by_table[table].select("name", F.col(stat).alias("total"))
-        boards.append(
-            top_n(totals, "total", n).select(
-                F.lit(stat).alias("stat"), F.lit(position).alias("position"), "name", "total"
-            )
+    parts = []
+    for table in dict.fromkeys(t for _, t, _ in POSITION_BOARDS):
+        boards = [(p, s) for p, t, s in POSITION_BOARDS if t == table]
+        totals = board_totals(cleaned(spark, root, table), [s for _, s in boards])
+        long = F.array(
+            *[F.struct(F.lit(s).alias("stat"), F.lit(p).alias("position"), F.col(s).alias("total")) for p, s in boards]
         )
-    return reduce(DataFrame.unionByName, boards)
+        parts.append(totals.select("name", F.inline(long)))
+    stacked = reduce(DataFrame.unionByName, parts)
+    return ranked_within(stacked, ["position", "stat"], "total", n, tiebreak=["name"]).select(
+        "stat", "position", "name", "total"
+    )
 
 
 def rb_top_yards_per_game(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -75,7 +76,7 @@ def leader_share(spark: SparkSession, root: str, stat: str = "td_passes", n: int
 
 def season_leaderboards(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Per season, the top QBs by regular-season passing yards; ties share a rank."""
-    df = current(spark, root, "qb_game_logs").where(F.col("season_type") == "Regular Season")
+    df = current(spark, root, "qb_game_logs", ["passing_yards"]).where(F.col("season_type") == "Regular Season")
     totals = (
         df.groupBy("season", "player_id")
         .agg(F.sum(number(df, "passing_yards")).cast("bigint").alias("total"))
@@ -86,7 +87,9 @@ def season_leaderboards(spark: SparkSession, root: str, k: int = 10) -> DataFram
 
 def top_single_games(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ``n`` best single-game passing performances among current rows."""
-    df = current(spark, root, "qb_game_logs").where(F.col("games_played") == 1)
+    df = current(spark, root, "qb_game_logs", ["games_played", "name", "passing_yards", "td_passes"]).where(
+        F.col("games_played") == 1
+    )
     games = df.select(
         "player_id", "name", "season", "season_type", "week", "game_date",
         number(df, "passing_yards").alias("passing_yards"),
@@ -109,7 +112,7 @@ def top_single_games(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 def receiver_position_leaders(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Receiving-yards leaders per listed position (trimmed, upper-cased)."""
-    df = current(spark, root, "wr_game_logs").withColumn("position", F.upper(F.trim(F.col("position"))))
+    df = current(spark, root, "wr_game_logs", ["position", "receiving_yards"]).withColumn("position", F.upper(F.trim(F.col("position"))))
     totals = (
         df.groupBy("position", "player_id")
         .agg(F.sum(number(df, "receiving_yards")).cast("bigint").alias("total"))

@@ -22,8 +22,8 @@ KEY = ["player_id", "season", "season_type", "week", "game_date"]
 LAST_TRAINING_SEASON = 2018
 
 
-def _played_qb(spark: SparkSession, root: str) -> DataFrame:
-    return current(spark, root, "qb_game_logs").where(F.col("games_played") == 1)
+def _played_qb(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    return current(spark, root, "qb_game_logs", ["games_played", *columns]).where(F.col("games_played") == 1)
 
 
 def outcome_classifier(spark: SparkSession, root: str, last_training_season: int = LAST_TRAINING_SEASON) -> DataFrame:
@@ -34,7 +34,10 @@ def outcome_classifier(spark: SparkSession, root: str, last_training_season: int
     passer rating, and whether the game was at home.  Missing numbers become
     0 with a flag column, so no row is dropped.
     """
-    df = _played_qb(spark, root).where(F.col("outcome").isin("W", "L"))
+    df = _played_qb(spark, root, [
+        "outcome", "home_or_away", "passing_yards", "td_passes", "ints", "sacks", "passes_attempted",
+        "passes_completed", "rushing_yards", "rushing_tds", "fumbles_lost", "passer_rating",
+    ]).where(F.col("outcome").isin("W", "L"))
     stats = {
         "py": number(df, "passing_yards"),
         "td": number(df, "td_passes"),
@@ -76,7 +79,9 @@ def passer_rating_model(spark: SparkSession, root: str, last_training_season: in
     features (each ratio and its clamped rating term), then a linear model
     learns the weights on the training seasons.
     """
-    df = _played_qb(spark, root)
+    df = _played_qb(spark, root, [
+        "passes_attempted", "passes_completed", "passing_yards", "td_passes", "ints", "passer_rating",
+    ])
     att = number(df, "passes_attempted").cast("double")
     parts = {
         "cmp": number(df, "passes_completed").cast("double"),

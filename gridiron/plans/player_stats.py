@@ -48,7 +48,7 @@ def home_away_split(spark: SparkSession, root: str) -> DataFrame:
 
 def home_away_split_by_season(spark: SparkSession, root: str) -> DataFrame:
     """Home versus away mean passing yards per QB identity and season (current rows)."""
-    df = current(spark, root, "qb_game_logs")
+    df = current(spark, root, "qb_game_logs", ["name", "passing_yards", "home_or_away"])
     df = df.where(df["name"].isNotNull() & df["passing_yards"].isNotNull())
     return split_means(
         df, "passing_yards", "home_or_away", "Home", "Away", ["player_id", "season"],

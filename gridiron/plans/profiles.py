@@ -28,7 +28,7 @@ def age_curve(spark: SparkSession, root: str) -> DataFrame:
     Current rows are already hash-partitioned on ``player_id``, so the join to
     the profiles shuffles only the (smaller) profile side.
     """
-    df = current(spark, root, "qb_game_logs").where(
+    df = current(spark, root, "qb_game_logs", ["games_played", "passing_yards", "td_passes"]).where(
         (F.col("games_played") == 1) & F.col("game_date").isNotNull()
     )
     games = df.select(
@@ -49,7 +49,7 @@ def _yards_per_player(spark: SparkSession, root: str) -> DataFrame:
     """Per player id over the current rows of all three tables: rows, games, yards."""
     parts = []
     for table in POSITION_TABLES.values():
-        df = current(spark, root, table)
+        df = current(spark, root, table, ["games_played", "passing_yards", "rushing_yards", "receiving_yards"])
         if table == "qb_game_logs":
             a, b = number(df, "passing_yards"), number(df, "rushing_yards")
         else:
@@ -86,7 +86,7 @@ def college_production(spark: SparkSession, root: str) -> DataFrame:
 
 def rookie_seasons(spark: SparkSession, root: str) -> DataFrame:
     """Each QB's first regular season with a played game, its totals and the profile debut."""
-    df = current(spark, root, "qb_game_logs").where(
+    df = current(spark, root, "qb_game_logs", ["games_played", "passing_yards", "td_passes", "ints"]).where(
         (F.col("season_type") == "Regular Season") & (F.col("games_played") == 1)
     )
     first = df.withColumn("first_season", F.min("season").over(Window.partitionBy("player_id")))

@@ -4,10 +4,13 @@ Eighteen sections (seventeen when the receiver table has no yards-after-catch
 column), each the first rows of one job in that job's own order, stacked as
 ``(section, position, rank, name, value, value2)``.
 
-The name-keyed sections of one table are all read from a single per-name
-aggregate of that table (means, deviations, home/away means and totals in
-one pass), so the report shuffles each table's rows once for its aggregates;
-the per-game rate sections are distributed top-k scans.
+Per table the report makes two passes over the rows: one per-name aggregate
+holding every name-keyed figure the report needs (means, deviations,
+home/away means, totals) and one per-row projection of the per-game rates.
+Both are unpivoted to ``(section, name, value)`` rows, and a single
+row-number window per section keeps each section's first rows.  Spark limits
+every section per partition before that window's shuffle, so only a few rows
+per section and partition cross the network.
 """
 
 from __future__ import annotations
@@ -22,36 +25,27 @@ from gridiron.operators.rates import passer_rating, ratio
 from gridiron.plans.inputs import cleaned
 from gridiron.plans.leaderboards import POSITION_BOARDS
 
+# How each section orders its rows: largest first (NULL last), smallest first
+# (NULL first), or by name.
+DESC, ASC_NULLS_FIRST, BY_NAME = "desc", "asc_nulls_first", "name"
+WIDEST = 20
 
-def _section(
-    df: DataFrame, section: str, position: str, value: Column, order: list[Column], n: int, value2: Column | None = None
-) -> DataFrame:
-    top = df.select(
-        F.col("name"),
-        value.cast("double").alias("value"),
-        (value2 if value2 is not None else F.lit(None)).cast("double").alias("value2"),
-    ).orderBy(*order).limit(n)
-    # The window orders at most n rows.
-    return top.select(
+
+def _entry(section: str, position: str, value: Column, order: str, rows: int, value2: Column | None = None,
+           keep: Column | None = None) -> Column:
+    return F.struct(
         F.lit(section).alias("section"),
         F.lit(position).alias("position"),
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        "name",
-        "value",
-        "value2",
+        value.cast("double").alias("value"),
+        (value2 if value2 is not None else F.lit(None)).cast("double").alias("value2"),
+        F.lit(order).alias("order"),
+        F.lit(rows).alias("rows"),
+        (keep if keep is not None else F.lit(True)).alias("keep"),
     )
 
 
-def _desc() -> list[Column]:
-    return [F.col("value").desc_nulls_last(), F.col("name").asc()]
-
-
-def _asc_nulls_first() -> list[Column]:
-    return [F.col("value").asc_nulls_first(), F.col("name").asc()]
-
-
-def _by_name() -> list[Column]:
-    return [F.col("name").asc()]
+def _stack(df: DataFrame, entries: list[Column]) -> DataFrame:
+    return df.select("name", F.inline(F.array(*entries))).where(F.col("keep")).drop("keep")
 
 
 def performance_report(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -59,6 +53,7 @@ def performance_report(spark: SparkSession, root: str, n: int = 10) -> DataFrame
     qb = cleaned(spark, root, "qb_game_logs")
     rb = cleaned(spark, root, "rb_game_logs")
     wr = cleaned(spark, root, "wr_game_logs")
+    boards = {t: [(p, s) for p, tt, s in POSITION_BOARDS if tt == t] for _, t, _ in POSITION_BOARDS}
 
     py = number(qb, "passing_yards")
     home, away = F.col("home_or_away") == "Home", F.col("home_or_away") == "Away"
@@ -69,43 +64,57 @@ def performance_report(spark: SparkSession, root: str, n: int = 10) -> DataFrame
         F.count_if(away).alias("away_games"),
         F.avg(F.when(home, py)).alias("avg_home"),
         F.avg(F.when(away, py)).alias("avg_away"),
-        *[F.sum(number(qb, s)).alias(s) for _, t, s in POSITION_BOARDS if t == "qb_game_logs"],
+        *[F.sum(number(qb, s)).alias(s) for _, s in boards["qb_game_logs"]],
     )
     ry = number(rb, "rushing_yards")
     rb_rate = F.try_divide(ry.cast("double"), number(rb, "games_played").cast("double")).cast("float")
     rb_names = rb.groupBy("name").agg(
-        F.sum(ry).alias("rushing_yards"),
+        F.sum(ry).alias("rushing_total"),
         F.stddev_samp(ry).alias("consistency"),
         F.avg(rb_rate).alias("avg_per_game"),
-        *[F.sum(number(rb, s)).alias(s) for _, t, s in POSITION_BOARDS if t == "rb_game_logs" and s != "rushing_yards"],
+        *[F.sum(number(rb, s)).alias(s) for _, s in boards["rb_game_logs"]],
     )
-    wr_names = wr.groupBy("name").agg(
-        *[F.sum(number(wr, s)).alias(s) for _, t, s in POSITION_BOARDS if t == "wr_game_logs"]
-    )
-    by_table = {"qb_game_logs": qb_names, "rb_game_logs": rb_names, "wr_game_logs": wr_names}
-
-    sections = [
-        _section(qb_names, "player_average_yards", "QB", F.col("avg_yards"), _desc(), n),
-        _section(qb.withColumn("r", passer_rating(qb)), "qb_passer_rating", "QB", F.col("r"), _desc(), n),
-        _section(qb_names, "player_consistency", "QB", F.col("consistency"), _asc_nulls_first(), n),
-        _section(
-            qb_names.where((F.col("home_games") > 0) & (F.col("away_games") > 0)),
-            "home_away_split", "QB", F.col("avg_home"), _by_name(), 2 * n, F.col("avg_away"),
-        ),
-        _section(rb_names, "top_players_by_total", "RB", F.col("rushing_yards"), _desc(), 5),
-        _section(rb.withColumn("r", ratio(rb, "rushing_yards", "rushing_attempts")), "rb_yards_per_carry", "RB", F.col("r"), _desc(), n),
-        _section(rb.withColumn("r", ratio(rb, "rushing_tds", "rushing_attempts", 100.0)), "rb_td_rate", "RB", F.col("r"), _desc(), n),
-        _section(rb_names, "player_consistency", "RB", F.col("consistency"), _asc_nulls_first(), n),
-        _section(wr.withColumn("r", ratio(wr, "receiving_yards", "receptions")), "wr_yards_per_reception", "WR", F.col("r"), _desc(), n),
+    wr_names = wr.groupBy("name").agg(*[F.sum(number(wr, s)).alias(s) for _, s in boards["wr_game_logs"]])
+
+    def board_entries(table: str) -> list[Column]:
+        return [_entry(f"position_leaderboards:{s}", p, F.col(s), DESC, n) for p, s in boards[table]]
+
+    both_sides = (F.col("home_games") > 0) & (F.col("away_games") > 0)
+    parts = [
+        _stack(qb_names, [
+            _entry("player_average_yards", "QB", F.col("avg_yards"), DESC, n),
+            _entry("player_consistency", "QB", F.col("consistency"), ASC_NULLS_FIRST, n),
+            _entry("home_away_split", "QB", F.col("avg_home"), BY_NAME, 2 * n, F.col("avg_away"), both_sides),
+            *board_entries("qb_game_logs"),
+        ]),
+        _stack(qb, [_entry("qb_passer_rating", "QB", passer_rating(qb), DESC, n)]),
+        _stack(rb_names, [
+            _entry("top_players_by_total", "RB", F.col("rushing_total"), DESC, 5),
+            _entry("player_consistency", "RB", F.col("consistency"), ASC_NULLS_FIRST, n),
+            *board_entries("rb_game_logs"),
+            _entry("rb_top_yards_per_game", "RB", F.col("avg_per_game"), DESC, n),
+        ]),
+        _stack(rb, [
+            _entry("rb_yards_per_carry", "RB", ratio(rb, "rushing_yards", "rushing_attempts"), DESC, n),
+            _entry("rb_td_rate", "RB", ratio(rb, "rushing_tds", "rushing_attempts", 100.0), DESC, n),
+        ]),
+        _stack(wr_names, board_entries("wr_game_logs")),
+        _stack(wr, [
+            _entry("wr_yards_per_reception", "WR", ratio(wr, "receiving_yards", "receptions"), DESC, n),
+            *(
+                [_entry("wr_yac_percentage", "WR", ratio(wr, "yards_after_catch", "receiving_yards", 100.0), DESC, n)]
+                if "yards_after_catch" in wr.columns
+                else []
+            ),
+        ]),
     ]
-    for position, table, stat in POSITION_BOARDS:
-        sections.append(_section(by_table[table], f"position_leaderboards:{stat}", position, F.col(stat), _desc(), n))
-    sections.append(_section(rb_names, "rb_top_yards_per_game", "RB", F.col("avg_per_game"), _desc(), n))
-    if "yards_after_catch" in wr.columns:
-        sections.append(
-            _section(
-                wr.withColumn("r", ratio(wr, "yards_after_catch", "receiving_yards", 100.0)),
-                "wr_yac_percentage", "WR", F.col("r"), _desc(), n,
-            )
-        )
-    return reduce(DataFrame.unionByName, sections)
+    stacked = reduce(DataFrame.unionByName, parts)
+    value, order = F.col("value"), F.col("order")
+    nulls_key = (
+        F.when(order == DESC, value.isNull()).when(order == ASC_NULLS_FIRST, value.isNotNull()).otherwise(F.lit(False))
+    )
+    value_key = F.when(order == DESC, -value).when(order == ASC_NULLS_FIRST, value)
+    w = Window.partitionBy("section", "position").orderBy(nulls_key, value_key.asc_nulls_last(), F.col("name"))
+    ranked = stacked.withColumn("rank", F.row_number().over(w).cast("int"))
+    top = ranked.where(F.col("rank") <= max(WIDEST, 2 * n)).where(F.col("rank") <= F.col("rows"))
+    return top.select("section", "position", "rank", "name", "value", "value2")
