@@ -3,15 +3,18 @@
 Rows are consumed in ``loaded_at`` order, in batches covering whole spans of
 ``years_per_batch`` calendar years of ``loaded_at``.  Each batch is merged
 into the stored tables: only the seasons the batch touches are rewritten
-(current rows of stored plus new rows, latest ``loaded_at`` winning), into a
-new folder per batch, so a failed batch never damages the stored state.
+(current rows of stored plus new rows, latest ``loaded_at`` winning) as new
+``season=<s>/batch=<b>`` folders, with dynamic partition overwrite, so a
+redone batch replaces exactly its own folders and never touches older
+versions.
 
 A batch becomes visible only when its commit record is written to
 ``<out>/_commits``: the high-water ``loaded_at`` (exclusive) and the manifest
-naming the current folder of every (table, season).  A restarted load reads
-the last commit and continues after its high-water mark; an uncommitted batch
-is simply redone, overwriting its own folders.  Only the manifest and the
-list of batch boundaries (a few dozen values) reach the driver; rows never do.
+naming the current batch folder of every (table, season).  A restarted load
+reads the last commit and continues after its high-water mark; an
+uncommitted batch is simply redone.  One small aggregate plans the whole run
+(which seasons each batch touches and how many rows it holds); only that
+plan and the manifest, a few hundred numbers, reach the driver.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from gridiron.operators.current import current_rows
 from gridiron.plans.storage import run_folder
@@ -28,9 +32,10 @@ from gridiron.sources.schemas import POSITION_TABLES, TABLE_SCHEMAS
 from gridiron.sources.tables import read_table
 
 TABLES = list(POSITION_TABLES.values())
+Manifest = dict[tuple[str, int], int]
 
 
-def _last_commit(spark: SparkSession, base: str) -> tuple[int, dt.datetime | None, dict[tuple[str, int], str]]:
+def _last_commit(spark: SparkSession, base: str) -> tuple[int, dt.datetime | None, Manifest]:
     try:
         commits = spark.read.json(f"{base}/_commits")
     except Exception as exc:  # the folder does not exist before the first commit
@@ -42,52 +47,53 @@ def _last_commit(spark: SparkSession, base: str) -> tuple[int, dt.datetime | Non
         return -1, None, {}
     rows = commits.where(F.col("batch") == last).collect()
     hwm = rows[0]["hwm"]
-    manifest = {(r["table_name"], int(r["season"])): r["folder"] for r in rows if r["table_name"] is not None}
+    manifest = {(r["table_name"], int(r["season"])): int(r["version"]) for r in rows if r["table_name"] is not None}
     return int(last), dt.datetime.fromisoformat(hwm) if hwm else None, manifest
 
 
-def _boundaries(sources: dict[str, DataFrame], hwm: dt.datetime | None, years_per_batch: int) -> list[dt.datetime]:
-    """Exclusive upper bounds of the remaining batches, ascending."""
+def _commit(spark: SparkSession, base: str, batch: int, hwm: dt.datetime, manifest: Manifest) -> None:
+    rows = [(batch, hwm.isoformat(), t, s, v) for (t, s), v in sorted(manifest.items())]
+    if not rows:
+        rows = [(batch, hwm.isoformat(), None, None, None)]
+    spark.createDataFrame(rows, "batch int, hwm string, table_name string, season int, version int").coalesce(
+        1
+    ).write.mode("overwrite").json(f"{base}/_commits/batch={batch}")
+
+
+def _plan(sources: dict[str, DataFrame]) -> list[tuple[str, int, int, int]]:
+    """``(table, loaded_at year, season, rows)`` for all input: one small aggregate."""
     years = reduce(
         DataFrame.unionByName,
-        [df.select(F.year("loaded_at").alias("y")) for df in sources.values()],
+        [df.select(F.lit(t).alias("t"), F.year("loaded_at").alias("y"), "season") for t, df in sources.items()],
     )
-    if hwm is not None:
-        years = years.where(F.col("y") >= hwm.year)
-    ys = sorted(r["y"] for r in years.distinct().collect() if r["y"] is not None)
-    if not ys:
-        return []
-    first = ys[0]
-    groups = sorted({first + ((y - first) // years_per_batch + 1) * years_per_batch for y in ys})
-    bounds = [dt.datetime(g, 1, 1, tzinfo=dt.timezone.utc) for g in groups]
-    return [b for b in bounds if hwm is None or b > hwm]
+    return [(r["t"], r["y"], r["season"], r["n"]) for r in years.groupBy("t", "y", "season").agg(F.count(F.lit(1)).alias("n")).collect()]
 
 
-def _stored(spark: SparkSession, manifest: dict[tuple[str, int], str], table: str, seasons: list[int]) -> DataFrame | None:
-    paths = [manifest[(table, s)] for s in seasons if (table, s) in manifest]
-    if not paths:
-        return None
-    schema = read_schema(table)
-    parts = [_season_folder(spark, p).select(*schema.fieldNames()) for p in paths]
-    return reduce(DataFrame.unionByName, parts)
+def _bounds(years: list[int], years_per_batch: int) -> list[int]:
+    """Exclusive upper bounds (as years) of the batches covering ``years``."""
+    if not years:
+        return []
+    first = min(years)
+    return sorted({first + ((y - first) // years_per_batch + 1) * years_per_batch for y in years})
 
 
-def read_schema(table: str):
-    return TABLE_SCHEMAS[table]
+def _utc(year: int) -> dt.datetime:
+    return dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def _season_folder(spark: SparkSession, path: str) -> DataFrame:
-    """One ``.../season=<s>`` folder with its ``season`` column restored."""
-    return spark.read.option("basePath", path.rsplit("/season=", 1)[0]).parquet(path)
+def _stored_schema(table: str) -> StructType:
+    return StructType([*TABLE_SCHEMAS[table].fields, StructField("batch", IntegerType(), True)])
 
 
-def _commit(spark: SparkSession, base: str, batch: int, hwm: dt.datetime, manifest: dict[tuple[str, int], str]) -> None:
-    rows = [(batch, hwm.isoformat(), t, s, f) for (t, s), f in sorted(manifest.items())]
-    if not rows:
-        rows = [(batch, hwm.isoformat(), None, None, None)]
-    spark.createDataFrame(rows, "batch int, hwm string, table_name string, season int, folder string").coalesce(
-        1
-    ).write.mode("overwrite").json(f"{base}/_commits/batch={batch}")
+def _read_current(spark: SparkSession, base: str, table: str, manifest: Manifest, seasons: list[int] | None = None) -> DataFrame | None:
+    """The stored current rows of a table (optionally some seasons), in one read."""
+    wanted = [(s, v) for (t, s), v in sorted(manifest.items()) if t == table and (seasons is None or s in seasons)]
+    if not wanted:
+        return None
+    root = f"{base}/tables/{table}"
+    paths = [f"{root}/season={s}/batch={v}" for s, v in wanted]
+    df = spark.read.schema(_stored_schema(table)).option("basePath", root).parquet(*paths)
+    return df.select(*TABLE_SCHEMAS[table].fieldNames())
 
 
 def stored_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
@@ -95,8 +101,7 @@ def stored_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     _, _, manifest = _last_commit(spark, out)
     result = {}
     for table in TABLES:
-        seasons = sorted(s for t, s in manifest if t == table)
-        df = _stored(spark, manifest, table, seasons)
+        df = _read_current(spark, out, table, manifest)
         if df is not None:
             result[table] = df
     return result
@@ -117,52 +122,54 @@ def incremental_game_log_load(
     """
     base = run_folder(spark, "incremental_game_log_load", out)
     sources = {t: read_table(spark, root, t) for t in TABLES}
+    plan = _plan(sources)
     batch, hwm, manifest = _last_commit(spark, base)
+    bounds = [b for b in _bounds([y for _, y, _, _ in plan], years_per_batch) if hwm is None or _utc(b) > hwm]
     done = 0
-    for upper in _boundaries(sources, hwm, years_per_batch):
+    for upper in bounds:
         if max_batches is not None and done >= max_batches:
             break
         batch += 1
         manifest = dict(manifest)
+        lower = hwm.year if hwm is not None else None
         for table, df in sources.items():
-            new = df.where(F.col("loaded_at") < F.lit(upper))
-            if hwm is not None:
-                new = new.where(F.col("loaded_at") >= F.lit(hwm))
-            seasons = sorted(r["season"] for r in new.select("season").distinct().collect())
+            seasons = sorted({s for t, y, s, _ in plan if t == table and y < upper and (lower is None or y >= lower)})
             if not seasons:
                 continue
-            old = _stored(spark, manifest, table, seasons)
+            new = df.where(F.col("loaded_at") < F.lit(_utc(upper)))
+            if hwm is not None:
+                new = new.where(F.col("loaded_at") >= F.lit(hwm))
+            old = _read_current(spark, base, table, manifest, seasons)
             rows = new if old is None else old.unionByName(new)
-            folder = f"{base}/tables/{table}/batch={batch}"
-            current_rows(rows).write.mode("overwrite").partitionBy("season").parquet(folder)
+            (
+                current_rows(rows)
+                .withColumn("batch", F.lit(batch))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("season", "batch")
+                .parquet(f"{base}/tables/{table}")
+            )
             for s in seasons:
-                manifest[(table, s)] = f"{folder}/season={s}"
-        _commit(spark, base, batch, upper, manifest)
-        hwm = upper
+                manifest[(table, s)] = batch
+        hwm = _utc(upper)
+        _commit(spark, base, batch, hwm, manifest)
         done += 1
-    return _summary(spark, base, sources, hwm, manifest)
+    return _summary(spark, base, plan, hwm, manifest)
 
 
-def _summary(
-    spark: SparkSession, base: str, sources: dict[str, DataFrame], hwm: dt.datetime | None, manifest: dict
-) -> DataFrame:
-    games = []
-    for table in TABLES:
-        stored = _stored(spark, manifest, table, sorted(x for t, x in manifest if t == table))
-        if stored is not None:
-            games.append(
-                stored.groupBy("season").agg(F.count(F.lit(1)).alias("games")).withColumn("table_name", F.lit(table))
-            )
-    read = reduce(
-        DataFrame.unionByName,
-        [
-            (df.where(F.col("loaded_at") < F.lit(hwm)) if hwm is not None else df.limit(0))
-            .groupBy("season")
-            .agg(F.count(F.lit(1)).alias("rows_read"))
-            .withColumn("table_name", F.lit(t))
-            for t, df in sources.items()
-        ],
+def _summary(spark: SparkSession, base: str, plan: list, hwm: dt.datetime | None, manifest: Manifest) -> DataFrame:
+    consumed: dict[tuple[str, int], int] = {}
+    for t, y, s, n in plan:
+        if hwm is not None and _utc(y) < hwm:
+            consumed[(t, s)] = consumed.get((t, s), 0) + n
+    read = spark.createDataFrame(
+        [(t, s, n) for (t, s), n in sorted(consumed.items())], "table_name string, season int, rows_read bigint"
     )
+    games = [
+        df.groupBy("season").agg(F.count(F.lit(1)).alias("games")).withColumn("table_name", F.lit(t))
+        for t in TABLES
+        if (df := _read_current(spark, base, t, manifest)) is not None
+    ]
     if not games:
         return read.select("table_name", "season", F.lit(0).cast("bigint").alias("games"), "rows_read")
     stored = reduce(DataFrame.unionByName, games)
