@@ -64,3 +64,21 @@ def test_labels_are_a_fixed_point(spark, small, scratch):
     assert profiles["games"].sum() == len(out)
     members = spark.read.parquet(f"{scratch}/members").toPandas()
     assert members["games"].sum() == len(out)
+
+
+def test_profiles_and_members_of_a_rule_based_labelling(spark, small):
+    from pyspark.sql import functions as F
+
+    from gridiron.operators.clustering import cluster_features, cluster_members, cluster_profiles
+    from gridiron.plans.inputs import cleaned
+
+    feats = cluster_features(cleaned(spark, small, "qb_game_logs"), FEATURES)
+    labelled = feats.withColumn("cluster", (F.col("passing_yards") > 150).cast("int") + (F.col("td_passes") > 1).cast("int"))
+    pdf = labelled.toPandas()
+    prof = cluster_profiles(labelled, FEATURES).toPandas().set_index("cluster").sort_index()
+    want = pdf.groupby("cluster")[FEATURES].mean().sort_index()
+    assert np.allclose(prof[FEATURES].to_numpy(), want.to_numpy())
+    assert (prof["games"] == pdf.groupby("cluster").size().sort_index()).all()
+    mem = cluster_members(labelled).toPandas().set_index(["cluster", "name"]).sort_index()
+    want_mem = pdf.groupby(["cluster", "name"]).size().sort_index()
+    assert (mem["games"] == want_mem).all()
