@@ -96,9 +96,13 @@ def merge_stat_corrections(
     week go to ``<out>/quarantine``, the rest to ``<out>/accepted`` (one folder
     per batch, idempotent on replay).  The winner of each cell is the latest
     ``event_time`` (ties: larger id) over everything accepted so far, which
-    does not depend on arrival order.  The winners are written to
-    ``<out>/winners`` and applied to the three game-log tables, written to
-    ``<out>/game_logs/<table>``.  Returns the winners.
+    does not depend on arrival order; winners go to ``<out>/winners``.
+
+    The corrected game-log tables live in ``<out>/game_logs/<table>``,
+    partitioned by season.  The first run writes them whole; later runs
+    rewrite only the seasons that corrections accepted since the last
+    applied batch touch (dynamic partition overwrite), recorded in
+    ``<out>/_applied``.  Returns the winners.
     """
     base = run_folder(spark, "merge_stat_corrections", out)
 
@@ -119,17 +123,63 @@ def merge_stat_corrections(
         .start()
     )
     run_to_end(query)
-    accepted = spark.read.parquet(f"{base}/accepted").drop("batch")
-    winners(accepted).write.mode("overwrite").parquet(f"{base}/winners")
+    accepted = _read_or_none(spark, f"{base}/accepted")
+    if accepted is None:
+        return spark.createDataFrame([], winners_schema())
+    winners(accepted.drop("batch")).write.mode("overwrite").parquet(f"{base}/winners")
     best = spark.read.parquet(f"{base}/winners")
-    for group, table in POSITION_TABLES.items():
-        cells = best.where(F.col("position_group") == group)
-        apply_corrections(read_table(spark, root, table), cells, text_stat_columns(table)).drop(
-            "corrected"
-        ).write.mode("overwrite").parquet(f"{base}/game_logs/{table}")
+    last_applied = _last_applied(spark, base)
+    newest = accepted.agg(F.max("batch")).first()[0]
+    if last_applied is None or newest > last_applied:
+        touched = None
+        if last_applied is not None:
+            rows = accepted.where(F.col("batch") > last_applied).select("position_group", "season").distinct().collect()
+            touched = {(r["position_group"], r["season"]) for r in rows}
+        for group, table in POSITION_TABLES.items():
+            seasons = None if touched is None else sorted(s for g, s in touched if g == group)
+            if seasons is not None and not seasons:
+                continue
+            logs = read_table(spark, root, table)
+            if seasons is not None:
+                logs = logs.where(F.col("season").isin(seasons))
+            cells = best.where(F.col("position_group") == group)
+            fixed = apply_corrections(logs, cells, text_stat_columns(table)).drop("corrected")
+            (
+                fixed.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("season")
+                .parquet(f"{base}/game_logs/{table}")
+            )
+        spark.createDataFrame([(int(newest),)], "upto int").write.mode("overwrite").json(f"{base}/_applied/upto={newest}")
     return best.select(*CELL, "new_value", "correction_id", "event_time")
 
 
+def winners_schema() -> str:
+    return (
+        "position_group string, player_id bigint, season int, season_type string, week int, stat_name string, "
+        "new_value string, correction_id bigint, event_time timestamp"
+    )
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:  # nothing accepted yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
+def _last_applied(spark: SparkSession, base: str) -> int | None:
+    try:
+        return spark.read.json(f"{base}/_applied").agg(F.max("upto")).first()[0]
+    except Exception as exc:  # nothing applied yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
 def applied_game_logs(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """The corrected game-log tables written by :func:`merge_stat_corrections`."""
     return {t: spark.read.parquet(f"{out}/game_logs/{t}") for t in POSITION_TABLES.values()}
+

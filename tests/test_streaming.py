@@ -63,6 +63,11 @@ def test_corrections_resume_without_loss_or_repeat(spark, small, scratch):
     fresh = merge_stat_corrections(spark, small, out=f"{scratch}/m2")
     ok, why = rows_equal([tuple(r) for r in winners.collect()], [tuple(r) for r in fresh.collect()])
     assert ok, why
+    # The seasons rewritten on resume leave the tables equal to one full application.
+    for t in ("qb_game_logs", "rb_game_logs", "wr_game_logs"):
+        a = spark.read.parquet(f"{out_merge}/game_logs/{t}")
+        b = spark.read.parquet(f"{scratch}/m2/game_logs/{t}").select(*a.columns)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
 def test_merged_tables_hold_the_winning_values(spark, small, scratch):
