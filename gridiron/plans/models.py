@@ -7,6 +7,7 @@ built-in expressions; MLlib fits the models with distributed passes.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -22,6 +23,15 @@ KEY = ["player_id", "season", "season_type", "week", "game_date"]
 LAST_TRAINING_SEASON = 2018
 
 
+def _fit(pipe: Pipeline, training: DataFrame):
+    """Fit with the training rows persisted for the fit's passes, then release them."""
+    training = training.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipe.fit(training)
+    finally:
+        training.unpersist()
+
+
 def _played_qb(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
     return current(spark, root, "qb_game_logs", ["games_played", *columns]).where(F.col("games_played") == 1)
 
@@ -63,10 +73,10 @@ def outcome_classifier(spark: SparkSession, root: str, last_training_season: int
         stages=[
             VectorAssembler(inputCols=names, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001),
         ]
     )
-    model = pipe.fit(rows.where(F.col("season") <= last_training_season))
+    model = _fit(pipe, rows.where(F.col("season") <= last_training_season))
     scored = model.transform(rows.where(F.col("season") > last_training_season))
     return scored.select(*KEY, "label", vector_to_array("probability")[1].alias("p_win"))
 
@@ -115,5 +125,5 @@ def passer_rating_model(spark: SparkSession, root: str, last_training_season: in
             LinearRegression(featuresCol="features", labelCol="actual", predictionCol="predicted"),
         ]
     )
-    model = pipe.fit(rows.where(F.col("season") <= last_training_season))
+    model = _fit(pipe, rows.where(F.col("season") <= last_training_season))
     return model.transform(rows.where(F.col("season") > last_training_season)).select(*KEY, "actual", "predicted")
