@@ -5,17 +5,16 @@ some games later with a corrected yard value.  A game is identified by
 ``GAME_KEY`` (NULL matches NULL); its current row is the one with the latest
 ``loaded_at``.
 
-The rows are hash-partitioned on ``player_id`` before the window.  That one
-exchange satisfies the window (``player_id`` is part of the game key) and
-every later per-player aggregate, window or join on ``player_id``, so the
-per-player jobs built on current rows run with a single shuffle of the input.
-A game has a handful of rows at most, and a player a few hundred, so neither
-key is skewed.
+The reduction is one aggregation on the game key: the maximum of a struct
+whose first field is ``loaded_at``.  It is combined map-side, so byte-identical
+copies collapse before anything is shuffled (even if one row were copied a
+billion times), and the shuffle is spread over games, not players, so a
+player or name with a huge share of the rows does not make a hot task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridiron.sources.schemas import GAME_KEY
@@ -28,23 +27,19 @@ def current_rows(
 
     ``columns`` are the columns the caller needs besides the key; only they
     are read, so the scan stays pruned.  When two different rows of a game
-    share the latest ``loaded_at``, those columns break the tie (non-NULL
-    values first), so the choice is the same on every run and on every
-    recomputation of a lost task; rows tied on all of them are
-    interchangeable for the caller.
+    share the latest ``loaded_at``, those columns break the tie (struct
+    order: non-NULL values above NULL), so the choice is the same on every
+    run and on every recomputation of a lost task; rows tied on all of them
+    are interchangeable for the caller.  Columns keep the input order.
     """
     if columns is not None:
         df = df.select(*dict.fromkeys([*key, order, *[c for c in columns if c in df.columns]]))
-    rest = [c for c in df.columns if c not in key and c != order]
-    w = Window.partitionBy(*key).orderBy(F.col(order).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in rest])
-    return (
-        df.repartition(key[0])
-        .withColumn("_version", F.row_number().over(w))
-        .where(F.col("_version") == 1)
-        .drop("_version")
-    )
+    rest = [order, *[c for c in df.columns if c not in key and c != order]]
+    latest = F.max(F.struct(*[F.col(c) for c in rest])).alias("_latest")
+    reduced = df.groupBy(*key).agg(latest)
+    return reduced.select(*[F.col(c) if c in key else F.col(f"_latest.{c}").alias(c) for c in df.columns])
 
 
 def distinct_versions(df: DataFrame) -> DataFrame:
-    """Distinct rows, shuffled once on ``player_id`` so game-level work stays local."""
-    return df.repartition("player_id").dropDuplicates()
+    """Distinct rows; copies collapse map-side before the shuffle."""
+    return df.dropDuplicates()

@@ -28,9 +28,22 @@ def per_game_rate(
     are shown; pass ``False`` to skip the global sort.
     """
     out = df.select(key, ratio(df, numerator, denominator, scale).alias(alias))
-    if ordered:
-        out = out.orderBy(F.col(alias).desc_nulls_last(), F.col(key).asc())
-    return out
+    return sort_rows(out, alias, key) if ordered else out
+
+
+def sort_rows(df: DataFrame, value: str, key: str = "name") -> DataFrame:
+    """Sort rows by ``value`` descending (NULLs last), then ``key``.
+
+    Many rows can share a sort key (NULL rates of one common name, say), and
+    a range partition cannot split equal keys; a row-position tiebreaker
+    keeps the sort's partitions even.  The position is fixed by the input
+    split and order, so a recomputed task sorts the same way.
+    """
+    return (
+        df.withColumn("_pos", F.monotonically_increasing_id())
+        .orderBy(F.col(value).desc_nulls_last(), F.col(key).asc(), F.col("_pos"))
+        .drop("_pos")
+    )
 
 
 def passer_rating(df: DataFrame) -> Column:

@@ -1,8 +1,8 @@
 """Game-by-game sequences per player: rolling windows and streaks.
 
-Both run as windows partitioned by the player key.  A player has at most a
-few hundred games, so a partition is small, and after the current-row step
-the rows are already hash-partitioned on ``player_id``: no further shuffle.
+Both run as windows partitioned by the player key.  The group is one
+player's career, bounded by the games a player can play (a few hundred), so
+no task grows with the size of the archive.
 """
 
 from __future__ import annotations

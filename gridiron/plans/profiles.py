@@ -25,8 +25,9 @@ def completed_years(born: Column, on: Column) -> Column:
 def age_curve(spark: SparkSession, root: str) -> DataFrame:
     """QB production by age in whole years at game time.
 
-    Current rows are already hash-partitioned on ``player_id``, so the join to
-    the profiles shuffles only the (smaller) profile side.
+    The join to the profiles is on ``player_id``; Spark broadcasts the
+    profile side when its measured size allows, and otherwise splits any
+    skewed partition of the game side.
     """
     df = current(spark, root, "qb_game_logs", ["games_played", "passing_yards", "td_passes"]).where(
         (F.col("games_played") == 1) & F.col("game_date").isNotNull()

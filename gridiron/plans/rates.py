@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridiron.operators.rates import passer_rating, per_game_rate
+from gridiron.operators.rates import passer_rating, per_game_rate, sort_rows
 from gridiron.plans.inputs import cleaned
 
 
@@ -13,9 +12,7 @@ def qb_passer_rating(spark: SparkSession, root: str, ordered: bool = True) -> Da
     """The project's passer rating per cleaned QB game (heavy interception term)."""
     df = cleaned(spark, root, "qb_game_logs")
     out = df.select("name", passer_rating(df).alias("passer_rating"))
-    if ordered:
-        out = out.orderBy(F.col("passer_rating").desc_nulls_last(), F.col("name"))
-    return out
+    return sort_rows(out, "passer_rating") if ordered else out
 
 
 def rb_yards_per_carry(spark: SparkSession, root: str, ordered: bool = True) -> DataFrame:
