@@ -85,7 +85,7 @@ def venue_density(spark: SparkSession, root: str, points: int = 100) -> DataFram
     stats = group_stats(vc, ["venue"])
     curve = kernel_density(vc, stats, ["venue"], points, widen=2.0)
     quart = stats.select("venue", "q1", "median", "q3")
-    return curve.join(F.broadcast(quart), "venue", "inner").select(
+    return curve.join(quart, "venue", "inner").select(
         "venue", F.col("point").cast("int").alias("point"), "x", "density", "n", "q1", "median", "q3"
     )
 

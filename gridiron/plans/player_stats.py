@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridiron.operators.aggregates import player_average, player_consistency as consistency_by
 from gridiron.operators.aggregates import split_means
@@ -22,9 +23,13 @@ def player_average_yards(
 def player_consistency(
     spark: SparkSession, root: str, table: str = "qb_game_logs", yard_column: str | None = None
 ) -> DataFrame:
-    """Every name's sample standard deviation of yards (lower is steadier)."""
+    """Every name's sample standard deviation of yards (lower is steadier).
+
+    Shown steadiest first: ascending, NULL (fewer than two games) first, ties by name.
+    """
     yard = yard_column or YARD_COLUMN[table]
-    return consistency_by(cleaned(spark, root, table, yard), yard)
+    out = consistency_by(cleaned(spark, root, table, yard), yard)
+    return out.orderBy(F.col("consistency").asc_nulls_first(), F.col("name"))
 
 
 def rb_consistency(spark: SparkSession, root: str) -> DataFrame:

@@ -215,3 +215,11 @@ def test_density_needs_two_values(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path), {"qb_game_logs": QB[:1]})
     assert charts.density_curve(spark, folder).count() == 0
     assert charts.yards_histogram(spark, folder).count() == 20
+
+
+def test_box_summary_without_values(spark, tmp_path):
+    # Only a placeholder yard cell: the row is cleaned in but holds no number.
+    folder = write_tables(spark, str(tmp_path), {"qb_game_logs": [QB[5]]})
+    box = charts.box_summary(spark, folder).collect()
+    assert len(box) == 1 and box[0].n == 0
+    assert all(box[0][c] is None for c in ("q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"))
