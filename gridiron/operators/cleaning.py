@@ -18,15 +18,17 @@ def number(df: DataFrame, column: str, integer: bool = True) -> Column:
     return stat_int(column, dtype) if integer else stat_double(column, dtype)
 
 
-def clean_game_log(df: DataFrame, yard_column: str, key: str = "name") -> DataFrame:
+def clean_game_log(df: DataFrame, yard_column: str, key: str = "name", cast: bool = True) -> DataFrame:
     """Drop rows with a NULL player key or NULL yard cell, then type the yard cell.
 
     The drop comes first, so placeholder (``--``) and junk yard cells survive
     the filter and become NULL numbers: a player's game count is kept even
-    when the yardage is unknown.  No other column is touched.
+    when the yardage is unknown.  No other column is touched.  With
+    ``cast=False`` the yard cell stays text, for jobs that read it as a plain
+    (untruncated) number.
     """
     kept = df.where(F.col(key).isNotNull() & F.col(yard_column).isNotNull())
-    return kept.withColumn(yard_column, number(kept, yard_column))
+    return kept.withColumn(yard_column, number(kept, yard_column)) if cast else kept
 
 
 def typed_stats(df: DataFrame, int_columns: list[str], double_columns: list[str] = ()) -> DataFrame:

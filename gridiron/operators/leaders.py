@@ -37,7 +37,7 @@ def top_by_mean_rate(
     Each row's ratio is narrowed to a 32-bit float before averaging; rows
     with a NULL operand or a zero denominator are skipped.
     """
-    rate = F.try_divide(number(df, numerator).cast("double"), number(df, denominator).cast("double"))
+    rate = F.try_divide(number(df, numerator, integer=False), number(df, denominator, integer=False))
     means = df.groupBy(key).agg(F.avg(rate.cast("float")).alias(alias))
     return top_n(means, alias, n, key)
 

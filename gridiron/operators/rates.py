@@ -13,8 +13,9 @@ from gridiron.operators.cleaning import number
 
 
 def ratio(df: DataFrame, numerator: str, denominator: str, scale: float = 1.0) -> Column:
-    num = number(df, numerator).cast("double")
-    den = number(df, denominator).cast("double")
+    """``numerator / denominator * scale`` of the cells' plain numbers; NULL on a zero denominator."""
+    num = number(df, numerator, integer=False)
+    den = number(df, denominator, integer=False)
     r = F.try_divide(num, den)
     return r * F.lit(scale) if scale != 1.0 else r
 

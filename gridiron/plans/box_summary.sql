@@ -1,6 +1,6 @@
 -- Box-plot numbers of cleaned QB passing yards: linear quartiles, 1.5 IQR fences, whiskers, outliers.
 WITH v AS (
-  SELECT CAST(TRY_CAST(trunc(TRY_CAST(NULLIF(regexp_extract(passing_yards, '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1), '') AS DOUBLE)) AS INTEGER) AS DOUBLE) AS y
+  SELECT CAST(TRY_CAST(NULLIF(regexp_extract(passing_yards, '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1), '') AS DOUBLE) AS DOUBLE) AS y
   FROM qb_game_logs WHERE name IS NOT NULL AND passing_yards IS NOT NULL
 ), q AS (
   SELECT count(y) AS n, quantile_cont(y, 0.25) AS q1, quantile_cont(y, 0.5) AS median, quantile_cont(y, 0.75) AS q3

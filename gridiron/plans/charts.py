@@ -33,7 +33,8 @@ def weekly_trend(spark: SparkSession, root: str, player_name: str = DEFAULT_PLAY
     Weeks merge across seasons and season types, as the trend chart draws
     them.  The band is ``mean -/+ 1.96 sd / sqrt(n)``, NULL below two values.
     """
-    df = player_games(cleaned(spark, root, "qb_game_logs"), player_name)
+    df = player_games(cleaned(spark, root, "qb_game_logs", cast=False), player_name)
+    df = df.withColumn("passing_yards", number(df, "passing_yards", integer=False))
     y = F.col("passing_yards")
     per_week = (
         df.where(F.col("week").isNotNull() & y.isNotNull())
@@ -50,26 +51,26 @@ def weekly_trend(spark: SparkSession, root: str, player_name: str = DEFAULT_PLAY
 
 def metric_pairs(spark: SparkSession, root: str, x: str = "passing_yards", y: str = "td_passes") -> DataFrame:
     """How many cleaned QB games had each pair of (passing yards, TD passes)."""
-    df = cleaned(spark, root, "qb_game_logs")
+    df = cleaned(spark, root, "qb_game_logs", cast=False)
     pairs = df.select(number(df, x, integer=False).alias(x), number(df, y, integer=False).alias(y)).dropna()
     return pairs.groupBy(x, y).agg(F.count(F.lit(1)).alias("games"))
 
 
 def box_summary(spark: SparkSession, root: str, stat: str = "passing_yards") -> DataFrame:
     """Box-plot numbers for passing yards over cleaned QB games."""
-    df = cleaned(spark, root, "qb_game_logs")
-    return box(df.select(number(df, stat).alias("v")), "v")
+    df = cleaned(spark, root, "qb_game_logs", cast=False)
+    return box(df.select(number(df, stat, integer=False).alias("v")), "v")
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlations of the four QB stats over complete cleaned games."""
-    complete = keep_complete(cleaned(spark, root, "qb_game_logs"), CORRELATED_STATS, keep=[])
+    complete = keep_complete(cleaned(spark, root, "qb_game_logs", cast=False), CORRELATED_STATS, keep=[])
     return correlation_pairs(complete, CORRELATED_STATS)
 
 
 def correlation_by_season(spark: SparkSession, root: str) -> DataFrame:
     """The four-stat correlation matrix per season, with the games used."""
-    complete = keep_complete(cleaned(spark, root, "qb_game_logs"), CORRELATED_STATS, keep=["season"])
+    complete = keep_complete(cleaned(spark, root, "qb_game_logs", cast=False), CORRELATED_STATS, keep=["season"])
     return correlation_pairs(complete, CORRELATED_STATS, groups=["season"], count_alias="games").select(
         "season", "x", "y", "corr", "games"
     )
@@ -77,8 +78,8 @@ def correlation_by_season(spark: SparkSession, root: str) -> DataFrame:
 
 def venue_density(spark: SparkSession, root: str, points: int = 100) -> DataFrame:
     """Violin numbers: per venue text, a kernel density of passing yards and quartiles."""
-    df = cleaned(spark, root, "qb_game_logs")
-    rows = df.select(F.col("home_or_away").alias("venue"), number(df, "passing_yards").alias("y")).where(
+    df = cleaned(spark, root, "qb_game_logs", cast=False)
+    rows = df.select(F.col("home_or_away").alias("venue"), number(df, "passing_yards", integer=False).alias("y")).where(
         F.col("venue").isNotNull()
     )
     vc = value_counts(rows, "y", ["venue"])
@@ -99,7 +100,7 @@ def yards_histogram(
     bins: int = 20,
 ) -> DataFrame:
     """Equal-width bins of a measure over a cleaned table (default: QB rushing yards)."""
-    df = cleaned(spark, root, table, yard_column)
+    df = cleaned(spark, root, table, yard_column, cast=False)
     return histogram(df.select(number(df, measure, integer=False).alias("v")), "v", bins)
 
 
@@ -113,7 +114,7 @@ def density_curve(
     bins: int = 20,
 ) -> DataFrame:
     """Kernel density over the histogram's values, also as expected counts per bin."""
-    df = cleaned(spark, root, table, yard_column)
+    df = cleaned(spark, root, table, yard_column, cast=False)
     vc = value_counts(df.select(number(df, measure, integer=False).alias("v")), "v")
     stats = group_stats(vc, [])
     curve = kernel_density(vc, stats, [], points, widen=0.0)

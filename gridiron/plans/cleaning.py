@@ -48,7 +48,7 @@ def typed_stat_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def complete_cases(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned QB games whose four correlated stats all hold numbers (doubles)."""
-    return keep_complete(cleaned(spark, root, "qb_game_logs"), CORRELATED_STATS)
+    return keep_complete(cleaned(spark, root, "qb_game_logs", cast=False), CORRELATED_STATS)
 
 
 def player_game_history(spark: SparkSession, root: str, player_name: str = DEFAULT_PLAYER) -> DataFrame:

@@ -22,7 +22,12 @@ Z_FEATURES = ["z_" + c for c in FEATURES]
 
 
 def _features(spark: SparkSession, root: str) -> DataFrame:
-    return cluster_features(cleaned(spark, root, "qb_game_logs"), FEATURES)
+    return cluster_features(cleaned(spark, root, "qb_game_logs", cast=False), FEATURES)
+
+
+def qb_cluster_features(spark: SparkSession, root: str) -> DataFrame:
+    """The five clustering features per cleaned QB game, unscaled; anything not a number is 0."""
+    return _features(spark, root)
 
 
 def standardized_qb_features(spark: SparkSession, root: str) -> DataFrame:

@@ -7,5 +7,5 @@ WITH n AS (
     TRY_CAST(NULLIF(regexp_extract(sacks, '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1), '') AS DOUBLE) AS sk
   FROM qb_game_logs WHERE name IS NOT NULL AND passing_yards IS NOT NULL
 )
-SELECT name, trunc(py) AS passing_yards, td AS td_passes, it AS ints, sk AS sacks
+SELECT name, py AS passing_yards, td AS td_passes, it AS ints, sk AS sacks
 FROM n WHERE py IS NOT NULL AND td IS NOT NULL AND it IS NOT NULL AND sk IS NOT NULL

@@ -15,9 +15,11 @@ def raw(spark: SparkSession, root: str, table: str) -> DataFrame:
     return read_table(spark, root, table)
 
 
-def cleaned(spark: SparkSession, root: str, table: str, yard_column: str | None = None) -> DataFrame:
-    """Rows with a name and a yard cell; the yard cell typed as int."""
-    return clean_game_log(raw(spark, root, table), yard_column or YARD_COLUMN[table])
+def cleaned(
+    spark: SparkSession, root: str, table: str, yard_column: str | None = None, cast: bool = True
+) -> DataFrame:
+    """Rows with a name and a yard cell; the yard cell typed as int (kept as text with ``cast=False``)."""
+    return clean_game_log(raw(spark, root, table), yard_column or YARD_COLUMN[table], cast=cast)
 
 
 def current(spark: SparkSession, root: str, table: str, columns: list[str] | None = None) -> DataFrame:

@@ -65,7 +65,7 @@ def position_leaderboards(spark: SparkSession, root: str, n: int = 10) -> DataFr
 
 def rb_top_yards_per_game(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Top running backs by their mean per-row rushing yards per game played."""
-    return top_by_mean_rate(cleaned(spark, root, "rb_game_logs"), "rushing_yards", "games_played", n)
+    return top_by_mean_rate(cleaned(spark, root, "rb_game_logs", cast=False), "rushing_yards", "games_played", n)
 
 
 def leader_share(spark: SparkSession, root: str, stat: str = "td_passes", n: int = 10) -> DataFrame:
@@ -121,3 +121,42 @@ def receiver_position_leaders(spark: SparkSession, root: str, k: int = 10) -> Da
     return ranked_within(totals, ["position"], "total", k, tiebreak=["player_id"]).select(
         "position", "player_id", "total", "rank"
     )
+
+
+def _board(spark: SparkSession, root: str, table: str, stat: str, n: int) -> DataFrame:
+    return top_n_by_total(cleaned(spark, root, table), stat, n)
+
+
+def qb_top_passing_tds(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Top quarterbacks by total TD passes over cleaned rows."""
+    return _board(spark, root, "qb_game_logs", "td_passes", n)
+
+
+def qb_top_passing_yards(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Top quarterbacks by total passing yards over cleaned rows."""
+    return _board(spark, root, "qb_game_logs", "passing_yards", n)
+
+
+def qb_top_rushing_yards(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Top quarterbacks by total rushing yards over cleaned QB rows."""
+    return _board(spark, root, "qb_game_logs", "rushing_yards", n)
+
+
+def wr_top_receptions(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Top receivers and tight ends by total receptions over cleaned rows."""
+    return _board(spark, root, "wr_game_logs", "receptions", n)
+
+
+def wr_top_receiving_yards(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Top receivers and tight ends by total receiving yards over cleaned rows."""
+    return _board(spark, root, "wr_game_logs", "receiving_yards", n)
+
+
+def wr_top_receiving_tds(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Top receivers and tight ends by total receiving TDs over cleaned rows."""
+    return _board(spark, root, "wr_game_logs", "receiving_tds", n)
+
+
+def rb_top_rushing_tds(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Top running backs by total rushing TDs over cleaned rows."""
+    return _board(spark, root, "rb_game_logs", "rushing_tds", n)

@@ -1,7 +1,7 @@
 -- How many cleaned QB games had each (passing yards, TD passes) pair of numbers.
 WITH g AS (
   SELECT
-    trunc(TRY_CAST(NULLIF(regexp_extract(passing_yards, '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1), '') AS DOUBLE)) AS x,
+    TRY_CAST(NULLIF(regexp_extract(passing_yards, '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1), '') AS DOUBLE) AS x,
     TRY_CAST(NULLIF(regexp_extract(td_passes, '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1), '') AS DOUBLE) AS y
   FROM qb_game_logs WHERE name IS NOT NULL AND passing_yards IS NOT NULL
 )

@@ -1,11 +1,11 @@
 -- The project's passer rating per cleaned QB game: no clamp, interception percentage times 25.
 WITH n AS (
   SELECT name,
-    TRY_CAST(trunc(TRY_CAST(NULLIF(regexp_extract(passes_completed, '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1), '') AS DOUBLE)) AS INTEGER) AS cmp,
-    TRY_CAST(trunc(TRY_CAST(NULLIF(regexp_extract(passes_attempted, '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1), '') AS DOUBLE)) AS INTEGER) AS att,
-    TRY_CAST(trunc(TRY_CAST(NULLIF(regexp_extract(passing_yards, '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1), '') AS DOUBLE)) AS INTEGER) AS yds,
-    TRY_CAST(trunc(TRY_CAST(NULLIF(regexp_extract(td_passes, '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1), '') AS DOUBLE)) AS INTEGER) AS td,
-    TRY_CAST(trunc(TRY_CAST(NULLIF(regexp_extract(ints, '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1), '') AS DOUBLE)) AS INTEGER) AS it
+    TRY_CAST(NULLIF(regexp_extract(passes_completed, '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1), '') AS DOUBLE) AS cmp,
+    TRY_CAST(NULLIF(regexp_extract(passes_attempted, '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1), '') AS DOUBLE) AS att,
+    TRY_CAST(NULLIF(regexp_extract(passing_yards, '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1), '') AS DOUBLE) AS yds,
+    TRY_CAST(NULLIF(regexp_extract(td_passes, '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1), '') AS DOUBLE) AS td,
+    TRY_CAST(NULLIF(regexp_extract(ints, '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1), '') AS DOUBLE) AS it
   FROM qb_game_logs WHERE name IS NOT NULL AND passing_yards IS NOT NULL
 )
 SELECT name,

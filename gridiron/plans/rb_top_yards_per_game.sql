@@ -1,7 +1,7 @@
 -- Top 10 running-back names by mean per-row rushing yards / games played (each rate as float32).
 WITH rows AS (
   SELECT name,
-    TRY_CAST(trunc(TRY_CAST(NULLIF(regexp_extract(rushing_yards, '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1), '') AS DOUBLE)) AS INTEGER) AS y,
+    TRY_CAST(NULLIF(regexp_extract(rushing_yards, '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1), '') AS DOUBLE) AS y,
     games_played AS g
   FROM rb_game_logs WHERE name IS NOT NULL AND rushing_yards IS NOT NULL
 )

@@ -50,9 +50,11 @@ def _stack(df: DataFrame, entries: list[Column]) -> DataFrame:
 
 def performance_report(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The fixed report sections over the cleaned QB, RB and WR logs."""
-    qb = cleaned(spark, root, "qb_game_logs")
-    rb = cleaned(spark, root, "rb_game_logs")
-    wr = cleaned(spark, root, "wr_game_logs")
+    # Yard cells stay text: name-keyed figures truncate to integers, per-game
+    # rates use the plain numbers.
+    qb = cleaned(spark, root, "qb_game_logs", cast=False)
+    rb = cleaned(spark, root, "rb_game_logs", cast=False)
+    wr = cleaned(spark, root, "wr_game_logs", cast=False)
     boards = {t: [(p, s) for p, tt, s in POSITION_BOARDS if tt == t] for _, t, _ in POSITION_BOARDS}
 
     py = number(qb, "passing_yards")
@@ -67,7 +69,9 @@ def performance_report(spark: SparkSession, root: str, n: int = 10) -> DataFrame
         *[F.sum(number(qb, s)).alias(s) for _, s in boards["qb_game_logs"]],
     )
     ry = number(rb, "rushing_yards")
-    rb_rate = F.try_divide(ry.cast("double"), number(rb, "games_played").cast("double")).cast("float")
+    rb_rate = F.try_divide(
+        number(rb, "rushing_yards", integer=False), number(rb, "games_played", integer=False)
+    ).cast("float")
     rb_names = rb.groupBy("name").agg(
         F.sum(ry).alias("rushing_total"),
         F.stddev_samp(ry).alias("consistency"),

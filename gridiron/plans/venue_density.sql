@@ -1,7 +1,7 @@
 -- Per venue text: kernel density of cleaned-QB passing yards on 100 points over [min-2h, max+2h], with quartiles.
 WITH v AS (
   SELECT home_or_away AS venue,
-    CAST(TRY_CAST(trunc(TRY_CAST(NULLIF(regexp_extract(passing_yards, '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1), '') AS DOUBLE)) AS INTEGER) AS DOUBLE) AS y
+    CAST(TRY_CAST(NULLIF(regexp_extract(passing_yards, '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1), '') AS DOUBLE) AS DOUBLE) AS y
   FROM qb_game_logs WHERE name IS NOT NULL AND passing_yards IS NOT NULL
 ), vv AS (SELECT * FROM v WHERE venue IS NOT NULL AND y IS NOT NULL),
 s AS (
