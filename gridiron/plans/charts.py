@@ -19,21 +19,26 @@ from gridiron.operators.distributions import (
     group_stats,
     histogram,
     kernel_density,
+    shares_of_total,
     value_counts,
 )
 from gridiron.plans.cleaning import CORRELATED_STATS, DEFAULT_PLAYER
 from gridiron.plans.inputs import cleaned
-from gridiron.plans.leaderboards import leader_share
 from gridiron.operators.leaders import top_n_by_total
+from gridiron.plans.storage import run_folder
 
 
-def weekly_trend(spark: SparkSession, root: str, player_name: str = DEFAULT_PLAYER) -> DataFrame:
-    """One name's passing yards by week number: mean with a 95% normal band.
+QB_CHART_COLUMNS = ["name", "week", "home_or_away", "passing_yards", "td_passes", "ints", "sacks", "rushing_yards"]
 
-    Weeks merge across seasons and season types, as the trend chart draws
-    them.  The band is ``mean -/+ 1.96 sd / sqrt(n)``, NULL below two values.
-    """
-    df = player_games(cleaned(spark, root, "qb_game_logs", cast=False), player_name)
+
+def _qb(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned QB rows with the yard cell left as text (plain numbers, no truncation)."""
+    return cleaned(spark, root, "qb_game_logs", cast=False)
+
+
+def weekly_trend_of(qb: DataFrame, player_name: str = DEFAULT_PLAYER) -> DataFrame:
+    """Weekly mean and 95% band of one name's passing yards in cleaned QB rows."""
+    df = player_games(qb, player_name)
     df = df.withColumn("passing_yards", number(df, "passing_yards", integer=False))
     y = F.col("passing_yards")
     per_week = (
@@ -49,39 +54,55 @@ def weekly_trend(spark: SparkSession, root: str, player_name: str = DEFAULT_PLAY
     )
 
 
+def weekly_trend(spark: SparkSession, root: str, player_name: str = DEFAULT_PLAYER) -> DataFrame:
+    """One name's passing yards by week number: mean with a 95% normal band.
+
+    Weeks merge across seasons and season types, as the trend chart draws
+    them.  The band is ``mean -/+ 1.96 sd / sqrt(n)``, NULL below two values.
+    """
+    return weekly_trend_of(_qb(spark, root), player_name)
+
+
+def metric_pairs_of(qb: DataFrame, x: str = "passing_yards", y: str = "td_passes") -> DataFrame:
+    pairs = qb.select(number(qb, x, integer=False).alias(x), number(qb, y, integer=False).alias(y)).dropna()
+    return pairs.groupBy(x, y).agg(F.count(F.lit(1)).alias("games"))
+
+
 def metric_pairs(spark: SparkSession, root: str, x: str = "passing_yards", y: str = "td_passes") -> DataFrame:
     """How many cleaned QB games had each pair of (passing yards, TD passes)."""
-    df = cleaned(spark, root, "qb_game_logs", cast=False)
-    pairs = df.select(number(df, x, integer=False).alias(x), number(df, y, integer=False).alias(y)).dropna()
-    return pairs.groupBy(x, y).agg(F.count(F.lit(1)).alias("games"))
+    return metric_pairs_of(_qb(spark, root), x, y)
+
+
+def box_summary_of(qb: DataFrame, stat: str = "passing_yards") -> DataFrame:
+    return box(qb.select(number(qb, stat, integer=False).alias("v")), "v")
 
 
 def box_summary(spark: SparkSession, root: str, stat: str = "passing_yards") -> DataFrame:
     """Box-plot numbers for passing yards over cleaned QB games."""
-    df = cleaned(spark, root, "qb_game_logs", cast=False)
-    return box(df.select(number(df, stat, integer=False).alias("v")), "v")
+    return box_summary_of(_qb(spark, root), stat)
+
+
+def correlation_matrix_of(qb: DataFrame) -> DataFrame:
+    return correlation_pairs(keep_complete(qb, CORRELATED_STATS, keep=[]), CORRELATED_STATS)
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlations of the four QB stats over complete cleaned games."""
-    complete = keep_complete(cleaned(spark, root, "qb_game_logs", cast=False), CORRELATED_STATS, keep=[])
-    return correlation_pairs(complete, CORRELATED_STATS)
+    return correlation_matrix_of(_qb(spark, root))
 
 
 def correlation_by_season(spark: SparkSession, root: str) -> DataFrame:
     """The four-stat correlation matrix per season, with the games used."""
-    complete = keep_complete(cleaned(spark, root, "qb_game_logs", cast=False), CORRELATED_STATS, keep=["season"])
+    complete = keep_complete(_qb(spark, root), CORRELATED_STATS, keep=["season"])
     return correlation_pairs(complete, CORRELATED_STATS, groups=["season"], count_alias="games").select(
         "season", "x", "y", "corr", "games"
     )
 
 
-def venue_density(spark: SparkSession, root: str, points: int = 100) -> DataFrame:
-    """Violin numbers: per venue text, a kernel density of passing yards and quartiles."""
-    df = cleaned(spark, root, "qb_game_logs", cast=False)
-    rows = df.select(F.col("home_or_away").alias("venue"), number(df, "passing_yards", integer=False).alias("y")).where(
-        F.col("venue").isNotNull()
-    )
+def venue_density_of(qb: DataFrame, points: int = 100) -> DataFrame:
+    rows = qb.select(
+        F.col("home_or_away").alias("venue"), number(qb, "passing_yards", integer=False).alias("y")
+    ).where(F.col("venue").isNotNull())
     vc = value_counts(rows, "y", ["venue"])
     stats = group_stats(vc, ["venue"])
     curve = kernel_density(vc, stats, ["venue"], points, widen=2.0)
@@ -91,6 +112,15 @@ def venue_density(spark: SparkSession, root: str, points: int = 100) -> DataFram
     )
 
 
+def venue_density(spark: SparkSession, root: str, points: int = 100) -> DataFrame:
+    """Violin numbers: per venue text, a kernel density of passing yards and quartiles."""
+    return venue_density_of(_qb(spark, root), points)
+
+
+def yards_histogram_of(df: DataFrame, measure: str = "rushing_yards", bins: int = 20) -> DataFrame:
+    return histogram(df.select(number(df, measure, integer=False).alias("v")), "v", bins)
+
+
 def yards_histogram(
     spark: SparkSession,
     root: str,
@@ -100,21 +130,10 @@ def yards_histogram(
     bins: int = 20,
 ) -> DataFrame:
     """Equal-width bins of a measure over a cleaned table (default: QB rushing yards)."""
-    df = cleaned(spark, root, table, yard_column, cast=False)
-    return histogram(df.select(number(df, measure, integer=False).alias("v")), "v", bins)
+    return yards_histogram_of(cleaned(spark, root, table, yard_column, cast=False), measure, bins)
 
 
-def density_curve(
-    spark: SparkSession,
-    root: str,
-    table: str = "qb_game_logs",
-    yard_column: str = "passing_yards",
-    measure: str = "rushing_yards",
-    points: int = 200,
-    bins: int = 20,
-) -> DataFrame:
-    """Kernel density over the histogram's values, also as expected counts per bin."""
-    df = cleaned(spark, root, table, yard_column, cast=False)
+def density_curve_of(df: DataFrame, measure: str = "rushing_yards", points: int = 200, bins: int = 20) -> DataFrame:
     vc = value_counts(df.select(number(df, measure, integer=False).alias("v")), "v")
     stats = group_stats(vc, [])
     curve = kernel_density(vc, stats, [], points, widen=0.0)
@@ -127,6 +146,19 @@ def density_curve(
     )
 
 
+def density_curve(
+    spark: SparkSession,
+    root: str,
+    table: str = "qb_game_logs",
+    yard_column: str = "passing_yards",
+    measure: str = "rushing_yards",
+    points: int = 200,
+    bins: int = 20,
+) -> DataFrame:
+    """Kernel density over the histogram's values, also as expected counts per bin."""
+    return density_curve_of(cleaned(spark, root, table, yard_column, cast=False), measure, points, bins)
+
+
 def _long(chart: str, df: DataFrame, series=None, label=None, x=None, y=None, value=None) -> DataFrame:
     def col(c, dtype):
         if c is None:
@@ -143,9 +175,16 @@ def _long(chart: str, df: DataFrame, series=None, label=None, x=None, y=None, va
     )
 
 
-def visualization_tables(spark: SparkSession, root: str, player_name: str = DEFAULT_PLAYER) -> DataFrame:
+def visualization_tables(
+    spark: SparkSession, root: str, player_name: str = DEFAULT_PLAYER, out: str | None = None
+) -> DataFrame:
     """The numbers behind all nine charts in one long table.
 
+    The cleaned QB rows are typed once (plain numbers) and written to the run
+    folder, as are the cleaned receiver yards; every chart then reads these
+    compact tables instead of re-reading and re-parsing the raw logs, and the
+    written tables cut the lineage a lost executor would otherwise replay.
+
     ``(chart, series, label, x, y, value)``:
 
     * ``passing_yards_bars`` / ``receiving_yards_bars``: label = name, value = total.
@@ -159,9 +198,24 @@ def visualization_tables(spark: SparkSession, root: str, player_name: str = DEFA
     * ``rushing_histogram``: label = bin, x = low, y = high, value = count.
     * ``rushing_density``: x = grid point, y = density, value = expected count.
     """
-    qb_bars = top_n_by_total(cleaned(spark, root, "qb_game_logs"), "passing_yards", 10)
-    wr_bars = top_n_by_total(cleaned(spark, root, "wr_game_logs"), "receiving_yards", 10)
-    trend = weekly_trend(spark, root, player_name)
+    base = run_folder(spark, "visualization_tables", out)
+    raw_qb = _qb(spark, root)
+    typed = raw_qb.select(
+        "name", "week", "home_or_away",
+        *[number(raw_qb, c, integer=False).alias(c) for c in QB_CHART_COLUMNS[3:]],
+    )
+    typed.write.mode("overwrite").parquet(f"{base}/qb")
+    raw_wr = cleaned(spark, root, "wr_game_logs", cast=False)
+    raw_wr.select("name", number(raw_wr, "receiving_yards", integer=False).alias("receiving_yards")).write.mode(
+        "overwrite"
+    ).parquet(f"{base}/wr")
+    qb = spark.read.parquet(f"{base}/qb")
+    wr = spark.read.parquet(f"{base}/wr")
+
+    qb_bars = top_n_by_total(qb, "passing_yards", 10)
+    wr_bars = top_n_by_total(wr, "receiving_yards", 10)
+    pie = shares_of_total(top_n_by_total(qb, "td_passes", 10), "total")
+    trend = weekly_trend_of(qb, player_name)
     trend_long = trend.select(
         "week",
         F.inline(
@@ -173,12 +227,11 @@ def visualization_tables(spark: SparkSession, root: str, player_name: str = DEFA
             )
         ),
     )
-    bx = box_summary(spark, root)
     box_cols = ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]
-    box_long = bx.select(
+    box_long = box_summary_of(qb).select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("s"), F.col(c).cast("double").alias("v")) for c in box_cols]))
     )
-    violin = venue_density(spark, root)
+    violin = venue_density_of(qb)
     quart = violin.select("venue", "q1", "median", "q3").distinct().select(
         "venue",
         F.inline(F.array(*[F.struct(F.lit(c).alias("s"), F.col(c).alias("v")) for c in ("q1", "median", "q3")])),
@@ -186,14 +239,14 @@ def visualization_tables(spark: SparkSession, root: str, player_name: str = DEFA
     parts = [
         _long("passing_yards_bars", qb_bars, label="name", value="total"),
         _long("receiving_yards_bars", wr_bars, label="name", value="total"),
-        _long("td_share_pie", leader_share(spark, root), label="name", value="share_pct"),
+        _long("td_share_pie", pie, label="name", value="share_pct"),
         _long("weekly_trend", trend_long, series="s", x="week", value="v"),
-        _long("yards_vs_tds", metric_pairs(spark, root), x="passing_yards", y="td_passes", value="games"),
+        _long("yards_vs_tds", metric_pairs_of(qb), x="passing_yards", y="td_passes", value="games"),
         _long("passing_yards_box", box_long, label="s", value="v"),
-        _long("stat_heatmap", correlation_matrix(spark, root), series="x", label="y", value="corr"),
+        _long("stat_heatmap", correlation_matrix_of(qb), series="x", label="y", value="corr"),
         _long("venue_violin", violin, series="venue", x="x", y="density"),
         _long("venue_violin", quart, series="venue", label="s", value="v"),
-        _long("rushing_histogram", yards_histogram(spark, root), label="bin", x="low", y="high", value="n"),
-        _long("rushing_density", density_curve(spark, root), x="x", y="density", value="expected_count"),
+        _long("rushing_histogram", yards_histogram_of(qb), label="bin", x="low", y="high", value="n"),
+        _long("rushing_density", density_curve_of(qb), x="x", y="density", value="expected_count"),
     ]
     return reduce(DataFrame.unionByName, parts)
