@@ -60,11 +60,16 @@ def _commit(spark: SparkSession, base: str, batch: int, hwm: dt.datetime, manife
     ).write.mode("overwrite").json(f"{base}/_commits/batch={batch}")
 
 
-def _plan(sources: dict[str, DataFrame]) -> list[tuple[str, int, int, int]]:
-    """``(table, loaded_at year, season, rows)`` for all input: one small aggregate."""
+def _plan(sources: dict[str, DataFrame], session_tz: str) -> list[tuple[str, int, int, int]]:
+    """``(table, loaded_at UTC year, season, rows)`` for all input: one small aggregate.
+
+    Batch bounds are UTC instants, so the year is taken in UTC whatever the
+    session time zone.
+    """
+    utc_year = F.year(F.to_utc_timestamp(F.col("loaded_at"), session_tz))
     years = reduce(
         DataFrame.unionByName,
-        [df.select(F.lit(t).alias("t"), F.year("loaded_at").alias("y"), "season") for t, df in sources.items()],
+        [df.select(F.lit(t).alias("t"), utc_year.alias("y"), "season") for t, df in sources.items()],
     )
     return [(r["t"], r["y"], r["season"], r["n"]) for r in years.groupBy("t", "y", "season").agg(F.count(F.lit(1)).alias("n")).collect()]
 
@@ -122,7 +127,7 @@ def incremental_game_log_load(
     """
     base = run_folder(spark, "incremental_game_log_load", out)
     sources = {t: read_table(spark, root, t) for t in TABLES}
-    plan = _plan(sources)
+    plan = _plan(sources, spark.conf.get("spark.sql.session.timeZone"))
     batch, hwm, manifest = _last_commit(spark, base)
     bounds = [b for b in _bounds([y for _, y, _, _ in plan], years_per_batch) if hwm is None or _utc(b) > hwm]
     done = 0

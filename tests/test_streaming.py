@@ -99,3 +99,23 @@ def test_incremental_load_resumes_to_full_dedup(spark, small, scratch):
     rows = sum(r.rows_read for r in summary.collect())
     total = sum(spark.read.parquet(f"{small}/{t}.parquet").count() for t in ("qb_game_logs", "rb_game_logs", "wr_game_logs"))
     assert rows == total
+
+
+def test_incremental_load_is_time_zone_independent(spark, small, scratch):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        summary = incremental_game_log_load(spark, small, out=f"{scratch}/tz", years_per_batch=3)
+        rows = {(r.table_name, r.season): (r.games, r.rows_read) for r in summary.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for t in ("qb_game_logs", "rb_game_logs", "wr_game_logs"):
+        df = spark.read.parquet(f"{small}/{t}.parquet")
+        want = {
+            r.season: (r.games, r.n)
+            for r in df.groupBy("season").agg(
+                F.count_distinct(F.struct("player_id", "season", "season_type", "week", "game_date")).alias("games"),
+                F.count(F.lit(1)).alias("n"),
+            ).collect()
+        }
+        assert {s: v for (tt, s), v in rows.items() if tt == t} == want
