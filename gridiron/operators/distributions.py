@@ -1,11 +1,13 @@
 """Distribution tables: the numbers behind box plots, histograms, densities
 and correlation heat maps, computed in Spark rather than on collected rows.
 
-Yard values are integers with few distinct values, so the heavier operators
-first reduce the rows to value counts with a map-side-combined aggregate and
-then work on that small table.  Small fixed tables (grids of 100 or 200
-points, 20 bins, per-group statistics) are broadcast; their size is bounded
-by the parameters, not by the data.
+Yard values take few distinct values (whole yards within a physical range),
+so the heavier operators first reduce the rows to value counts with a
+map-side-combined aggregate and then work on that small table; its size is
+bounded by the value range, not by the number of games.  Only one-row
+statistics are broadcast explicitly; the grids of 100 or 200 points and the
+bin lists are generated from those rows with ``sequence``, and other joins
+are left to Spark, which broadcasts a side once it has measured it.
 """
 
 from __future__ import annotations
@@ -27,18 +29,16 @@ def value_counts(df: DataFrame, value: str, groups: list[str] = ()) -> DataFrame
     )
 
 
-def _quartile_aggs(prefix: str = "") -> list[Column]:
-    qs = F.percentile(F.col("v"), QUARTILES, F.col("c"))
+def _quartile_aggs() -> list[Column]:
+    """n, min, max and the exact quartiles (linear interpolation) from value counts."""
     return [
-        F.sum("c").alias(f"{prefix}n"),
-        F.min("v").alias(f"{prefix}min"),
-        F.max("v").alias(f"{prefix}max"),
-        qs.alias(f"{prefix}qs"),
+        F.sum("c").alias("n"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+        F.percentile(F.col("v"), QUARTILES, F.col("c")).alias("qs"),
     ]
 
 
-
-
 def box_summary(df: DataFrame, value: str) -> DataFrame:
     """One row: ``n, q1, median, q3, whisker_low, whisker_high, n_outliers``.
 
@@ -184,8 +184,8 @@ def histogram(df: DataFrame, value: str, bins: int = 20) -> DataFrame:
     are no rows when there are no values.  A value's bin is checked against
     the exact edges, so floating-point rounding cannot shift it.
     """
-    vals = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("v"))
-    bounds = vals.agg(F.min("v").alias("mn"), F.max("v").alias("mx"), F.count(F.lit(1)).alias("cnt"))
+    counts_by_value = value_counts(df, value)
+    bounds = counts_by_value.agg(F.min("v").alias("mn"), F.max("v").alias("mx"), F.sum("c").alias("cnt"))
     bounds = bounds.where(F.col("cnt") > 0).select(
         F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
         F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"),
@@ -195,7 +195,7 @@ def histogram(df: DataFrame, value: str, bins: int = 20) -> DataFrame:
         return F.col("lo") + F.col("w") * i
 
     guess = F.floor((F.col("v") - F.col("lo")) / F.col("w")).cast("int") + 1
-    vc = value_counts(df, value).crossJoin(F.broadcast(bounds))
+    vc = counts_by_value.crossJoin(F.broadcast(bounds))
     vc = vc.withColumn("b", guess)
     vc = vc.withColumn(
         "b",
