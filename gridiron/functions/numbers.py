@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType
 
 # Optional sign, then digits with at most one decimal point, surrounded by
 # optional white space.  Group 1 is the number without the white space.
@@ -71,7 +71,3 @@ def cell_class(c: str | Column) -> Column:
         .when(col == F.lit("--"), F.lit("placeholder"))
         .otherwise(F.lit("junk"))
     )
-
-
-def is_string(dtype) -> bool:
-    return isinstance(dtype, StringType)

@@ -43,7 +43,7 @@ def top_by_mean_rate(
 
 
 def ranked_within(
-    df: DataFrame, groups: list[str], value: str, k: int, tiebreak: list[str] = (), dense: bool = False, alias: str = "rank"
+    df: DataFrame, groups: list[str], value: str, k: int, tiebreak: list[str] = (), alias: str = "rank"
 ) -> DataFrame:
     """Rows ranked within each group by ``value`` descending, keeping rank <= k.
 
@@ -54,5 +54,5 @@ def ranked_within(
     """
     order = [F.col(value).desc_nulls_last()] + [F.col(c).asc() for c in tiebreak]
     w = Window.partitionBy(*groups).orderBy(*order)
-    fn = F.row_number() if tiebreak else (F.dense_rank() if dense else F.rank())
+    fn = F.row_number() if tiebreak else F.rank()
     return df.withColumn(alias, fn.over(w).cast("int")).where(F.col(alias) <= k)
