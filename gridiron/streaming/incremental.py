@@ -12,9 +12,10 @@ A batch becomes visible only when its commit record is written to
 ``<out>/_commits``: the high-water ``loaded_at`` (exclusive) and the manifest
 naming the current batch folder of every (table, season).  A restarted load
 reads the last commit and continues after its high-water mark; an
-uncommitted batch is simply redone.  One small aggregate plans the whole run
-(which seasons each batch touches and how many rows it holds); only that
-plan and the manifest, a few hundred numbers, reach the driver.
+uncommitted batch is simply redone.  One small aggregate over the rows not
+yet consumed plans the run (which seasons each batch touches and how many
+rows it holds); only that plan and the manifest, a few hundred numbers,
+reach the driver.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from gridiron.sources.schemas import POSITION_TABLES, TABLE_SCHEMAS
 from gridiron.sources.tables import read_table
 
 TABLES = list(POSITION_TABLES.values())
-Manifest = dict[tuple[str, int], int]
+# (table, season) -> (batch folder holding its current rows, input rows consumed so far)
+Manifest = dict[tuple[str, int], tuple[int, int]]
 
 
 def _last_commit(spark: SparkSession, base: str) -> tuple[int, dt.datetime | None, Manifest]:
@@ -47,29 +49,39 @@ def _last_commit(spark: SparkSession, base: str) -> tuple[int, dt.datetime | Non
         return -1, None, {}
     rows = commits.where(F.col("batch") == last).collect()
     hwm = rows[0]["hwm"]
-    manifest = {(r["table_name"], int(r["season"])): int(r["version"]) for r in rows if r["table_name"] is not None}
+    manifest = {
+        (r["table_name"], int(r["season"])): (int(r["version"]), int(r["rows_read"]))
+        for r in rows
+        if r["table_name"] is not None
+    }
     return int(last), dt.datetime.fromisoformat(hwm) if hwm else None, manifest
 
 
 def _commit(spark: SparkSession, base: str, batch: int, hwm: dt.datetime, manifest: Manifest) -> None:
-    rows = [(batch, hwm.isoformat(), t, s, v) for (t, s), v in sorted(manifest.items())]
+    rows = [(batch, hwm.isoformat(), t, s, v, n) for (t, s), (v, n) in sorted(manifest.items())]
     if not rows:
-        rows = [(batch, hwm.isoformat(), None, None, None)]
-    spark.createDataFrame(rows, "batch int, hwm string, table_name string, season int, version int").coalesce(
+        rows = [(batch, hwm.isoformat(), None, None, None, None)]
+    schema = "batch int, hwm string, table_name string, season int, version int, rows_read bigint"
+    spark.createDataFrame(rows, schema).coalesce(
         1
     ).write.mode("overwrite").json(f"{base}/_commits/batch={batch}")
 
 
-def _plan(sources: dict[str, DataFrame], session_tz: str) -> list[tuple[str, int, int, int]]:
-    """``(table, loaded_at UTC year, season, rows)`` for all input: one small aggregate.
+def _plan(
+    sources: dict[str, DataFrame], session_tz: str, hwm: dt.datetime | None
+) -> list[tuple[str, int, int, int]]:
+    """``(table, loaded_at UTC year, season, rows)`` for the input not yet consumed.
 
-    Batch bounds are UTC instants, so the year is taken in UTC whatever the
-    session time zone.
+    One small aggregate.  Rows below the high-water mark are filtered on
+    ``loaded_at``, which the Parquet scan can skip by row-group statistics,
+    so a resumed run plans only new data.  Batch bounds are UTC instants, so
+    the year is taken in UTC whatever the session time zone.
     """
     utc_year = F.year(F.to_utc_timestamp(F.col("loaded_at"), session_tz))
+    pending = {t: (df if hwm is None else df.where(F.col("loaded_at") >= F.lit(hwm))) for t, df in sources.items()}
     years = reduce(
         DataFrame.unionByName,
-        [df.select(F.lit(t).alias("t"), utc_year.alias("y"), "season") for t, df in sources.items()],
+        [df.select(F.lit(t).alias("t"), utc_year.alias("y"), "season") for t, df in pending.items()],
     )
     return [(r["t"], r["y"], r["season"], r["n"]) for r in years.groupBy("t", "y", "season").agg(F.count(F.lit(1)).alias("n")).collect()]
 
@@ -92,7 +104,7 @@ def _stored_schema(table: str) -> StructType:
 
 def _read_current(spark: SparkSession, base: str, table: str, manifest: Manifest, seasons: list[int] | None = None) -> DataFrame | None:
     """The stored current rows of a table (optionally some seasons), in one read."""
-    wanted = [(s, v) for (t, s), v in sorted(manifest.items()) if t == table and (seasons is None or s in seasons)]
+    wanted = [(s, v) for (t, s), (v, _) in sorted(manifest.items()) if t == table and (seasons is None or s in seasons)]
     if not wanted:
         return None
     root = f"{base}/tables/{table}"
@@ -127,8 +139,8 @@ def incremental_game_log_load(
     """
     base = run_folder(spark, "incremental_game_log_load", out)
     sources = {t: read_table(spark, root, t) for t in TABLES}
-    plan = _plan(sources, spark.conf.get("spark.sql.session.timeZone"))
     batch, hwm, manifest = _last_commit(spark, base)
+    plan = _plan(sources, spark.conf.get("spark.sql.session.timeZone"), hwm)
     bounds = [b for b in _bounds([y for _, y, _, _ in plan], years_per_batch) if hwm is None or _utc(b) > hwm]
     done = 0
     for upper in bounds:
@@ -155,20 +167,17 @@ def incremental_game_log_load(
                 .parquet(f"{base}/tables/{table}")
             )
             for s in seasons:
-                manifest[(table, s)] = batch
+                consumed = sum(n for t, y, ss, n in plan if t == table and ss == s and y < upper and (lower is None or y >= lower))
+                manifest[(table, s)] = (batch, manifest.get((table, s), (batch, 0))[1] + consumed)
         hwm = _utc(upper)
         _commit(spark, base, batch, hwm, manifest)
         done += 1
-    return _summary(spark, base, plan, hwm, manifest)
+    return _summary(spark, base, manifest)
 
 
-def _summary(spark: SparkSession, base: str, plan: list, hwm: dt.datetime | None, manifest: Manifest) -> DataFrame:
-    consumed: dict[tuple[str, int], int] = {}
-    for t, y, s, n in plan:
-        if hwm is not None and _utc(y) < hwm:
-            consumed[(t, s)] = consumed.get((t, s), 0) + n
+def _summary(spark: SparkSession, base: str, manifest: Manifest) -> DataFrame:
     read = spark.createDataFrame(
-        [(t, s, n) for (t, s), n in sorted(consumed.items())], "table_name string, season int, rows_read bigint"
+        [(t, s, n) for (t, s), (_, n) in sorted(manifest.items())], "table_name string, season int, rows_read bigint"
     )
     games = [
         df.groupBy("season").agg(F.count(F.lit(1)).alias("games")).withColumn("table_name", F.lit(t))
