@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridiron.operators.cleaning import typed_stats
 from gridiron.operators.current import current_rows
-from gridiron.plans.storage import run_folder
+from gridiron.plans.storage import for_each, run_folder
 from gridiron.sources.schemas import YARD_COLUMN, rate_columns, text_stat_columns
 from gridiron.sources.tables import read_table
 
@@ -29,8 +29,9 @@ def ingest_game_logs(spark: SparkSession, root: str, out: str | None = None) ->
     counts are read from the written tables.
     """
     base = run_folder(spark, "ingest_game_logs", out)
-    reports = []
-    for table, yard in YARD_COLUMN.items():
+
+    def one(table: str) -> DataFrame:
+        yard = YARD_COLUMN[table]
         df = read_table(spark, root, table)
         ok = F.col("name").isNotNull() & F.col(yard).isNotNull()
         rates = rate_columns(table)
@@ -44,15 +45,14 @@ def ingest_game_logs(spark: SparkSession, root: str, out: str | None = None) ->
         df.where(~ok).withColumn("failed_check", failed).write.mode("overwrite").parquet(f"{base}/quarantine/{table}")
         acc = _count(spark, f"{base}/accepted/{table}", "rows_accepted")
         quar = _count(spark, f"{base}/quarantine/{table}", "rows_quarantined")
-        reports.append(
-            acc.crossJoin(quar).select(
-                F.lit(table).alias("table_name"),
-                (F.col("rows_accepted") + F.col("rows_quarantined")).alias("rows_read"),
-                "rows_accepted",
-                "rows_quarantined",
-            )
+        return acc.crossJoin(quar).select(
+            F.lit(table).alias("table_name"),
+            (F.col("rows_accepted") + F.col("rows_quarantined")).alias("rows_read"),
+            "rows_accepted",
+            "rows_quarantined",
         )
-    return reduce(DataFrame.unionByName, reports)
+
+    return reduce(DataFrame.unionByName, for_each(YARD_COLUMN, one))
 
 
 def dedupe_game_logs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -61,18 +61,17 @@ def dedupe_game_logs(spark: SparkSession, root: str, out: str | None = None) ->
     Written under ``<out>/<table>``.
     """
     base = run_folder(spark, "dedupe_game_logs", out)
-    reports = []
-    for table in YARD_COLUMN:
+
+    def one(table: str) -> DataFrame:
         df = read_table(spark, root, table)
         current_rows(df).write.mode("overwrite").parquet(f"{base}/{table}")
         rows_in = df.agg(F.count(F.lit(1)).alias("rows_in"))
         rows_out = _count(spark, f"{base}/{table}", "rows_out")
-        reports.append(
-            rows_in.crossJoin(rows_out).select(
-                F.lit(table).alias("table_name"),
-                "rows_in",
-                "rows_out",
-                (F.col("rows_in") - F.col("rows_out")).alias("rows_removed"),
-            )
+        return rows_in.crossJoin(rows_out).select(
+            F.lit(table).alias("table_name"),
+            "rows_in",
+            "rows_out",
+            (F.col("rows_in") - F.col("rows_out")).alias("rows_removed"),
         )
-    return reduce(DataFrame.unionByName, reports)
+
+    return reduce(DataFrame.unionByName, for_each(YARD_COLUMN, one))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron.operators.corrections import CELL, apply_corrections, validated, winners
-from gridiron.plans.storage import run_folder
+from gridiron.plans.storage import for_each, run_folder
 from gridiron.sources.schemas import POSITION_TABLES, text_stat_columns
 from gridiron.sources.tables import read_table
 from gridiron.streaming.io import batch_partition_sink, latest_per_key, run_to_end, stream_table
@@ -135,10 +135,11 @@ def merge_stat_corrections(
         if last_applied is not None:
             rows = accepted.where(F.col("batch") > last_applied).select("position_group", "season").distinct().collect()
             touched = {(r["position_group"], r["season"]) for r in rows}
-        for group, table in POSITION_TABLES.items():
+        def apply(group: str) -> None:
+            table = POSITION_TABLES[group]
             seasons = None if touched is None else sorted(s for g, s in touched if g == group)
             if seasons is not None and not seasons:
-                continue
+                return
             logs = read_table(spark, root, table)
             if seasons is not None:
                 logs = logs.where(F.col("season").isin(seasons))
@@ -150,6 +151,8 @@ def merge_stat_corrections(
                 .partitionBy("season")
                 .parquet(f"{base}/game_logs/{table}")
             )
+
+        for_each(POSITION_TABLES, apply)
         spark.createDataFrame([(int(newest),)], "upto int").write.mode("overwrite").json(f"{base}/_applied/upto={newest}")
     return best.select(*CELL, "new_value", "correction_id", "event_time")
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from gridiron.operators.current import current_rows
-from gridiron.plans.storage import run_folder
+from gridiron.plans.storage import for_each, run_folder
 from gridiron.sources.schemas import POSITION_TABLES, TABLE_SCHEMAS
 from gridiron.sources.tables import read_table
 
@@ -124,6 +124,39 @@ def stored_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     return result
 
 
+def _merge_batch(
+    spark: SparkSession,
+    base: str,
+    source: DataFrame,
+    table: str,
+    plan: list,
+    manifest: Manifest,
+    batch: int,
+    upper: int,
+    since: dt.datetime | None,
+) -> list[int]:
+    """Merge one table's rows of a batch into its stored seasons; return the seasons written."""
+    seasons = sorted(
+        {s for t, y, s, _ in plan if t == table and y < upper and (since is None or y >= since.year)}
+    )
+    if not seasons:
+        return []
+    new = source.where(F.col("loaded_at") < F.lit(_utc(upper)))
+    if since is not None:
+        new = new.where(F.col("loaded_at") >= F.lit(since))
+    old = _read_current(spark, base, table, manifest, seasons)
+    rows = new if old is None else old.unionByName(new)
+    (
+        current_rows(rows)
+        .withColumn("batch", F.lit(batch))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("season", "batch")
+        .parquet(f"{base}/tables/{table}")
+    )
+    return seasons
+
+
 def incremental_game_log_load(
     spark: SparkSession,
     root: str,
@@ -148,26 +181,16 @@ def incremental_game_log_load(
             break
         batch += 1
         manifest = dict(manifest)
-        lower = hwm.year if hwm is not None else None
-        for table, df in sources.items():
-            seasons = sorted({s for t, y, s, _ in plan if t == table and y < upper and (lower is None or y >= lower)})
-            if not seasons:
-                continue
-            new = df.where(F.col("loaded_at") < F.lit(_utc(upper)))
-            if hwm is not None:
-                new = new.where(F.col("loaded_at") >= F.lit(hwm))
-            old = _read_current(spark, base, table, manifest, seasons)
-            rows = new if old is None else old.unionByName(new)
-            (
-                current_rows(rows)
-                .withColumn("batch", F.lit(batch))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("season", "batch")
-                .parquet(f"{base}/tables/{table}")
-            )
+        # The three tables merge independently: run them side by side.
+        since = hwm
+        merged = for_each(
+            TABLES, lambda t: _merge_batch(spark, base, sources[t], t, plan, manifest, batch, upper, since)
+        )
+        for table, seasons in zip(TABLES, merged):
             for s in seasons:
-                consumed = sum(n for t, y, ss, n in plan if t == table and ss == s and y < upper and (lower is None or y >= lower))
+                consumed = sum(
+                    n for t, y, ss, n in plan if t == table and ss == s and y < upper and (since is None or y >= since.year)
+                )
                 manifest[(table, s)] = (batch, manifest.get((table, s), (batch, 0))[1] + consumed)
         hwm = _utc(upper)
         _commit(spark, base, batch, hwm, manifest)
