@@ -32,11 +32,12 @@ def data_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for table, df in _tables(spark, root).items():
         cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string" and f.name not in NON_STAT_TEXT]
+        # Classify each cell once, then count the classes.
+        classes = df.select(*[cell_class(c).alias(f"k{i}") for i, c in enumerate(cols)])
         aggs = [F.count(F.lit(1)).alias("rows")]
-        for i, c in enumerate(cols):
-            cls = cell_class(c)
-            aggs += [F.count_if(cls == k).alias(f"{k}_{i}") for k in CELL_CLASSES]
-        wide = df.agg(*aggs)
+        for i in range(len(cols)):
+            aggs += [F.count_if(F.col(f"k{i}") == k).alias(f"{k}_{i}") for k in CELL_CLASSES]
+        wide = classes.agg(*aggs)
         long = F.array(
             *[
                 F.struct(
