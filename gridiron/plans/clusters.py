@@ -80,11 +80,21 @@ def _labelled(spark: SparkSession, root: str, k: int, seed: int) -> DataFrame:
     return assign(both, model, Z_FEATURES, order_by=0).select("name", *FEATURES, "cluster")
 
 
-def cluster_profiles_table(spark: SparkSession, root: str, k: int = 3, seed: int = 0) -> DataFrame:
-    """Per QB cluster (0 = lowest passing yards): games and mean unscaled features."""
-    return cluster_profiles(_labelled(spark, root, k, seed), FEATURES)
+def cluster_profiles_table(
+    spark: SparkSession, root: str, k: int = 3, seed: int = 0, labelled_from: str | None = None
+) -> DataFrame:
+    """Per QB cluster (0 = lowest passing yards): games and mean unscaled features.
+
+    ``labelled_from`` names a run folder of :func:`qb_performance_clusters`
+    whose labelled games to profile; without it the games are clustered anew.
+    """
+    labelled = spark.read.parquet(f"{labelled_from}/labelled") if labelled_from else _labelled(spark, root, k, seed)
+    return cluster_profiles(labelled, FEATURES)
 
 
-def cluster_members_table(spark: SparkSession, root: str, k: int = 3, seed: int = 0) -> DataFrame:
-    """Per QB cluster, each name with its number of games in the cluster."""
-    return cluster_members(_labelled(spark, root, k, seed))
+def cluster_members_table(
+    spark: SparkSession, root: str, k: int = 3, seed: int = 0, labelled_from: str | None = None
+) -> DataFrame:
+    """Per QB cluster, each name with its number of games in the cluster (see ``labelled_from`` above)."""
+    labelled = spark.read.parquet(f"{labelled_from}/labelled") if labelled_from else _labelled(spark, root, k, seed)
+    return cluster_members(labelled)
