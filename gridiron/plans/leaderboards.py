@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridiron.operators.cleaning import number
 from gridiron.operators.distributions import shares_of_total
-from gridiron.operators.leaders import ranked_within, top_by_mean_rate, top_n, top_n_by_total
+from gridiron.operators.leaders import ranked_within, top_by_mean_rate, top_n_by_total
 from gridiron.plans.inputs import cleaned, current
 
 # The seven fixed boards: (position, table, stat), in report order.

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from compare import rows_equal
 from gridiron.plans.ingest import dedupe_game_logs
 from gridiron.sources.schemas import TABLE_SCHEMAS
-from gridiron.streaming.corrections import corrections_per_day, merge_stat_corrections, stream_dedupe_corrections
+from gridiron.streaming.corrections import (
+    applied_game_logs,
+    corrections_per_day,
+    merge_stat_corrections,
+    stream_dedupe_corrections,
+)
 from gridiron.streaming.incremental import incremental_game_log_load, stored_tables
 from gridiron.streaming.leaders import streaming_passing_leaders
 from gridiron.plans.leaderboards import top_players_by_total
@@ -72,7 +77,7 @@ def test_corrections_resume_without_loss_or_repeat(spark, small, scratch):
 
 def test_merged_tables_hold_the_winning_values(spark, small, scratch):
     winners = merge_stat_corrections(spark, small, out=f"{scratch}/m")
-    qb = spark.read.parquet(f"{scratch}/m/game_logs/qb_game_logs")
+    qb = applied_game_logs(spark, f"{scratch}/m")["qb_game_logs"]
     for w in winners.where("position_group = 'QB'").limit(20).collect():
         cells = qb.where(
             (F.col("player_id") == w.player_id) & (F.col("season") == w.season)
