@@ -25,6 +25,7 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job, then show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m gridiron", description="Run one gridiron job.")
     parser.add_argument("job", help="module path and function, e.g. plans.report.performance_report")
     parser.add_argument("root", help="folder holding <table>.parquet for each input table")

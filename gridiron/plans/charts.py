@@ -64,6 +64,7 @@ def weekly_trend(spark: SparkSession, root: str, player_name: str = DEFAULT_PLAY
 
 
 def metric_pairs_of(qb: DataFrame, x: str = "passing_yards", y: str = "td_passes") -> DataFrame:
+    """Games per distinct (x, y) pair of numbers in cleaned QB rows."""
     pairs = qb.select(number(qb, x, integer=False).alias(x), number(qb, y, integer=False).alias(y)).dropna()
     return pairs.groupBy(x, y).agg(F.count(F.lit(1)).alias("games"))
 
@@ -74,6 +75,7 @@ def metric_pairs(spark: SparkSession, root: str, x: str = "passing_yards", y: st
 
 
 def box_summary_of(qb: DataFrame, stat: str = "passing_yards") -> DataFrame:
+    """Box-plot numbers of one stat in cleaned QB rows."""
     return box(qb.select(number(qb, stat, integer=False).alias("v")), "v")
 
 
@@ -83,6 +85,7 @@ def box_summary(spark: SparkSession, root: str, stat: str = "passing_yards") ->
 
 
 def correlation_matrix_of(qb: DataFrame) -> DataFrame:
+    """The 16-pair Pearson matrix of the four QB stats over complete rows."""
     return correlation_pairs(keep_complete(qb, CORRELATED_STATS, keep=[]), CORRELATED_STATS)
 
 
@@ -100,6 +103,7 @@ def correlation_by_season(spark: SparkSession, root: str) -> DataFrame:
 
 
 def venue_density_of(qb: DataFrame, points: int = 100) -> DataFrame:
+    """Per venue text: kernel density of passing yards on a grid, with quartiles."""
     rows = qb.select(
         F.col("home_or_away").alias("venue"), number(qb, "passing_yards", integer=False).alias("y")
     ).where(F.col("venue").isNotNull())
@@ -118,6 +122,7 @@ def venue_density(spark: SparkSession, root: str, points: int = 100) -> DataFram
 
 
 def yards_histogram_of(df: DataFrame, measure: str = "rushing_yards", bins: int = 20) -> DataFrame:
+    """Equal-width bins of one measure of the given rows."""
     return histogram(df.select(number(df, measure, integer=False).alias("v")), "v", bins)
 
 
@@ -134,6 +139,7 @@ def yards_histogram(
 
 
 def density_curve_of(df: DataFrame, measure: str = "rushing_yards", points: int = 200, bins: int = 20) -> DataFrame:
+    """Kernel density of one measure from min to max, also as expected counts per bin."""
     vc = value_counts(df.select(number(df, measure, integer=False).alias("v")), "v")
     stats = group_stats(vc, [])
     curve = kernel_density(vc, stats, [], points, widen=0.0)

@@ -14,6 +14,7 @@ from gridiron.sources.schemas import TABLE_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` lives under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -158,6 +158,7 @@ def merge_stat_corrections(
 
 
 def winners_schema() -> str:
+    """Schema of the winners table (for an empty result)."""
     return (
         "position_group string, player_id bigint, season int, season_type string, week int, stat_name string, "
         "new_value string, correction_id bigint, event_time timestamp"
