@@ -59,6 +59,26 @@ def fit_kmeans(
     return km.fit(data)
 
 
+def fit_kmeans_nonempty(
+    z: DataFrame, columns: list[str], k: int, seed: int = 0, attempts: int = 5, **options
+) -> KMeansModel:
+    """:func:`fit_kmeans`, refitting with the next seed while a cluster is empty.
+
+    A cluster can only be filled when the rows hold at least ``k`` distinct
+    points; that is checked (with a ``limit``, so the check stays cheap) only
+    when a fit leaves a cluster empty.
+    """
+    model = fit_kmeans(z, columns, k, seed, **options)
+    for attempt in range(1, attempts):
+        sizes = model.summary.clusterSizes
+        if len(sizes) >= k and min(sizes) > 0:
+            return model
+        if z.select(*columns).distinct().limit(k).count() < k:
+            return model
+        model = fit_kmeans(z, columns, k, seed + attempt, **options)
+    return model
+
+
 def _with_labels(z: DataFrame, columns: list[str], model: KMeansModel | None) -> DataFrame:
     """Rows with MLlib's nearest-centre label (``_c``); k = 1 labels every row 0."""
     if model is None:

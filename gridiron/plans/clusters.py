@@ -11,7 +11,7 @@ from gridiron.operators.clustering import (
     cluster_members,
     cluster_profiles,
     elbow,
-    fit_kmeans,
+    fit_kmeans_nonempty,
     standardize,
 )
 from gridiron.plans.inputs import cleaned
@@ -57,7 +57,7 @@ def qb_performance_clusters(
     feats = _features(spark, root)
     both = standardize(feats, FEATURES, keep=["name", *FEATURES]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = fit_kmeans(both, Z_FEATURES, k, seed)
+        model = fit_kmeans_nonempty(both, Z_FEATURES, k, seed)
         labelled = assign(both, model, Z_FEATURES, order_by=0).select("name", *FEATURES, "cluster")
         labelled.write.mode("overwrite").parquet(f"{base}/labelled")
         if with_elbow:
@@ -76,7 +76,7 @@ def qb_performance_clusters(
 def _labelled(spark: SparkSession, root: str, k: int, seed: int) -> DataFrame:
     # MLlib caches its own copy of the vectors while it trains.
     both = standardize(_features(spark, root), FEATURES, keep=["name", *FEATURES])
-    model = fit_kmeans(both, Z_FEATURES, k, seed)
+    model = fit_kmeans_nonempty(both, Z_FEATURES, k, seed)
     return assign(both, model, Z_FEATURES, order_by=0).select("name", *FEATURES, "cluster")
 
 

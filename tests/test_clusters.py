@@ -82,3 +82,29 @@ def test_profiles_and_members_of_a_rule_based_labelling(spark, small):
     mem = cluster_members(labelled).toPandas().set_index(["cluster", "name"]).sort_index()
     want_mem = pdf.groupby(["cluster", "name"]).size().sort_index()
     assert (mem["games"] == want_mem).all()
+
+
+def test_fewer_distinct_points_than_clusters(spark):
+    from gridiron.operators.clustering import assign, fit_kmeans_nonempty
+
+    # Made-up rows with only two distinct points: at most two clusters can be filled.
+    rows = [(float(i % 2), 0.0) for i in range(20)]
+    z = spark.createDataFrame(rows, "a double, b double")
+    model = fit_kmeans_nonempty(z, ["a", "b"], 3)
+    labels = {r.cluster for r in assign(z, model, ["a", "b"]).collect()}
+    assert len(labels) == 2
+
+
+def test_three_separated_groups_are_recovered(spark):
+    from gridiron.operators.clustering import assign, fit_kmeans_nonempty
+
+    # Made-up rows: three tight, well-separated groups.
+    rows = [(10.0 * g + 0.01 * i, -5.0 * g) for g in range(3) for i in range(10)]
+    z = spark.createDataFrame(rows, "a double, b double")
+    model = fit_kmeans_nonempty(z, ["a", "b"], 3)
+    out = assign(z, model, ["a", "b"]).collect()
+    by_group = {}
+    for r in out:
+        by_group.setdefault(round(r.a / 10), set()).add(r.cluster)
+    assert all(len(v) == 1 for v in by_group.values())
+    assert sorted(next(iter(v)) for v in by_group.values()) == [0, 1, 2]
