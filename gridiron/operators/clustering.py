@@ -98,7 +98,13 @@ def squared_distance(columns: list[str], centers: list[list[float]], label: str
 
 
 def elbow(
-    z: DataFrame, columns: list[str], ks: list[int], seed: int = 0, max_iter: int = 100, tol: float = 1e-4
+    z: DataFrame,
+    columns: list[str],
+    ks: list[int],
+    seed: int = 0,
+    max_iter: int = 100,
+    tol: float = 1e-4,
+    parallel: int = 4,
 ) -> list[tuple[int, int, float]]:
     """``(k, clusters, inertia)`` for each k.
 
@@ -106,7 +112,10 @@ def elbow(
     persisted once for all fits and released afterwards; each k costs its
     training passes plus one pass for the inertia of the final labels.
     Training stops once no centre moves more than ``tol``: the curve only
-    needs each k's cost, not exact labels.
+    needs each k's cost, not exact labels.  Up to ``parallel`` fits run at
+    once; each keeps its own cached copy of the training vectors while it
+    runs (MLlib trains fastest on its own deserialized copy), so ``parallel``
+    bounds that memory.
     """
     cached = z.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -127,7 +136,7 @@ def elbow(
     try:
         # The fits are independent: submit them from parallel threads so
         # their small per-iteration stages share the cluster's cores.
-        with ThreadPoolExecutor(max_workers=max(1, min(len(ks), 16))) as pool:
+        with ThreadPoolExecutor(max_workers=max(1, min(len(ks), parallel))) as pool:
             return list(pool.map(one, ks))
     finally:
         cached.unpersist()
