@@ -47,16 +47,19 @@ def _vectors(df: DataFrame, columns: list[str]) -> Column:
 
 
 def fit_kmeans(
-    z: DataFrame, columns: list[str], k: int, seed: int = 0, max_iter: int = 300, tol: float = 0.0
+    z: DataFrame, columns: list[str], k: int, seed: int = 0, max_iter: int = 2000, tol: float = 0.0
 ) -> KMeansModel:
     """Fit k-means (k >= 2) on the standardized columns.
 
     With ``tol=0`` training stops only when no centre moves, i.e. at a fixed
-    point of Lloyd's iteration (or after ``max_iter`` passes).
+    point of Lloyd's iteration; not getting there in ``max_iter`` passes is an error.
     """
     data = z.select(_vectors(z, columns).alias("features"))
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="cluster")
-    return km.fit(data)
+    model = km.fit(data)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means with k={k} has not converged after {max_iter} passes; raise max_iter")
+    return model
 
 
 def fit_kmeans_nonempty(
@@ -102,7 +105,7 @@ def elbow(
     columns: list[str],
     ks: list[int],
     seed: int = 0,
-    max_iter: int = 100,
+    max_iter: int = 2000,
     tol: float = 1e-4,
     parallel: int = 4,
 ) -> list[tuple[int, int, float]]:

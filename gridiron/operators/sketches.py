@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def heavy_hitters(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, folder: str, k: int = 2000) -> DataFrame:
     """``(value, estimate, total)`` for candidate frequent values of ``column``.
 
     ``estimate`` is a lower bound of the value's count within ``total / (k+1)``;
-    ``total`` is the number of non-NULL cells.  Every value with a count above
+    The summaries, a few rows per partition, are written to ``folder`` so that
+    the log itself is read once.  ``total`` is the number of non-NULL cells.  Every value with a count above
     ``total / (k+1)`` is among the candidates.
     """
 
@@ -42,7 +43,8 @@ def heavy_hitters(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
     summaries = df.select(F.col(column).cast("string").alias("value")).mapInPandas(
         summarise, "value string, c long"
     )
-    merged = summaries.groupBy("value").agg(F.sum("c").alias("c"))
+    summaries.write.parquet(folder)
+    merged = df.sparkSession.read.parquet(folder).groupBy("value").agg(F.sum("c").alias("c"))
     total = merged.where(F.col("value").isNull()).select(F.col("c").alias("total"))
     return (
         merged.where(F.col("value").isNotNull())

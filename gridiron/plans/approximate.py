@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridiron.operators.cleaning import number
 from gridiron.operators.sketches import heavy_hitters
+from gridiron.plans.storage import run_folder
 from gridiron.plans.inputs import cleaned, raw
 from gridiron.sources.schemas import POSITION_TABLES
 
@@ -54,7 +55,7 @@ def frequent_names(spark: SparkSession, root: str, min_share: float = 0.01, k: i
     ``(min_share - 1/(k+1)) N`` returns every name at ``min_share`` and none
     far below it.
     """
-    hh = heavy_hitters(raw(spark, root, "qb_game_logs"), "name", k)
+    hh = heavy_hitters(raw(spark, root, "qb_game_logs"), "name", run_folder(spark, "frequent_names"), k)
     floor = (F.lit(min_share) - F.lit(1.0 / (k + 1))) * F.col("total")
     return hh.where(F.col("estimate") >= floor).select(
         F.col("value").alias("name"),

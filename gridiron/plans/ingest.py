@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from gridiron.operators.cleaning import typed_stats
 from gridiron.operators.current import current_rows
-from gridiron.plans.storage import for_each, run_folder
+from gridiron.plans.storage import run_folder
+from gridiron.sources.parallel import for_each
 from gridiron.sources.schemas import YARD_COLUMN, rate_columns, text_stat_columns
 from gridiron.sources.tables import read_table
 

@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,10 +84,8 @@ def outcome_classifier(spark: SparkSession, root: str, last_training_season: int
 def passer_rating_model(spark: SparkSession, root: str, last_training_season: int = LAST_TRAINING_SEASON) -> DataFrame:
     """Predict the file's passer rating from the four per-attempt ratios.
 
-    The published rating is a clamped combination of completion, yardage,
-    touchdown and interception rates; the clamped terms are reproduced as
-    features (each ratio and its clamped rating term), then a linear model
-    learns the weights on the training seasons.
+    The rating is a clamped, so not a linear, combination of them; a forest of
+    regression trees learns its shape from the training seasons.
     """
     df = _played_qb(spark, root, [
         "passes_attempted", "passes_completed", "passing_yards", "td_passes", "ints", "passer_rating",
@@ -106,23 +104,12 @@ def passer_rating_model(spark: SparkSession, root: str, last_training_season: in
     base = base.dropna(subset=list(parts))
     ratios = {n: F.col(n) / F.col("att") for n in parts}
 
-    def clamp(c):
-        return F.least(F.greatest(c, F.lit(0.0)), F.lit(2.375))
-
     feats = {f"{n}_rate": r for n, r in ratios.items()}
-    feats.update(
-        {
-            "cmp_term": clamp((ratios["cmp"] - 0.3) * 5),
-            "yds_term": clamp((ratios["yds"] - 3) * 0.25),
-            "td_term": clamp(ratios["td"] * 20),
-            "int_term": clamp(F.lit(2.375) - ratios["ints"] * 25),
-        }
-    )
     rows = base.select(*KEY, "actual", *[c.alias(n) for n, c in feats.items()])
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(feats), outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="actual", predictionCol="predicted"),
+            RandomForestRegressor(featuresCol="features", labelCol="actual", predictionCol="predicted", numTrees=30, maxDepth=10, seed=0),
         ]
     )
     model = _fit(pipe, rows.where(F.col("season") <= last_training_season))

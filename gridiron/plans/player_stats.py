@@ -42,11 +42,15 @@ def summary_statistics(spark: SparkSession, root: str, table: str = "wr_game_log
     return describe(cleaned(spark, root, table))
 
 
-def home_away_split(spark: SparkSession, root: str) -> DataFrame:
-    """Each QB name's mean passing yards at home beside away, for names with both."""
-    df = cleaned(spark, root, "qb_game_logs")
+def home_away_split(spark: SparkSession, root: str, table: str = "qb_game_logs", stat: str | None = None) -> DataFrame:
+    """Each name's mean yards at home beside away, for names with both; passing yards of quarterbacks by default.
+
+    ``stat`` is another integer column of ``table``; without it the table's yard column is taken.
+    """
+    stat = stat or YARD_COLUMN[table]
+    df = cleaned(spark, root, table, stat)
     return split_means(
-        df, "passing_yards", "home_or_away", "Home", "Away", ["name"],
+        df, stat, "home_or_away", "Home", "Away", ["name"],
         ("home_games", "away_games", "avg_home_yards", "avg_away_yards"),
     ).select("name", "avg_home_yards", "avg_away_yards")
 

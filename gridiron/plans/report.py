@@ -24,6 +24,7 @@ from gridiron.operators.cleaning import number
 from gridiron.operators.rates import passer_rating, ratio
 from gridiron.plans.inputs import cleaned
 from gridiron.plans.leaderboards import POSITION_BOARDS
+from gridiron.sources.tables import has_column
 
 # How each section orders its rows: largest first (NULL last), smallest first
 # (NULL first), or by name.
@@ -107,7 +108,7 @@ def performance_report(spark: SparkSession, root: str, n: int = 10) -> DataFrame
             _entry("wr_yards_per_reception", "WR", ratio(wr, "receiving_yards", "receptions"), DESC, n),
             *(
                 [_entry("wr_yac_percentage", "WR", ratio(wr, "yards_after_catch", "receiving_yards", 100.0), DESC, n)]
-                if "yards_after_catch" in wr.columns
+                if has_column(spark, root, "wr_game_logs", "yards_after_catch")
                 else []
             ),
         ]),

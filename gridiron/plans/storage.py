@@ -8,15 +8,9 @@ fresh run folder under the cluster's shared checkpoint folder
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-R = TypeVar("R")
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; an error when none is set."""
@@ -31,17 +25,3 @@ def run_folder(spark: SparkSession, job: str, out: str | None = None) -> str:
     if out:
         return out.rstrip("/")
     return f"{shared_folder(spark)}/gridiron/{job}/{uuid.uuid4().hex}"
-
-
-def for_each(items: Iterable[T], work: Callable[[T], R], threads: int = 8) -> list[R]:
-    """Run independent Spark jobs (one per item) from parallel driver threads.
-
-    Used for per-table writes that do not depend on each other: the
-    scheduler overlaps their stages instead of running them back to back.
-    Results keep the input order; the first failure is re-raised.
-    """
-    items = list(items)
-    if len(items) <= 1:
-        return [work(i) for i in items]
-    with ThreadPoolExecutor(max_workers=min(threads, len(items))) as pool:
-        return list(pool.map(work, items))

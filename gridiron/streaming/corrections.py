@@ -8,11 +8,14 @@ takes a fresh folder under the shared checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron.operators.corrections import CELL, apply_corrections, validated, winners
-from gridiron.plans.storage import for_each, run_folder
+from gridiron.plans.storage import run_folder
+from gridiron.sources.parallel import for_each
 from gridiron.sources.schemas import POSITION_TABLES, text_stat_columns
 from gridiron.sources.tables import read_table
 from gridiron.streaming.io import batch_partition_sink, latest_per_key, run_to_end, stream_table
@@ -23,18 +26,18 @@ CORRECTION_COLUMNS = [
 ]
 
 
-def _deduplicated(stream: DataFrame, delay: str) -> DataFrame:
+def _deduplicated(stream: DataFrame) -> DataFrame:
     """Drop redelivered corrections (same ``correction_id``).
 
-    A redelivery repeats the first delivery exactly, ``ingest_time`` included,
-    so state for an id can be dropped once the ``ingest_time`` watermark has
-    passed it by ``delay``.
+    Files can arrive in any order, and an old one must not lose its
+    corrections, so every id stays in the stream's state.  The RocksDB state
+    store keeps that state on disk.
     """
-    return stream.withWatermark("ingest_time", delay).dropDuplicatesWithinWatermark(["correction_id"])
+    return stream.dropDuplicates(["correction_id"])
 
 
 def stream_dedupe_corrections(
-    spark: SparkSession, root: str, out: str | None = None, delay: str = "7 days", max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Each correction once, however often it was delivered; resumable.
 
@@ -42,7 +45,7 @@ def stream_dedupe_corrections(
     sink, exactly once) and returns it.
     """
     base = run_folder(spark, "stream_dedupe_corrections", out)
-    stream = _deduplicated(stream_table(spark, root, "stat_corrections", max_files_per_trigger), delay)
+    stream = _deduplicated(stream_table(spark, root, "stat_corrections", max_files_per_trigger))
     query = (
         stream.writeStream.format("parquet")
         .option("path", f"{base}/corrections")
@@ -55,7 +58,7 @@ def stream_dedupe_corrections(
 
 
 def corrections_per_day(
-    spark: SparkSession, root: str, out: str | None = None, delay: str = "7 days", max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Corrections per position group and UTC event day, late arrivals included.
 
@@ -65,7 +68,7 @@ def corrections_per_day(
     key's latest counts rolled up to (group, day).
     """
     base = run_folder(spark, "corrections_per_day", out)
-    stream = _deduplicated(stream_table(spark, root, "stat_corrections", max_files_per_trigger), delay)
+    stream = _deduplicated(stream_table(spark, root, "stat_corrections", max_files_per_trigger))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86400).cast("int"))
     late = (F.unix_micros("ingest_time") - F.unix_micros("event_time")) > 86_400_000_000
     counts = stream.groupBy("position_group", day.alias("day"), "player_id").agg(
@@ -100,9 +103,9 @@ def merge_stat_corrections(
 
     The corrected game-log tables live in ``<out>/game_logs/<table>``,
     partitioned by season.  The first run writes them whole; later runs
-    rewrite only the seasons that corrections accepted since the last
-    applied batch touch (dynamic partition overwrite), recorded in
-    ``<out>/_applied``.  Returns the winners.
+    rewrite only the seasons (dynamic partition overwrite) that new
+    corrections touch or whose number of game-log rows has changed; both are
+    recorded in ``<out>/_applied``.  Returns the winners.
     """
     base = run_folder(spark, "merge_stat_corrections", out)
 
@@ -128,32 +131,38 @@ def merge_stat_corrections(
         return spark.createDataFrame([], winners_schema())
     winners(accepted.drop("batch")).write.mode("overwrite").parquet(f"{base}/winners")
     best = spark.read.parquet(f"{base}/winners")
-    last_applied = _last_applied(spark, base)
+    last_applied, known = _last_applied(spark, base)
     newest = accepted.agg(F.max("batch")).first()[0]
-    if last_applied is None or newest > last_applied:
-        touched = None
-        if last_applied is not None:
-            rows = accepted.where(F.col("batch") > last_applied).select("position_group", "season").distinct().collect()
-            touched = {(r["position_group"], r["season"]) for r in rows}
-        def apply(group: str) -> None:
-            table = POSITION_TABLES[group]
-            seasons = None if touched is None else sorted(s for g, s in touched if g == group)
-            if seasons is not None and not seasons:
-                return
-            logs = read_table(spark, root, table)
-            if seasons is not None:
-                logs = logs.where(F.col("season").isin(seasons))
+    logs = {table: read_table(spark, root, table) for table in POSITION_TABLES.values()}
+    counts = {
+        (table, r["season"]): r["count"]
+        for table, rows in zip(logs, for_each(logs.values(), lambda df: df.groupBy("season").count().collect()))
+        for r in rows
+    }
+    changed = {key for key, n in counts.items() if known.get(key) != n}
+    fresh = accepted.where(F.col("batch") > last_applied).select("position_group", "season").distinct().collect()
+    touched = changed | {(POSITION_TABLES[r["position_group"]], r["season"]) for r in fresh}
+
+    def apply(group: str) -> None:
+        table = POSITION_TABLES[group]
+        seasons = sorted(s for t, s in touched if t == table)
+        if seasons:
             cells = best.where(F.col("position_group") == group)
-            fixed = apply_corrections(logs, cells, text_stat_columns(table)).drop("corrected")
+            rows = logs[table].where(F.col("season").isin(seasons))
+            fixed = apply_corrections(rows, cells, text_stat_columns(table)).drop("corrected")
             (
-                fixed.write.mode("overwrite")
+                fixed.hint("rebalance", "season")
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("season")
                 .parquet(f"{base}/game_logs/{table}")
             )
 
+    if touched:
         for_each(POSITION_TABLES, apply)
-        spark.createDataFrame([(int(newest),)], "upto int").write.mode("overwrite").json(f"{base}/_applied/upto={newest}")
+        state = [(int(newest), table, season, n) for (table, season), n in counts.items()]
+        schema = "upto int, table_name string, season int, rows bigint"
+        spark.createDataFrame(state, schema).coalesce(1).write.json(f"{base}/_applied/run={uuid.uuid4().hex}")
     return best.select(*CELL, "new_value", "correction_id", "event_time")
 
 
@@ -174,13 +183,19 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _last_applied(spark: SparkSession, base: str) -> int | None:
+def _last_applied(spark: SparkSession, base: str) -> tuple[int, dict[tuple[str, int], int]]:
+    """The last applied batch of corrections, and the game-log rows that the corrected tables hold by table and season.
+
+    Game logs only grow, so of several runs the largest numbers are the latest.
+    """
     try:
-        return spark.read.json(f"{base}/_applied").agg(F.max("upto")).first()[0]
+        done = spark.read.schema("upto int, table_name string, season int, rows bigint").json(f"{base}/_applied")
+        rows = done.groupBy("table_name", "season").agg(F.max("rows").alias("rows"), F.max("upto").alias("upto")).collect()
     except Exception as exc:  # nothing applied yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
+            return -1, {}
         raise
+    return max((r["upto"] for r in rows), default=-1), {(r["table_name"], r["season"]): r["rows"] for r in rows}
 
 
 def applied_game_logs(spark: SparkSession, out: str) -> dict[str, DataFrame]:

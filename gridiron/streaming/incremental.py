@@ -1,7 +1,7 @@
 """Restartable incremental load of game-log rows into current per-game tables.
 
-Rows are consumed in ``loaded_at`` order, in batches covering whole spans of
-``years_per_batch`` calendar years of ``loaded_at``.  Each batch is merged
+Rows are consumed in ``loaded_at`` order, in batches covering spans of
+``years_per_batch`` years (or a fraction of one) of ``loaded_at``.  Each batch is merged
 into the stored tables: only the seasons the batch touches are rewritten
 (current rows of stored plus new rows, latest ``loaded_at`` winning) as new
 ``season=<s>/batch=<b>`` folders, with dynamic partition overwrite, so a
@@ -9,7 +9,7 @@ redone batch replaces exactly its own folders and never touches older
 versions.
 
 A batch becomes visible only when its commit record is written to
-``<out>/_commits``: the high-water ``loaded_at`` (exclusive) and the manifest
+``<out>/_commits``: the latest ``loaded_at`` consumed and the manifest
 naming the current batch folder of every (table, season).  A restarted load
 reads the last commit and continues after its high-water mark; an
 uncommitted batch is simply redone.  One small aggregate over the rows not
@@ -20,24 +20,25 @@ reach the driver.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from gridiron.operators.current import current_rows
-from gridiron.plans.storage import for_each, run_folder
+from gridiron.plans.storage import run_folder
+from gridiron.sources.parallel import for_each
 from gridiron.sources.schemas import POSITION_TABLES, TABLE_SCHEMAS
 from gridiron.sources.tables import read_table
 
 TABLES = list(POSITION_TABLES.values())
 # (table, season) -> (batch folder holding its current rows, input rows consumed so far)
+YEAR_MICROS = 31_556_952_000_000
 Manifest = dict[tuple[str, int], tuple[int, int]]
 
 
-def _last_commit(spark: SparkSession, base: str) -> tuple[int, dt.datetime | None, Manifest]:
+def _last_commit(spark: SparkSession, base: str) -> tuple[int, int | None, Manifest]:
     try:
         commits = spark.read.json(f"{base}/_commits")
     except Exception as exc:  # the folder does not exist before the first commit
@@ -54,48 +55,38 @@ def _last_commit(spark: SparkSession, base: str) -> tuple[int, dt.datetime | Non
         for r in rows
         if r["table_name"] is not None
     }
-    return int(last), dt.datetime.fromisoformat(hwm) if hwm else None, manifest
+    return int(last), hwm, manifest
 
 
-def _commit(spark: SparkSession, base: str, batch: int, hwm: dt.datetime, manifest: Manifest) -> None:
-    rows = [(batch, hwm.isoformat(), t, s, v, n) for (t, s), (v, n) in sorted(manifest.items())]
+def _commit(spark: SparkSession, base: str, batch: int, hwm: int, manifest: Manifest) -> None:
+    rows = [(batch, hwm, t, s, v, n) for (t, s), (v, n) in sorted(manifest.items())]
     if not rows:
-        rows = [(batch, hwm.isoformat(), None, None, None, None)]
-    schema = "batch int, hwm string, table_name string, season int, version int, rows_read bigint"
+        rows = [(batch, hwm, None, None, None, None)]
+    schema = "batch int, hwm bigint, table_name string, season int, version int, rows_read bigint"
     spark.createDataFrame(rows, schema).coalesce(
         1
     ).write.mode("overwrite").json(f"{base}/_commits/batch={batch}")
 
 
-def _plan(
-    sources: dict[str, DataFrame], session_tz: str, hwm: dt.datetime | None
-) -> list[tuple[str, int, int, int]]:
-    """``(table, loaded_at UTC year, season, rows)`` for the input not yet consumed.
+def _after(df: DataFrame, hwm: int | None) -> DataFrame:
+    """Rows loaded after the high-water mark (microseconds since 1970)."""
+    return df if hwm is None else df.where(F.col("loaded_at") > F.timestamp_micros(F.lit(hwm)))
 
-    One small aggregate.  Rows below the high-water mark are filtered on
+
+def _plan(sources: dict[str, DataFrame], years_per_batch: float, hwm: int | None) -> list[Row]:
+    """``(t, period, season, n, last)`` for the input not yet consumed: rows and their latest ``loaded_at`` by batch.
+
+    One small aggregate.  Rows up to the high-water mark are filtered on
     ``loaded_at``, which the Parquet scan can skip by row-group statistics,
-    so a resumed run plans only new data.  Batch bounds are UTC instants, so
-    the year is taken in UTC whatever the session time zone.
+    so a resumed run plans only new data.
     """
-    utc_year = F.year(F.to_utc_timestamp(F.col("loaded_at"), session_tz))
-    pending = {t: (df if hwm is None else df.where(F.col("loaded_at") >= F.lit(hwm))) for t, df in sources.items()}
-    years = reduce(
+    micros = F.unix_micros("loaded_at")
+    period = F.floor(micros / int(years_per_batch * YEAR_MICROS)).alias("period")
+    pending = reduce(
         DataFrame.unionByName,
-        [df.select(F.lit(t).alias("t"), utc_year.alias("y"), "season") for t, df in pending.items()],
+        [_after(df, hwm).select(F.lit(t).alias("t"), period, "season", micros.alias("micros")) for t, df in sources.items()],
     )
-    return [(r["t"], r["y"], r["season"], r["n"]) for r in years.groupBy("t", "y", "season").agg(F.count(F.lit(1)).alias("n")).collect()]
-
-
-def _bounds(years: list[int], years_per_batch: int) -> list[int]:
-    """Exclusive upper bounds (as years) of the batches covering ``years``."""
-    if not years:
-        return []
-    first = min(years)
-    return sorted({first + ((y - first) // years_per_batch + 1) * years_per_batch for y in years})
-
-
-def _utc(year: int) -> dt.datetime:
-    return dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc)
+    return pending.groupBy("t", "period", "season").agg(F.count(F.lit(1)).alias("n"), F.max("micros").alias("last")).collect()
 
 
 def _stored_schema(table: str) -> StructType:
@@ -125,76 +116,53 @@ def stored_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
 
 
 def _merge_batch(
-    spark: SparkSession,
-    base: str,
-    source: DataFrame,
-    table: str,
-    plan: list,
-    manifest: Manifest,
-    batch: int,
-    upper: int,
-    since: dt.datetime | None,
-) -> list[int]:
-    """Merge one table's rows of a batch into its stored seasons; return the seasons written."""
-    seasons = sorted(
-        {s for t, y, s, _ in plan if t == table and y < upper and (since is None or y >= since.year)}
-    )
+    spark: SparkSession, base: str, new: DataFrame, table: str, seasons: list[int], manifest: Manifest, batch: int
+) -> None:
+    """Merge one table's rows of a batch into its stored seasons."""
     if not seasons:
-        return []
-    new = source.where(F.col("loaded_at") < F.lit(_utc(upper)))
-    if since is not None:
-        new = new.where(F.col("loaded_at") >= F.lit(since))
+        return
     old = _read_current(spark, base, table, manifest, seasons)
     rows = new if old is None else old.unionByName(new)
     (
         current_rows(rows)
         .withColumn("batch", F.lit(batch))
+        .hint("rebalance", "season")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("season", "batch")
         .parquet(f"{base}/tables/{table}")
     )
-    return seasons
 
 
 def incremental_game_log_load(
     spark: SparkSession,
     root: str,
     out: str | None = None,
-    years_per_batch: int = 8,
+    years_per_batch: float = 8,
     max_batches: int | None = None,
 ) -> DataFrame:
     """Load (or resume loading) the game logs batch by batch; report what is stored.
 
     ``max_batches`` stops after that many batches in this call (a later call
-    with the same ``out`` resumes).  Returns per (table_name, season) the
+    with the same ``out`` resumes, and takes in rows that have arrived since).
+    Rows must arrive in ``loaded_at`` order from call to call.  Returns per (table_name, season) the
     stored distinct games and the input rows consumed so far.
     """
     base = run_folder(spark, "incremental_game_log_load", out)
     sources = {t: read_table(spark, root, t) for t in TABLES}
     batch, hwm, manifest = _last_commit(spark, base)
-    plan = _plan(sources, spark.conf.get("spark.sql.session.timeZone"), hwm)
-    bounds = [b for b in _bounds([y for _, y, _, _ in plan], years_per_batch) if hwm is None or _utc(b) > hwm]
-    done = 0
-    for upper in bounds:
-        if max_batches is not None and done >= max_batches:
-            break
+    plan = _plan(sources, years_per_batch, hwm)
+    for period in sorted({r["period"] for r in plan})[:max_batches]:
         batch += 1
-        manifest = dict(manifest)
+        own = [r for r in plan if r["period"] == period]
+        last = max(r["last"] for r in own)
+        new = {t: _after(df, hwm).where(F.col("loaded_at") <= F.timestamp_micros(F.lit(last))) for t, df in sources.items()}
         # The three tables merge independently: run them side by side.
-        since = hwm
-        merged = for_each(
-            TABLES, lambda t: _merge_batch(spark, base, sources[t], t, plan, manifest, batch, upper, since)
-        )
-        for table, seasons in zip(TABLES, merged):
-            for s in seasons:
-                consumed = sum(
-                    n for t, y, ss, n in plan if t == table and ss == s and y < upper and (since is None or y >= since.year)
-                )
-                manifest[(table, s)] = (batch, manifest.get((table, s), (batch, 0))[1] + consumed)
-        hwm = _utc(upper)
+        for_each(TABLES, lambda t: _merge_batch(spark, base, new[t], t, sorted(r["season"] for r in own if r["t"] == t), manifest, batch))
+        read = {(r["t"], r["season"]): r["n"] for r in own}
+        manifest = manifest | {key: (batch, manifest.get(key, (batch, 0))[1] + n) for key, n in read.items()}
+        hwm = last
         _commit(spark, base, batch, hwm, manifest)
-        done += 1
     return _summary(spark, base, manifest)
 
 

@@ -124,3 +124,50 @@ def test_incremental_load_is_time_zone_independent(spark, small, scratch):
             ).collect()
         }
         assert {s: v for (tt, s), v in rows.items() if tt == t} == want
+
+
+def test_incremental_load_takes_in_rows_that_arrive_between_calls(spark, small, scratch):
+    """A later call reads every new row, also those of the year in which the last batch ended."""
+    tables = ("qb_game_logs", "rb_game_logs", "wr_game_logs")
+    full = {t: spark.read.schema(TABLE_SCHEMAS[t]).parquet(f"{small}/{t}.parquet") for t in tables}
+    first = F.col("loaded_at") < F.lit("2023-06-20").cast("timestamp")
+    for t in tables:
+        full[t].where(first).write.parquet(f"{scratch}/{t}.parquet")
+    incremental_game_log_load(spark, scratch, out=f"{scratch}/inc", years_per_batch=8)
+    for t in tables:
+        full[t].where(~first).write.mode("append").parquet(f"{scratch}/{t}.parquet")
+    summary = incremental_game_log_load(spark, scratch, out=f"{scratch}/inc", years_per_batch=0.25)
+    assert summary.agg(F.sum("rows_read")).first()[0] == sum(df.count() for df in full.values())
+    dedupe_game_logs(spark, small, out=f"{scratch}/dd")
+    for table, stored in stored_tables(spark, f"{scratch}/inc").items():
+        ref = spark.read.parquet(f"{scratch}/dd/{table}")
+        mine = stored.select(*ref.columns)
+        assert mine.exceptAll(ref).count() == 0 and ref.exceptAll(mine).count() == 0
+
+
+def test_older_corrections_may_arrive_later(spark, small, scratch):
+    """Files in reverse order of ingest_time, over several batches and a restart: every id once."""
+    paths = _split_feed(spark, small, scratch, "stat_corrections", "ingest_time", 4)[::-1]
+    for upto in (2, 4):
+        _arrive(paths, scratch, "stat_corrections", upto)
+        deduped = stream_dedupe_corrections(spark, scratch, out=f"{scratch}/d", max_files_per_trigger=1)
+        per_day = corrections_per_day(spark, scratch, out=f"{scratch}/c", max_files_per_trigger=1)
+    ids = spark.read.parquet(f"{small}/stat_corrections.parquet").select("correction_id").distinct()
+    assert deduped.count() == ids.count() and deduped.select("correction_id").distinct().count() == ids.count()
+    assert per_day.agg(F.sum("corrections")).first()[0] == ids.count()
+
+
+def test_game_logs_that_arrive_later_are_corrected(spark, small, scratch):
+    """A second run stores and corrects new game-log rows although no new correction came."""
+    for t in ("qb_game_logs", "rb_game_logs", "wr_game_logs"):
+        df = spark.read.parquet(f"{small}/{t}.parquet")
+        df.where("player_id % 2 = 0").write.parquet(f"{scratch}/{t}.parquet")
+    spark.read.parquet(f"{small}/stat_corrections.parquet").write.parquet(f"{scratch}/stat_corrections.parquet")
+    merge_stat_corrections(spark, scratch, out=f"{scratch}/m")
+    for t in ("qb_game_logs", "rb_game_logs", "wr_game_logs"):
+        spark.read.parquet(f"{small}/{t}.parquet").where("player_id % 2 = 1").write.mode("append").parquet(f"{scratch}/{t}.parquet")
+    merge_stat_corrections(spark, scratch, out=f"{scratch}/m")
+    merge_stat_corrections(spark, small, out=f"{scratch}/once")
+    for t, mine in applied_game_logs(spark, f"{scratch}/m").items():
+        ref = applied_game_logs(spark, f"{scratch}/once")[t].select(*mine.columns)
+        assert mine.exceptAll(ref).count() == 0 and ref.exceptAll(mine).count() == 0
