@@ -54,22 +54,22 @@ def _paths(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    paths, counts, held = [], [], 0
+    paths, counts, held, limit = [], [], 0, 500_000
 
     def merged() -> tuple[np.ndarray, np.ndarray]:
         found, at = np.unique(np.concatenate(paths), return_inverse=True)
         return found, np.bincount(at, np.concatenate(counts)).astype(np.int64)
 
     for batch in batches:
-        for _, data, offsets in text_slices(batch.column("text"), 2 << 20):
+        for _, data, offsets in text_slices(batch.column("text"), 1 << 20):
             own, _, gaps = _paths(data, offsets)
             found, n = np.unique(np.delete(own, gaps), return_counts=True)
             paths.append(found)
             counts.append(n)
             held += len(found)
-            if held > 4_000_000:
+            if held > limit:
                 all_paths, all_counts = merged()
-                paths, counts, held = [all_paths], [all_counts], 0
+                paths, counts, held, limit = [all_paths], [all_counts], len(all_paths), len(all_paths) + 500_000
     if paths:
         found, n = merged()
         for at in range(0, len(found), 100_000):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gridiron.llm.text import batch_slices, flat_text, word_hashes
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 #: Stands for the end of a text among word hashes.
 END = np.uint64(0)
 
