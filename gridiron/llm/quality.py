@@ -110,7 +110,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = texts.mapInArrow(_examples, "place long, quality int, at binary, share binary")
     learned = examples.repartition(1).sortWithinPartitions("place", "at").mapInArrow(_follow_the_leader, "weights binary")
-    return np.frombuffer(learned.first().weights, np.float32)
+    found = learned.first()
+    return np.frombuffer(found.weights, np.float32) if found else np.zeros((1 << BITS) + 1, np.float32)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, keep_text: bool = True) -> DataFrame:
