@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridiron.llm.text import PUNCTUATION, mixed, text_slices, windows, word_hashes
+from gridiron.llm.text import PUNCTUATION, mixed, text_slices, tidy, windows, word_hashes
 
 #: Words of a seed; words of the shortest tile; share of an item's words that tiles must cover.
 SEED_WORDS, TILE_WORDS, COVERAGE = 5, 3, 0.5
@@ -103,7 +103,7 @@ def _seed_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _bit_table(items: DataFrame) -> np.ndarray:
     """The table of all items' seeds: 8 MB, whatever the number of items."""
-    places = items.select(F.explode("seeds").alias("seed")).mapInArrow(_seed_places, "place long")
+    places = items.select(F.explode("seeds").alias("seed")).mapInArrow(tidy(_seed_places), "place long")
     maps = places.groupBy(F.floor(F.col("place") / _BITMAP).alias("part")).agg(F.bitmap_construct_agg(F.col("place") % _BITMAP).alias("bits"))
     table = np.zeros((1 << TABLE_BITS) // 8, np.uint8)
     for row in maps.toLocalIterator():
@@ -163,10 +163,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, folder: str, coverage: f
     """
     spark = docs.sparkSession
     items = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-    items.mapInArrow(_items, "item_id long, item_words binary, seeds array<long>").write.parquet(f"{folder}/items")
+    items.mapInArrow(tidy(_items), "item_id long, item_words binary, seeds array<long>").write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items")
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    texts.mapInArrow(_suspects(_bit_table(items)), "doc_id long, doc_words binary, seeds array<long>").write.parquet(f"{folder}/suspects")
+    texts.mapInArrow(tidy(_suspects(_bit_table(items))), "doc_id long, doc_words binary, seeds array<long>").write.parquet(f"{folder}/suspects")
     suspects = spark.read.parquet(f"{folder}/suspects")
 
     pairs = (
@@ -176,6 +176,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, folder: str, coverage: f
         .distinct()
     )
     tiled = pairs.join(items.select("item_id", "item_words"), "item_id").join(suspects.select("doc_id", "doc_words"), "doc_id")
-    tiled = tiled.select("doc_id", "item_id", "item_words", "doc_words").mapInArrow(_tile, "doc_id long, item_id long, tiled_words long, item_words long")
+    tiled = tiled.select("doc_id", "item_id", "item_words", "doc_words").mapInArrow(tidy(_tile), "doc_id long, item_id long, tiled_words long, item_words long")
     best = tiled.groupBy("doc_id", "item_id").agg(F.max_by(F.struct("tiled_words", "item_words"), F.col("tiled_words") / F.col("item_words")).alias("best"))
     return best.select("doc_id", "item_id", "best.*", (F.col("best.tiled_words") / F.col("best.item_words")).alias("coverage")).where(F.col("coverage") >= coverage)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridiron.llm.text import add_from_text, text_slices
+from gridiron.llm.text import add_from_text, text_slices, tidy
 
 #: Bytes of the longest context; paths of one length that the trie holds at most.
 ORDER, MAX_PATHS = 5, 1 << 18
@@ -130,7 +130,7 @@ def train_context_model(texts: DataFrame, folder: str) -> ContextModel:
     ``folder``; only the bounded trie comes to the driver.
     """
     spark = texts.sparkSession
-    counted = texts.select(F.col("text").cast("string").alias("text")).mapInArrow(_count, "path long, n long")
+    counted = texts.select(F.col("text").cast("string").alias("text")).mapInArrow(tidy(_count), "path long, n long")
     counted.groupBy("path").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/paths")
     full = spark.read.parquet(f"{folder}/paths")
     positions = full.agg(F.sum("n")).first()[0] or 0

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridiron.llm.text import add_from_text, text_slices
+from gridiron.llm.text import add_from_text, text_slices, tidy
 
 GRAMS = 1 << 16
 UNKNOWN = "und"
@@ -87,7 +87,7 @@ def train_language_model(labelled: DataFrame, smoothing: float = 0.5) -> Languag
     The driver gets one count per language and trigram hash, however many texts there are.
     """
     rows = labelled.where("lang IS NOT NULL").select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    counts = rows.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+    counts = rows.mapInArrow(tidy(_count), "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(counts.column("lang").to_pylist()))
     table = np.zeros((len(languages), GRAMS))
     if languages:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridiron.llm.components import connected_components
-from gridiron.llm.text import mixed, shingle_sets, text_slices, whole_groups
+from gridiron.llm.text import mixed, shingle_sets, text_slices, tidy, whole_groups
 
 #: 25 bands of 5 minima: documents at a similarity of 0.85 miss each other with a chance of 6e-7.
 BANDS, ROWS = 25, 5
@@ -175,7 +175,7 @@ def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 5, percen
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs.mapInArrow(
-        _signed(shingle_words),
+        tidy(_signed(shingle_words)),
         "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>, signature binary",
     ).write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
@@ -188,12 +188,12 @@ def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 5, percen
     dealt = single.select("doc_id", F.explode("bands").alias("key"))
     shared = dealt.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     buckets = dealt.join(shared, "key").join(single.select("doc_id", "signature"), "doc_id")
-    likely = buckets.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_bucket_links(percent / 100 - MARGIN), "a long, b long")
+    likely = buckets.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(tidy(_bucket_links(percent / 100 - MARGIN)), "a long, b long")
     groups = connected_components(likely, f"{folder}/likely")
 
     members = groups.select(F.col("node").alias("doc_id"), "component").join(single.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles")), "doc_id")
     texts = docs.join(_blocks(members), "doc_id").repartition("block").sortWithinPartitions("block", "doc_id")
-    links = texts.mapInArrow(_set_links(shingle_words, percent), "a long, b long")
+    links = texts.mapInArrow(tidy(_set_links(shingle_words, percent)), "a long, b long")
     links = links.unionByName(copies.where("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
     components = connected_components(links, f"{folder}/links")
     return (

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridiron.llm.text import SPACE, add_from_text, mixed, text_slices, word_hashes
+from gridiron.llm.text import SPACE, add_from_text, mixed, text_slices, tidy, word_hashes
 
 BITS = 18
 #: Labelled texts that the model is fitted on, at most: those whose doc_id has the smallest hash.
@@ -108,8 +108,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING
         .limit(rows)
     )
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
-    examples = texts.mapInArrow(_examples, "place long, quality int, at binary, share binary")
-    learned = examples.repartition(1).sortWithinPartitions("place", "at").mapInArrow(_follow_the_leader, "weights binary")
+    examples = texts.mapInArrow(tidy(_examples), "place long, quality int, at binary, share binary")
+    learned = examples.repartition(1).sortWithinPartitions("place", "at").mapInArrow(tidy(_follow_the_leader), "weights binary")
     found = learned.first()
     return np.frombuffer(found.weights, np.float32) if found else np.zeros((1 << BITS) + 1, np.float32)
 

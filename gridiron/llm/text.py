@@ -8,6 +8,7 @@ the largest single text, not the batch.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -35,6 +36,25 @@ _POWERS = np.multiply.accumulate(np.full(1 << 16, _ODD))
 _HIGH_POWERS = np.multiply.accumulate(np.full(1 << 15, _POWERS[-1]))
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def tidy(function: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """``function``, after which a worker gives freed memory back to the system.
+
+    Spark keeps workers between stages, so what one stage no longer needs would else count against the next.
+    """
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+        if trim:
+            trim(0)
+
+    return run
+
+
 def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's UTF-8 bytes end to end, and each row's start (one more entry than rows); null is empty."""
     if not len(column):
@@ -62,7 +82,7 @@ def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
 
 
-def batch_slices(batch: pa.RecordBatch, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def batch_slices(batch: pa.RecordBatch, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batch cut into rows whose texts have at most ``size`` bytes together (or one longer text)."""
     for row, end in _ranges(flat_text(batch.column("text"))[1], size):
         yield batch.slice(row, end - row)
@@ -182,4 +202,4 @@ def add_from_text(docs: DataFrame, fields: str, compute: Callable[[pa.Array], di
                 columns = {name: rows.column(name) for name in kept.names}
                 yield pa.record_batch(columns | compute(rows.column("text")))
 
-    return docs.mapInArrow(run, StructType(kept.fields + added.fields))
+    return docs.mapInArrow(tidy(run), StructType(kept.fields + added.fields))

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridiron.llm.text import batch_slices
+from gridiron.llm.text import batch_slices, tidy
 from gridiron.llm.word_pool import load_tokenizer, word_pool
 
 #: Stands for a null doc_id in an ``.ids`` file.
@@ -82,7 +82,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     os.makedirs(path)
     kind = "<u2" if load_tokenizer(tokenizer).get_vocab_size() <= 1 << 16 else "<u4"
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    parts = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(_write(tokenizer, path, end_id, kind), "part long, n_tokens long")
+    parts = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(tidy(_write(tokenizer, path, end_id, kind)), "part long, n_tokens long")
     found = sorted(parts.collect())
     bases = [0, *accumulate(n for _, n in found)]
     with open(f"{path}/bases", "w") as out:
@@ -117,4 +117,4 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 )
 
     found = spark.createDataFrame(parts, "part long, base long").repartition(max(len(parts), 1), "part")
-    return found.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return found.mapInArrow(tidy(run), "doc_id long, start long, n_tokens long, ids_crc32 long")

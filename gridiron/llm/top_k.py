@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridiron.llm.text import tidy
 from gridiron.llm.token_files import mounted_path
 
 #: Vectors of a block, and queries that a task answers together.
@@ -165,6 +166,6 @@ def top_k(vectors: DataFrame, is_query: Column, folder: str, k: int = 10) -> Dat
     os.makedirs(path)
     rows = vectors.where("vec_id IS NOT NULL AND numbers IS NOT NULL").select(F.col("vec_id").cast("long").alias("vec_id"), F.col("numbers").cast("array<long>").alias("numbers"))
     width = rows.agg(F.max(F.size("numbers"))).first()[0] or 1
-    parts = rows.repartitionByRange("vec_id").sortWithinPartitions("vec_id").mapInArrow(_write(path, width), "part long, blocks long").collect()
+    parts = rows.repartitionByRange("vec_id").sortWithinPartitions("vec_id").mapInArrow(tidy(_write(path, width)), "part long, blocks long").collect()
     queries = rows.where(is_query).repartition("vec_id")
-    return queries.mapInArrow(_search(path, sorted(p.part for p in parts), width, k), "query_id long, rank int, vec_id long, score long")
+    return queries.mapInArrow(tidy(_search(path, sorted(p.part for p in parts), width, k)), "query_id long, rank int, vec_id long, score long")

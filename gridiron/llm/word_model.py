@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridiron.llm.text import batch_slices, flat_text, word_hashes
+from gridiron.llm.text import batch_slices, flat_text, tidy, word_hashes
 
 #: Bytes of text in a block.
 BLOCK_BYTES = 8 << 20
@@ -88,9 +88,9 @@ def word_scores(docs: DataFrame, trained: Column, folder: str) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(trained, F.lit(False)).alias("trained"))
-    rows.mapInArrow(_blocks, "block long, words binary, learned binary, word binary, times binary, ends binary, doc_ids array<long>").write.parquet(f"{folder}/blocks")
+    rows.mapInArrow(tidy(_blocks), "block long, words binary, learned binary, word binary, times binary, ends binary, doc_ids array<long>").write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
-    words = blocks.select("block", "words", "learned").mapInArrow(_words, "block long, word long, learned long")
+    words = blocks.select("block", "words", "learned").mapInArrow(tidy(_words), "block long, word long, learned long")
     alike = Window.partitionBy("word")
     counted = words.select("block", "word", F.sum("learned").over(alike).alias("n"), (F.min("block").over(alike) == F.col("block")).alias("is_first"))
     counted = counted.withColumn("is_first", F.col("is_first") & (F.col("n") > 0))
