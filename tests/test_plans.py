@@ -9,7 +9,7 @@ from jobs import JOBS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 # Jobs that need Python by design: Unicode normalisation and the Misra-Gries summary.
-NEEDS_PYTHON = {"name_variants", "frequent_names"}
+NEEDS_PYTHON = {"name_variants"}
 WRITERS = {
     "ingest_game_logs", "dedupe_game_logs", "qb_performance_clusters", "merge_stat_corrections",
     "incremental_game_log_load", "stream_dedupe_corrections", "corrections_per_day",
@@ -55,3 +55,9 @@ def test_one_scan_per_table_in_the_report(spark, small):
     df = report.performance_report(spark, small)
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 6
+
+
+def test_frequent_names_read_the_log_once(spark, small):
+    """The one pass over the log has written its summaries; the result reads only those."""
+    plan = _plan(JOBS["frequent_names"](spark, small))
+    assert "qb_game_logs" not in plan and "frequent_names" in plan
