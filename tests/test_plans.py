@@ -8,7 +8,7 @@ from gridiron.plans import cleaning, leaderboards, player_stats, report, seasons
 from jobs import JOBS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
-# Jobs that need Python by design: Unicode normalisation and the Misra-Gries summary.
+# Jobs whose result needs Python by design: Unicode normalisation.
 NEEDS_PYTHON = {"name_variants"}
 WRITERS = {
     "ingest_game_logs", "dedupe_game_logs", "qb_performance_clusters", "merge_stat_corrections",
