@@ -39,24 +39,36 @@ def _quartile_aggs() -> list[Column]:
     ]
 
 
-def box_summary(df: DataFrame, value: str) -> DataFrame:
-    """One row: ``n, q1, median, q3, whisker_low, whisker_high, n_outliers``.
-
-    Quartiles interpolate linearly at ``p*(n-1)``; fences lie 1.5 IQR beyond
-    the quartiles; each whisker is the furthest value inside its fence.
-    """
-    vc = value_counts(df, value)
+def _fences(vc: DataFrame) -> DataFrame:
+    """One row from value counts: ``n``, the quartiles, and fences 1.5 IQR beyond the outer ones."""
     stats = vc.agg(*_quartile_aggs()).select(
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
         F.col("qs")[0].alias("q1"),
         F.col("qs")[1].alias("median"),
         F.col("qs")[2].alias("q3"),
     )
-    fences = stats.select(
+    return stats.select(
         "*",
         (F.col("q1") - (F.col("q3") - F.col("q1")) * 1.5).alias("lo_fence"),
         (F.col("q3") + (F.col("q3") - F.col("q1")) * 1.5).alias("hi_fence"),
     )
+
+
+def outliers(df: DataFrame, value: str) -> DataFrame:
+    """Rows of ``df`` whose ``value`` lies outside the box plot's fences, with ``side`` (``low`` or ``high``)."""
+    fences = _fences(value_counts(df, value)).select("lo_fence", "hi_fence")
+    side = F.when(F.col(value) < F.col("lo_fence"), "low").when(F.col(value) > F.col("hi_fence"), "high")
+    return df.crossJoin(F.broadcast(fences)).withColumn("side", side).where("side IS NOT NULL").select(*df.columns, "side")
+
+
+def box_summary(df: DataFrame, value: str) -> DataFrame:
+    """One row: ``n, q1, median, q3, whisker_low, whisker_high, n_outliers``.
+
+    Quartiles interpolate linearly at ``p*(n-1)``; fences lie 1.5 IQR beyond
+    the quartiles; each whisker is the furthest value inside its fence.
+    """
+    vc = value_counts(df, value)
+    fences = _fences(vc)
     inside_lo = F.col("v") >= F.col("lo_fence")
     inside_hi = F.col("v") <= F.col("hi_fence")
     tails = vc.crossJoin(F.broadcast(fences.select("lo_fence", "hi_fence"))).agg(
@@ -64,7 +76,7 @@ def box_summary(df: DataFrame, value: str) -> DataFrame:
         F.max(F.when(inside_hi, F.col("v"))).alias("whisker_high"),
         F.sum(F.when(~(inside_lo & inside_hi), F.col("c")).otherwise(0)).alias("outliers"),
     )
-    return stats.crossJoin(tails).select(
+    return fences.crossJoin(tails).select(
         "n",
         "q1",
         "median",

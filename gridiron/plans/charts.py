@@ -19,6 +19,7 @@ from gridiron.operators.distributions import (
     group_stats,
     histogram,
     kernel_density,
+    outliers,
     shares_of_total,
     value_counts,
 )
@@ -84,6 +85,15 @@ def box_summary(spark: SparkSession, root: str, stat: str = "passing_yards") ->
     return box_summary_of(_qb(spark, root), stat)
 
 
+def passing_yards_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned QB games drawn as single points beyond the whiskers of the passing-yards box plot."""
+    qb = _qb(spark, root)
+    games = qb.select(
+        "player_id", "name", "season", "season_type", "week", "game_date", number(qb, "passing_yards", integer=False).alias("passing_yards")
+    )
+    return outliers(games, "passing_yards")
+
+
 def correlation_matrix_of(qb: DataFrame) -> DataFrame:
     """The 16-pair Pearson matrix of the four QB stats over complete rows."""
     return correlation_pairs(keep_complete(qb, CORRELATED_STATS, keep=[]), CORRELATED_STATS)

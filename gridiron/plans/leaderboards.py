@@ -11,6 +11,7 @@ from gridiron.operators.cleaning import number
 from gridiron.operators.distributions import shares_of_total
 from gridiron.operators.leaders import ranked_within, top_by_mean_rate, top_n_by_total
 from gridiron.plans.inputs import cleaned, current
+from gridiron.sources.schemas import GAME_KEY, YARD_COLUMN
 
 # The seven fixed boards: (position, table, stat), in report order.
 POSITION_BOARDS = [
@@ -160,3 +161,22 @@ def wr_top_receiving_tds(spark: SparkSession, root: str, n: int = 10) -> DataFra
 def rb_top_rushing_tds(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Top running backs by total rushing TDs over cleaned rows."""
     return _board(spark, root, "rb_game_logs", "rushing_tds", n)
+
+
+def record_progression(spark: SparkSession, root: str) -> DataFrame:
+    """Every game that set a single-game yardage record for its position, the record before, and the days it stood.
+
+    Games are first reduced to the best of each date; the running maximum is
+    taken over those dates only, of which a calendar has few.
+    """
+
+    def one(table: str) -> DataFrame:
+        df = current(spark, root, table, ["games_played", YARD_COLUMN[table]])
+        return df.where("games_played = 1 AND game_date IS NOT NULL").select(F.lit(table).alias("table_name"), *GAME_KEY, number(df, YARD_COLUMN[table]).alias("yards"))
+
+    games = reduce(DataFrame.unionByName, map(one, YARD_COLUMN)).where("yards IS NOT NULL")
+    dates = Window.partitionBy("table_name").orderBy("game_date")
+    best = games.groupBy("table_name", "game_date").agg(F.max("yards").alias("yards"))
+    best = best.withColumn("previous", F.max("yards").over(dates.rowsBetween(Window.unboundedPreceding, -1)))
+    records = best.where("previous IS NULL OR yards > previous").withColumn("days_stood", F.date_diff(F.lead("game_date").over(dates), "game_date"))
+    return games.join(records, ["table_name", "game_date", "yards"]).select("table_name", *GAME_KEY, "yards", "previous", "days_stood")

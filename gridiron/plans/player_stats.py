@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from gridiron.operators.aggregates import player_average, player_consistency as
 from gridiron.operators.aggregates import split_means
 from gridiron.operators.aggregates import summary_statistics as describe
 from gridiron.plans.inputs import cleaned, current
+from gridiron.plans.storage import run_folder
+from gridiron.sources.parallel import for_each
 from gridiron.sources.schemas import YARD_COLUMN
 
 
@@ -63,3 +67,25 @@ def home_away_split_by_season(spark: SparkSession, root: str) -> DataFrame:
         df, "passing_yards", "home_or_away", "Home", "Away", ["player_id", "season"],
         ("home_games", "away_games", "avg_home_yards", "avg_away_yards"),
     )
+
+
+def home_advantage(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How many more yards players gain at home than away, per position, every name weighing the same.
+
+    The names' means are written under ``<out>/<table>``.  ``compared`` counts
+    the names with a mean on both sides, over which the difference is averaged.
+    """
+    base = run_folder(spark, "home_advantage", out)
+
+    def one(table: str) -> DataFrame:
+        home_away_split(spark, root, table).write.parquet(f"{base}/{table}")
+        gain = F.col("avg_home_yards") - F.col("avg_away_yards")
+        return spark.read.parquet(f"{base}/{table}").agg(
+            F.lit(table).alias("table_name"),
+            F.count("*").alias("names"),
+            F.count(gain).alias("compared"),
+            F.avg(gain).alias("mean_difference"),
+            (F.stddev_samp(gain) / F.sqrt(F.nullif(F.count(gain), F.lit(0)))).alias("standard_error"),
+        )
+
+    return reduce(DataFrame.unionByName, for_each(YARD_COLUMN, one))

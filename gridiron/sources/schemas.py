@@ -116,6 +116,15 @@ TABLE_SCHEMAS: dict[str, StructType] = {
             StructField("first_season", IntegerType(), True),
         ]
     ),
+    "team_spells": StructType(
+        [
+            StructField("spell_id", LongType(), True),
+            StructField("player_id", LongType(), True),
+            StructField("team_code", StringType(), True),
+            StructField("start_date", DateType(), True),
+            StructField("end_date", DateType(), True),
+        ]
+    ),
     "stat_corrections": StructType(
         [
             StructField("correction_id", LongType(), True),

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = [
-    "qb_game_logs", "rb_game_logs", "wr_game_logs", "players", "teams", "stat_corrections",
+    "qb_game_logs", "rb_game_logs", "wr_game_logs", "players", "teams", "stat_corrections", "team_spells",
 ]
 
 
