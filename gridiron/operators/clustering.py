@@ -108,11 +108,13 @@ def elbow(
     max_iter: int = 2000,
     tol: float = 1e-4,
     parallel: int = 4,
+    fitted: dict[int, KMeansModel] | None = None,
 ) -> list[tuple[int, int, float]]:
     """``(k, clusters, inertia)`` for each k.
 
-    k = 1 is the total squared deviation from the mean.  The vectors are
-    persisted once for all fits and released afterwards; each k costs its
+    k = 1 is the total squared deviation from the mean; a k with a model in
+    ``fitted`` is not trained again.  Unless ``z`` is persisted already, its
+    columns are, once for all fits, and released afterwards; each k costs its
     training passes plus one pass for the inertia of the final labels.
     Training stops once no centre moves more than ``tol``: the curve only
     needs each k's cost, not exact labels.  Up to ``parallel`` fits run at
@@ -120,14 +122,15 @@ def elbow(
     runs (MLlib trains fastest on its own deserialized copy), so ``parallel``
     bounds that memory.
     """
-    cached = z.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    fitted = fitted or {}
+    cached = z if z.is_cached else z.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
 
     def one(k: int) -> tuple[int, int, float]:
         if k == 1:
             mean = cached.agg(*[F.avg(c).alias(c) for c in columns]).first()
             model, centers = None, [[float(mean[c] or 0.0) for c in columns]]
         else:
-            model = fit_kmeans(cached, columns, k, seed, max_iter, tol)
+            model = fitted[k] if k in fitted else fit_kmeans(cached, columns, k, seed, max_iter, tol)
             centers = [list(map(float, c)) for c in model.clusterCenters()]
         labelled = _with_labels(cached, columns, model)
         row = labelled.agg(
@@ -142,7 +145,8 @@ def elbow(
         with ThreadPoolExecutor(max_workers=max(1, min(len(ks), parallel))) as pool:
             return list(pool.map(one, ks))
     finally:
-        cached.unpersist()
+        if cached is not z:
+            cached.unpersist()
 
 
 def assign(df: DataFrame, model: KMeansModel, columns: list[str], order_by: int = 0, alias: str = "cluster") -> DataFrame:

@@ -61,7 +61,7 @@ def qb_performance_clusters(
         labelled = assign(both, model, Z_FEATURES, order_by=0).select("name", *FEATURES, "cluster")
         labelled.write.mode("overwrite").parquet(f"{base}/labelled")
         if with_elbow:
-            rows = elbow(both, Z_FEATURES, list(range(1, 11)), seed)
+            rows = elbow(both, Z_FEATURES, list(range(1, 11)), seed, fitted={k: model})
             spark.createDataFrame(rows, "k int, clusters int, inertia double").write.mode("overwrite").parquet(
                 f"{base}/elbow"
             )

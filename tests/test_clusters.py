@@ -108,3 +108,14 @@ def test_three_separated_groups_are_recovered(spark):
         by_group.setdefault(round(r.a / 10), set()).add(r.cluster)
     assert all(len(v) == 1 for v in by_group.values())
     assert sorted(next(iter(v)) for v in by_group.values()) == [0, 1, 2]
+
+
+def test_clustering_job_reuses_its_model_for_the_elbow(spark, small, scratch, monkeypatch):
+    from gridiron.operators import clustering
+
+    fits, fit = [], clustering.fit_kmeans
+    monkeypatch.setattr(clustering, "fit_kmeans", lambda z, columns, k, *args, **options: fits.append(k) or fit(z, columns, k, *args, **options))
+    qb_performance_clusters(spark, small, out=scratch)
+    assert sorted(fits) == list(range(2, 11))
+    curve = {r.k: r for r in spark.read.parquet(f"{scratch}/elbow").collect()}
+    assert curve[3].clusters == 3 and curve[4].inertia < curve[3].inertia < curve[2].inertia
