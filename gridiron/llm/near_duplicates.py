@@ -9,8 +9,13 @@ large-star and small-star steps.
 Exact copies are folded into one representative before any bucket is formed,
 so a mass of copies costs one grouping.  No step lists all pairs of a bucket:
 within one, a document found alike joins its group and is compared only with
-documents that are still apart.  Candidate groups too large for one task are
-cut into blocks, and every pair of blocks is compared in a task of its own.
+documents that are still apart.
+
+Buckets and candidate groups too large for one task are dealt into parts.  Each
+part first looks for links within itself and with one common document.  What
+this leaves apart from the group's main component, usually little, then meets
+the other parts, so the work on a mass of near copies grows with their number
+and not with its square.
 """
 
 from __future__ import annotations
@@ -29,8 +34,8 @@ from gridiron.llm.text import mixed, shingle_sets, text_slices, tidy, whole_grou
 BANDS, ROWS = 25, 5
 #: Estimated similarity, below the wanted one, from which sets are compared: five standard errors of 125 minima.
 MARGIN = 0.16
-#: Shingles that one task compares at once (8 bytes each).
-BLOCK_SHINGLES = 4_000_000
+#: Shingles (8 bytes each) and signatures (125 bytes each) that one task compares at once.
+BLOCK_SHINGLES, BLOCK_SIGNATURES = 4_000_000, 2048
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BANDS = np.random.default_rng(8).integers(1, 2**63, (BANDS, ROWS), dtype=np.uint64) | np.uint64(1)
@@ -95,8 +100,8 @@ def _bucket_links(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     """Links between the members of each bucket whose signatures agree in a share ``least`` of the minima."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "key"):
-            keys, ids = table.column("key").to_numpy(), table.column("doc_id").to_numpy()
+        for table in whole_groups(batches, "block"):
+            keys, ids = table.column("block").to_numpy(), table.column("doc_id").to_numpy()
             signs = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
             bounds = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
             a, b = [], []
@@ -145,17 +150,38 @@ def _set_links(shingle_words: int, percent: int) -> Callable[[Iterator[pa.Record
     return run
 
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """``members(doc_id, component, n_shingles)`` with the task, or tasks, that compare them.
+def _connected(members: DataFrame, limit: int, compare: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """``(node, component)`` over all links between documents that share a bag of ``members(bag, doc_id, size)``.
 
-    A component of up to BLOCK_SHINGLES shingles is one block.  A larger one
-    is dealt into parts by document, and each pair of parts is a block.
+    ``compare`` takes ``(doc_id, block)`` and returns the links ``(a, b)`` that
+    connect each block.  The sizes in a block add up to ``limit`` or so.
     """
-    parts = members.groupBy("component").agg(F.sum("n_shingles").alias("all")).select("component", F.ceil(F.col("all") * 2 / BLOCK_SHINGLES).cast("int").alias("parts"))
-    parts = parts.withColumn("parts", F.when(F.col("parts") <= 2, 1).otherwise(F.col("parts")))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.xxhash64("component", F.least(other, F.col("part")), F.greatest(other, F.col("part"))))
-    return members.join(parts, "component").withColumn("part", own).select("doc_id", F.explode(pairs).alias("block"))
+    spark = members.sparkSession
+    bags = members.groupBy("bag").agg(F.count("*").alias("n"), F.sum("size").alias("all"), F.min("doc_id").alias("least")).where("n > 1")
+    bags.select("bag", "least", F.when(F.col("all") <= limit, 1).otherwise(F.ceil(F.col("all") * 2 / limit)).cast("int").alias("parts")).write.parquet(f"{folder}/bags")
+    bags = spark.read.parquet(f"{folder}/bags")
+    dealt = lambda parts: F.pmod(F.xxhash64("doc_id"), parts).cast("int")
+    part = F.when(F.col("doc_id") == F.col("least"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(dealt(F.col("parts"))))
+    compare(members.join(bags, "bag").select("doc_id", "bag", F.explode(part).alias("part")).select("doc_id", F.xxhash64("bag", "part").alias("block"))).write.parquet(f"{folder}/within")
+    within = spark.read.parquet(f"{folder}/within")
+    found = connected_components(within, f"{folder}/within-groups")
+    large = bags.where("parts > 1")
+    if large.isEmpty():
+        return found
+
+    own = members.join(large.select("bag"), "bag").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    own = own.select("bag", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
+    sizes = own.groupBy("bag", "component").agg(F.sum("size").alias("size"))
+    split = sizes.groupBy("bag").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.max("size").alias("main_size"), F.sum("size").alias("all"), F.count("*").alias("n"))
+    parts = lambda size: F.ceil(size * 2 / limit).cast("int")
+    split.where("n > 1").select("bag", "main", parts(F.col("main_size")).alias("main_parts"), parts(F.col("all") - F.col("main_size")).alias("rest_parts")).write.parquet(f"{folder}/split")
+    own = own.join(spark.read.parquet(f"{folder}/split"), "bag").withColumn("is_main", F.col("component") == F.col("main"))
+    # Parts 0 to rest_parts - 1 hold the rest.  They meet one another and the main component's parts, which do not meet.
+    own = own.withColumn("part", F.when(F.col("is_main"), F.col("rest_parts") + dealt(F.col("main_parts"))).otherwise(dealt(F.col("rest_parts"))))
+    others = F.sequence(F.lit(0), F.col("rest_parts") - 1 + F.when(F.col("is_main"), 0).otherwise(F.col("main_parts")))
+    across = own.select("doc_id", "bag", "part", F.explode(others).alias("other"))
+    across = compare(across.select("doc_id", F.xxhash64("bag", F.least("part", "other"), F.greatest("part", "other")).alias("block")))
+    return connected_components(across.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))), f"{folder}/groups")
 
 
 def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -185,15 +211,20 @@ def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 5, percen
     copies = known.select("doc_id", *prints).join(firsts, prints).select("doc_id", "first_id")
 
     single = known.join(firsts.select(F.col("first_id").alias("doc_id"), *prints), ["doc_id", *prints], "left_semi")
-    dealt = single.select("doc_id", F.explode("bands").alias("key"))
-    shared = dealt.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    buckets = dealt.join(shared, "key").join(single.select("doc_id", "signature"), "doc_id")
-    likely = buckets.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(tidy(_bucket_links(percent / 100 - MARGIN)), "a long, b long")
-    groups = connected_components(likely, f"{folder}/likely")
-
-    members = groups.select(F.col("node").alias("doc_id"), "component").join(single.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles")), "doc_id")
-    texts = docs.join(_blocks(members), "doc_id").repartition("block").sortWithinPartitions("block", "doc_id")
-    links = texts.mapInArrow(tidy(_set_links(shingle_words, percent)), "a long, b long")
+
+    def alike_signatures(blocks: DataFrame) -> DataFrame:
+        signatures = blocks.join(single.select("doc_id", "signature"), "doc_id").repartition("block").sortWithinPartitions("block", "doc_id")
+        return signatures.mapInArrow(tidy(_bucket_links(percent / 100 - MARGIN)), "a long, b long")
+
+    def alike_sets(blocks: DataFrame) -> DataFrame:
+        texts = docs.join(blocks, "doc_id").repartition("block").sortWithinPartitions("block", "doc_id")
+        return texts.mapInArrow(tidy(_set_links(shingle_words, percent)), "a long, b long")
+
+    buckets = single.select(F.explode("bands").alias("bag"), "doc_id", F.lit(1).alias("size"))
+    groups = _connected(buckets, BLOCK_SIGNATURES, alike_signatures, f"{folder}/likely")
+    sizes = single.groupBy("doc_id").agg(F.sum("n_shingles").alias("size"))
+    members = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("bag")).join(sizes, "doc_id")
+    links = _connected(members, BLOCK_SHINGLES, alike_sets, f"{folder}/alike").select(F.col("node").alias("a"), F.col("component").alias("b"))
     links = links.unionByName(copies.where("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
     components = connected_components(links, f"{folder}/links")
     return (

@@ -34,10 +34,11 @@ def _brute_components(texts: dict[int, str | None], percent: int) -> dict[int, t
     return {i: (len(sets[i]), group[i]) for i in texts}
 
 
-@pytest.mark.parametrize("block", [near_duplicates.BLOCK_SHINGLES, 300])
-def test_near_duplicates_match_brute_force(spark, scratch, block, monkeypatch):
-    """Edited copies at every distance, copies, short and empty texts; also with groups cut into blocks."""
-    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+@pytest.mark.parametrize("shingles, signatures", [(near_duplicates.BLOCK_SHINGLES, near_duplicates.BLOCK_SIGNATURES), (300, 4)])
+def test_near_duplicates_match_brute_force(spark, scratch, shingles, signatures, monkeypatch):
+    """Edited copies at every distance, copies, short and empty texts; also with buckets and groups dealt into parts."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", shingles)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIGNATURES", signatures)
     draw = random.Random(1)
     base = [f"w{draw.randint(0, 10**6)}" for _ in range(120)]
     texts: dict[int, str | None] = {0: None, 1: "", 2: " \n", 3: "one two", 4: "One  TWO", 5: "two one"}
