@@ -150,8 +150,8 @@ def _set_links(shingle_words: int, percent: int) -> Callable[[Iterator[pa.Record
     return run
 
 
-def _connected(members: DataFrame, limit: int, compare: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
-    """``(node, component)`` over all links between documents that share a bag of ``members(bag, doc_id, size)``.
+def _grouping_links(members: DataFrame, limit: int, compare: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """Links ``(a, b)`` that connect documents as all links within the bags of ``members(bag, doc_id, size)`` would.
 
     ``compare`` takes ``(doc_id, block)`` and returns the links ``(a, b)`` that
     connect each block.  The sizes in a block add up to ``limit`` or so.
@@ -164,11 +164,11 @@ def _connected(members: DataFrame, limit: int, compare: Callable[[DataFrame], Da
     part = F.when(F.col("doc_id") == F.col("least"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(dealt(F.col("parts"))))
     compare(members.join(bags, "bag").select("doc_id", "bag", F.explode(part).alias("part")).select("doc_id", F.xxhash64("bag", "part").alias("block"))).write.parquet(f"{folder}/within")
     within = spark.read.parquet(f"{folder}/within")
-    found = connected_components(within, f"{folder}/within-groups")
     large = bags.where("parts > 1")
     if large.isEmpty():
-        return found
+        return within
 
+    found = connected_components(within, f"{folder}/within-groups")
     own = members.join(large.select("bag"), "bag").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     own = own.select("bag", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
     sizes = own.groupBy("bag", "component").agg(F.sum("size").alias("size"))
@@ -181,7 +181,7 @@ def _connected(members: DataFrame, limit: int, compare: Callable[[DataFrame], Da
     others = F.sequence(F.lit(0), F.col("rest_parts") - 1 + F.when(F.col("is_main"), 0).otherwise(F.col("main_parts")))
     across = own.select("doc_id", "bag", "part", F.explode(others).alias("other"))
     across = compare(across.select("doc_id", F.xxhash64("bag", F.least("part", "other"), F.greatest("part", "other")).alias("block")))
-    return connected_components(across.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))), f"{folder}/groups")
+    return across.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -221,10 +221,10 @@ def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 5, percen
         return texts.mapInArrow(tidy(_set_links(shingle_words, percent)), "a long, b long")
 
     buckets = single.select(F.explode("bands").alias("bag"), "doc_id", F.lit(1).alias("size"))
-    groups = _connected(buckets, BLOCK_SIGNATURES, alike_signatures, f"{folder}/likely")
+    groups = connected_components(_grouping_links(buckets, BLOCK_SIGNATURES, alike_signatures, f"{folder}/likely"), f"{folder}/groups")
     sizes = single.groupBy("doc_id").agg(F.sum("n_shingles").alias("size"))
     members = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("bag")).join(sizes, "doc_id")
-    links = _connected(members, BLOCK_SHINGLES, alike_sets, f"{folder}/alike").select(F.col("node").alias("a"), F.col("component").alias("b"))
+    links = _grouping_links(members, BLOCK_SHINGLES, alike_sets, f"{folder}/alike")
     links = links.unionByName(copies.where("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
     components = connected_components(links, f"{folder}/links")
     return (
