@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridiron.operators.cleaning import number
@@ -114,3 +114,50 @@ def passer_rating_model(spark: SparkSession, root: str, last_training_season: in
     )
     model = _fit(pipe, rows.where(F.col("season") <= last_training_season))
     return model.transform(rows.where(F.col("season") > last_training_season)).select(*KEY, "actual", "predicted")
+
+
+def passing_yards_projection(spark: SparkSession, root: str, last_training_season: int = LAST_TRAINING_SEASON) -> DataFrame:
+    """Project passing yards before the game from the player's earlier games and the line-up.
+
+    Whether the player starts says most, so the forest also sees the means of
+    earlier games with the same role (starter or not) and of the last year.
+    Earlier means an earlier date: games on the same day do not see each other.
+    ``prior_games`` and ``prior_mean`` cover all earlier games; the mean is
+    NULL for a first game.  Windows span one player's career.
+    """
+    df = _played_qb(spark, root, ["passing_yards", "games_started", "home_or_away"])
+    df = df.select(
+        *KEY,
+        number(df, "passing_yards").alias("actual"),
+        (F.coalesce("games_started", F.lit(0)) > 0).cast("int").alias("starts"),
+        F.coalesce((F.lower(F.trim("home_or_away")) == "home").cast("int"), F.lit(0)).alias("home"),
+        F.unix_date("game_date").alias("day"),
+    ).where("actual IS NOT NULL AND game_date IS NOT NULL")
+    earlier = Window.partitionBy("player_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    last_year = Window.partitionBy("player_id").orderBy("day").rangeBetween(-365, -1)
+    as_starter, as_backup = F.when(F.col("starts") == 1, F.col("actual")), F.when(F.col("starts") == 0, F.col("actual"))
+    rows = df.select(
+        *KEY, "actual", "starts", "home",
+        F.count("actual").over(earlier).alias("prior_games"),
+        F.avg("actual").over(earlier).alias("prior_mean"),
+        F.when(F.col("starts") == 1, F.avg(as_starter).over(earlier)).otherwise(F.avg(as_backup).over(earlier)).alias("role_mean"),
+        F.when(F.col("starts") == 1, F.avg(as_starter).over(last_year)).otherwise(F.avg(as_backup).over(last_year)).alias("recent_mean"),
+    )
+    unknown = F.lit(-100.0)  # below any mean, so a tree can tell it apart
+    features = rows.withColumns({
+        "f_games": F.col("prior_games").cast("double"),
+        "f_prior": F.coalesce("prior_mean", unknown),
+        "f_role": F.coalesce("role_mean", "prior_mean", unknown),
+        "f_recent": F.coalesce("recent_mean", "role_mean", "prior_mean", unknown),
+        "f_preseason": F.coalesce((F.col("season_type") == "Preseason").cast("double"), F.lit(0.0)),
+    })
+    names = ["starts", "home", "f_games", "f_prior", "f_role", "f_recent", "f_preseason"]
+    pipe = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=names, outputCol="features"),
+            RandomForestRegressor(featuresCol="features", labelCol="actual", predictionCol="predicted", numTrees=30, maxDepth=7, featureSubsetStrategy="all", subsamplingRate=0.5, seed=0),
+        ]
+    )
+    model = _fit(pipe, features.where(F.col("season") <= last_training_season))
+    scored = model.transform(features.where(F.col("season") > last_training_season))
+    return scored.select(*KEY, "actual", "prior_games", "prior_mean", "predicted")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pandas as pd
 
-from gridiron.plans.models import outcome_classifier, passer_rating_model
+from gridiron.plans.adjusted import opponent_adjusted_passing
+from gridiron.plans.models import outcome_classifier, passer_rating_model, passing_yards_projection
 
 
 def _auc(label: pd.Series, score: pd.Series) -> float:
@@ -27,3 +28,28 @@ def test_passer_rating_r2(spark, medium):
     ss = ((got.actual - got.predicted) ** 2).sum()
     st = ((got.actual - got.actual.mean()) ** 2).sum()
     assert 1 - ss / st >= 0.80
+
+
+def test_passing_yards_projection(spark, medium):
+    got = passing_yards_projection(spark, medium).toPandas()
+    assert (got.season > 2018).all()
+    assert (got.prior_mean.isna() == (got.prior_games == 0)).all()
+    ss = ((got.actual - got.predicted) ** 2).sum()
+    st = ((got.actual - got.actual.mean()) ** 2).sum()
+    assert 1 - ss / st >= 0.50
+
+
+def test_adjusted_yards_satisfy_both_sides(spark, medium, scratch):
+    """Each effect is the shrunk mean of what the games leave after the other side's effect."""
+    got = opponent_adjusted_passing(spark, medium, k=5, out=scratch).toPandas()
+    met = spark.read.parquet(f"{scratch}/met").toPandas().astype({"player_id": str})
+    met["mean"] = met.groupby("season").yards.transform("sum") / met.groupby("season").n.transform("sum")
+    for side, key in (("player", "player_id"), ("opponent", "team_code")):
+        own = got[got.side == side].rename(columns={"id": key, "adjusted_yards": side})
+        met = met.merge(own[["season", key, side]], on=["season", key], validate="many_to_one")
+        assert not own.duplicated(["season", key]).any()
+    for key, side, other in (("player_id", "player", "opponent"), ("team_code", "opponent", "player")):
+        left = (met.yards - met.n * met[other]).groupby([met.season, met[key]]).sum()
+        groups = met.groupby(["season", key])
+        effect = groups[side].first() - groups["mean"].first()
+        assert (effect - left / (groups.n.sum() + 5)).abs().max() < 1e-8
