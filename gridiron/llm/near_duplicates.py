@@ -207,7 +207,9 @@ def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 5, percen
     signed = spark.read.parquet(f"{folder}/signed")
     known = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     prints = ["n_shingles", "print_a", "print_b"]
-    firsts = known.groupBy(*prints).agg(F.min("doc_id").alias("first_id"))
+    # Written, so that Spark can split the join below where one text has very many copies.
+    known.groupBy(*prints).agg(F.min("doc_id").alias("first_id")).write.parquet(f"{folder}/firsts")
+    firsts = spark.read.parquet(f"{folder}/firsts")
     copies = known.select("doc_id", *prints).join(firsts, prints).select("doc_id", "first_id")
 
     single = known.join(firsts.select(F.col("first_id").alias("doc_id"), *prints), ["doc_id", *prints], "left_semi")
