@@ -136,6 +136,28 @@ def test_context_chances_add_up_to_one(spark, small, scratch):
     assert math.isclose(empty.log10(np.array([97], np.uint64))[0], -math.log10(256))
 
 
+def test_rare_contexts_stay_known_in_a_large_corpus(spark, scratch):
+    texts = spark.range(400).select(F.lit("ab" * 1000).alias("text")).union(spark.createDataFrame([("xquiz",)], "text string"))
+    model = context_model.train_context_model(texts, scratch)
+    once = np.array([int.from_bytes(b"xquiz\0", "big")], np.uint64)
+    assert math.isclose(model.log10(once)[0], math.log10(0.5))
+
+
+def test_texts_have_the_chances_of_their_bytes(odd, scratch):
+    model = context_model.train_context_model(odd.where("doc_id > 3"), scratch)
+    padded = {r.text: b"\0" * 5 + (r.text or "").encode().lower() + b"\0" for r in odd.collect()}
+    paths = {t: [int.from_bytes(p[i : i + 6], "big") for i in range(len(p) - 5)] for t, p in padded.items()}
+    every = np.unique(np.array([p for own in paths.values() for p in own], np.uint64))
+    chance = dict(zip(every.tolist(), model.log10(every)))
+    for keep_text in (True, False):
+        scored = context_model.score_texts(odd, model, keep_text)
+        assert set(scored.columns) == set(odd.columns) - (set() if keep_text else {"text"})
+        expected = sorted((str(r.doc_id), sum(chance[p] for p in paths[r.text])) for r in odd.collect())
+        got = sorted((str(r.doc_id), r.log10_probability) for r in scored.collect())
+        assert [i for i, _ in got] == [i for i, _ in expected] and np.allclose([x for _, x in got], [x for _, x in expected], rtol=1e-5)
+    assert context_model.score_texts(odd.where("false"), model).count() == 0
+
+
 def test_word_scores_match_plain_counting(odd, scratch):
     trained = F.col("doc_id") % 2 == 0
     rows = odd.select("doc_id", "text", F.coalesce(trained, F.lit(False)).alias("trained")).collect()
