@@ -223,10 +223,10 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return found + [(kind, *m.span()) for kind, pattern, valid in checked for m in pattern.finditer(text) if valid(m)]
 
 
-def _secret_span(text: str, start: int, end: int) -> tuple[int, int] | None:
-    """The value alone, without a name before it, quotes and closing punctuation; None if little is left."""
-    value = re.search(r"""[^\s"'=:,;.()]{6,}(?=["'=,;.()]*$)""", text[start:end])
-    return (start + value.start(), start + value.end()) if value else None
+def _secret_span(text: str, start: int, end: int) -> tuple[int, int]:
+    """The value alone, without a name before it, quotes and what punctuation follows; the whole word if it has no such part."""
+    value = re.search(r"""[^\s"'=:,;.()]{6,}(?=[\W_]*$)""", text[start:end])
+    return (start + value.start(), start + value.end()) if value else (start, end)
 
 
 def _spans(model: SecretModel, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
@@ -242,7 +242,7 @@ def _spans(model: SecretModel, texts: pa.Array) -> list[list[tuple[str, int, int
             start = len(text[: starts[word] - offsets[own]].decode())
             text = text.decode()
             span = _secret_span(text, start, len(text))
-            if span and not any(a < span[1] and span[0] < b for _, a, b in found[row + own]):
+            if not any(a < span[1] and span[0] < b for _, a, b in found[row + own]):
                 found[row + own].append(("secret", *span))
     return found
 

@@ -117,6 +117,14 @@ def test_secrets_are_found_and_redacted(spark):
     }
 
 
+def test_labelled_secrets_are_never_dropped():
+    # Invented secrets.
+    value = "a81bc7d0e9f24c6610bb"
+    for word, secret in ((f'"{value}"###', value), (f'key="{value}")]}}>', value), (f"{value}.", value), (f'"{value}"</b>', f'"{value}"</b>'), ("zk4x", "zk4x")):
+        start, end = personal_data._secret_span(f"é {word}", 2, 2 + len(word))
+        assert f"é {word}"[start:end] == secret
+
+
 def test_settled_words_do_not_change_the_best_path():
     """Decoding only unsettled stretches gives the labels of decoding every word."""
     model = personal_data.train_secret_model(steps=60)
