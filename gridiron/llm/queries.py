@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridiron.llm import bpe, contamination, context_model, language_id, personal_data, quality, token_files, top_k, url_trust, word_model
+from gridiron.llm import bpe, contamination, context_model, language_id, neighbours, personal_data, quality, token_files, top_k, url_trust, whitening, word_model
 from gridiron.llm import near_duplicates as near
 from gridiron.plans.storage import run_folder
 from gridiron.sources.tables import table_path
@@ -83,6 +83,18 @@ def similar_vectors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return top_k.top_k(vectors, F.col("vec_id") % 100 == 0, run_folder(spark, "similar_vectors"), k)
 
 
+def nearest_vectors(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` vectors nearest to each fiftieth vector by cosine, from the parts where they most probably lie."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, run_folder(spark, "nearest_vectors"), k)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector, in steps of 1/64, on the 32 strongest components of the covariance, each with unit variance."""
+    numbers = F.transform(top_k.whole_numbers(F.col("embedding"), 64), lambda x: x + 1_000_000)
+    return whitening.whiten(_table(spark, root, "embeddings").select("vec_id", numbers.alias("numbers")), run_folder(spark, "whitened_vectors"))
+
+
 def document_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Every document's probability under a byte-context model and a word-count model of nine tenths of the corpus."""
     docs, folder = _table(spark, root, "documents").select("doc_id", "text"), run_folder(spark, "document_probabilities")
