@@ -126,10 +126,16 @@ def whiten(vectors: DataFrame, folder: str, components: int = COMPONENTS) -> Dat
     longer = F.concat("numbers", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("numbers")))
     rows.select("vec_id", longer.alias("numbers")).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    found = rows.select(F.posexplode("numbers")).groupBy("pos").agg(F.count("*"), F.sum("col")).collect()
-    count, sums = (found[0][1] if found else 0), np.zeros(width, np.int64)
-    for place, _, total in found:
-        sums[place] = total
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(width + 1, np.int64)  # the rows, and then each dimension's sum
+        for batch in batches:
+            total += np.append(batch.num_rows, batch.column("numbers").flatten().to_numpy().reshape(-1, width).sum(axis=0))
+        yield pa.record_batch({"place": pa.array(np.arange(width + 1)), "part": pa.array(total)})
+
+    parts = rows.select("numbers").mapInArrow(tidy(add_up), "place long, part long").groupBy("place").agg(F.sum("part").alias("total"))
+    count, *sums = [r.total for r in parts.orderBy("place").collect()] if width else [0]
+    sums = np.array(sums, np.int64)
 
     def centred(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         """Rows, and ``count`` times their difference from the mean."""
