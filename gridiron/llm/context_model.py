@@ -29,7 +29,7 @@ from gridiron.llm.text import batch_slices, text_slices, tidy
 #: Bytes of the longest context.
 ORDER = 5
 #: Bytes of text in a block.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 24 << 20
 #: Slots of the table in which a task remembers paths and their code lengths (12 bytes each).
 MEMORY_BITS = 20
 
@@ -106,17 +106,20 @@ class ContextModel:
         """
         spark, folder = self.counts.sparkSession, f"{self.folder}/{uuid.uuid4().hex}"
         full = self.counts.select("path", "n").union(paths.select("path", F.lit(0).cast("long"))).groupBy("path").agg(F.sum("n").alias("n"))
-        sizes = F.explode(F.array(*[F.struct(F.lit(size).alias("size"), _last(F.col("path"), size + 1).alias("path")) for size in range(ORDER + 1)]))
-        full.select(sizes.alias("p"), "n").groupBy("p.size", "p.path").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/sizes")
-        counted = spark.read.parquet(f"{folder}/sizes")
+        full.write.parquet(f"{folder}/longest")
+        longest = spark.read.parquet(f"{folder}/longest")
+        sizes = F.explode(F.array(*[F.struct(F.lit(size).alias("size"), _last(F.col("path"), size + 1).alias("path")) for size in range(ORDER)]))
+        longest.select(sizes.alias("p"), "n").groupBy("p.size", "p.path").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/shorter")
+        shorter = spark.read.parquet(f"{folder}/shorter")
         together = Window.partitionBy(F.shiftrightunsigned("path", 8))
         seen = F.col("n") > 0
         total, distinct = F.sum("n").over(together), F.count_if(seen).over(together)
-        found = counted.where("size = 0").select("path", "n", total.alias("total"), distinct.alias("distinct"))
+        found = shorter.where("size = 0").select("path", "n", total.alias("total"), distinct.alias("distinct"))
         found = found.withColumn("shorter", -F.log10(F.greatest(256 - F.col("distinct"), F.lit(1))))
         for size in range(1, ORDER + 1):
             parents = found.select(F.col("path").alias("end"), F.struct("n", "total", "distinct", "shorter").alias("parent"))
-            rows = counted.where(F.col("size") == size).withColumn("end", _last(F.col("path"), size)).join(parents, "end")
+            counted = longest if size == ORDER else shorter.where(F.col("size") == size)
+            rows = counted.withColumn("end", _last(F.col("path"), size)).join(parents, "end")
             excluded = F.sum(F.when(seen, F.col("parent.n")).otherwise(0)).over(together)
             rows = rows.select("path", "n", "parent", total.alias("total"), distinct.alias("distinct"), excluded.alias("excluded"))
             found = rows.select("path", "n", "total", "distinct", _chance("parent", F.col("distinct"), F.col("excluded")).alias("shorter"))
@@ -218,4 +221,6 @@ def score_texts(docs: DataFrame, model: ContextModel, keep_text: bool = True) ->
         return pa.concat_tables(results)
 
     packed = blocks.where("rows is not null").select("block", "rows")
+    tasks = max(packed.select("block").distinct().count(), 1)  # a task holds about one block, however many there are
+    packed, chances = packed.repartition(tasks, "block"), chances.repartition(tasks, "asker")
     return packed.groupBy("block").cogroup(chances.groupBy("asker")).applyInArrow(score, StructType(kept.fields).add("log10_probability", "double"))

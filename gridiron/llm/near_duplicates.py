@@ -23,10 +23,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridiron.llm.bits import bit_table, maybe_in
 from gridiron.llm.components import connected_components
 from gridiron.llm.text import mixed, shingle_sets, text_slices, tidy, whole_groups
 
@@ -219,7 +221,10 @@ def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 5, percen
         return signatures.mapInArrow(tidy(_bucket_links(percent / 100 - MARGIN)), "a long, b long")
 
     def alike_sets(blocks: DataFrame) -> DataFrame:
-        texts = docs.join(blocks, "doc_id").repartition("block").sortWithinPartitions("block", "doc_id")
+        # Most documents are like no other, so their texts are left out before any shuffle.
+        table = bit_table(blocks.select(F.xxhash64("doc_id")))
+        listed = F.pandas_udf(lambda hashes: pd.Series(maybe_in(table, hashes.to_numpy().view(np.uint64))), "boolean")
+        texts = docs.where("doc_id IS NOT NULL").where(listed(F.xxhash64("doc_id"))).join(blocks, "doc_id").repartition("block").sortWithinPartitions("block", "doc_id")
         return texts.mapInArrow(tidy(_set_links(shingle_words, percent)), "a long, b long")
 
     buckets = single.select(F.explode("bands").alias("bag"), "doc_id", F.lit(1).alias("size"))

@@ -14,8 +14,10 @@ words are decoded.  The labels are those of decoding every word.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -223,10 +225,34 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return found + [(kind, *m.span()) for kind, pattern, valid in checked for m in pattern.finditer(text) if valid(m)]
 
 
+_AROUND = frozenset("\"'=:,;.()")
+
+
 def _secret_span(text: str, start: int, end: int) -> tuple[int, int]:
-    """The value alone, without a name before it, quotes and what punctuation follows; the whole word if it has no such part."""
-    value = re.search(r"""[^\s"'=:,;.()]{6,}(?=[\W_]*$)""", text[start:end])
-    return (start + value.start(), start + value.end()) if value else (start, end)
+    """The value alone, without a name before it and quotes around it; the whole word if less than six characters are left.
+
+    The value is found from its last letter or digit outwards, in one pass.
+    """
+    last = end
+    while last > start and not text[last - 1].isalnum():
+        last -= 1
+    first = last
+    while first > start and text[first - 1] not in _AROUND:
+        first -= 1
+    while last < end and text[last] not in _AROUND:
+        last += 1
+    return (first, last) if last - first >= 6 else (start, end)
+
+
+def _add_secrets(text: str, words: list[tuple[int, int]], spans: list[tuple[str, int, int]]) -> None:
+    """Add the secret in each labelled word, but where it overlaps one of the ``spans`` so far."""
+    taken = sorted((a, b) for _, a, b in spans)
+    starts, ends = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
+    for word in words:
+        start, end = _secret_span(text, *word)
+        before = bisect_left(starts, end)
+        if not before or ends[before - 1] <= start:
+            spans.append(("secret", start, end))
 
 
 def _spans(model: SecretModel, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
@@ -236,14 +262,13 @@ def _spans(model: SecretModel, texts: pa.Array) -> list[list[tuple[str, int, int
         found[row] = pattern_spans(texts[int(row)].as_py())
     for row, data, offsets in text_slices(texts):
         shapes, first, starts, ends = word_shapes(data, offsets)
-        for word in np.flatnonzero(label_secrets(model, shapes, first)):
-            own = int(np.searchsorted(first, word, "right")) - 1
-            text = data[offsets[own] : ends[word]].tobytes()
-            start = len(text[: starts[word] - offsets[own]].decode())
-            text = text.decode()
-            span = _secret_span(text, start, len(text))
-            if not any(a < span[1] and span[0] < b for _, a, b in found[row + own]):
-                found[row + own].append(("secret", *span))
+        words = np.flatnonzero(label_secrets(model, shapes, first))
+        owners = np.searchsorted(first, words, "right") - 1
+        for own in np.unique(owners):
+            text, some = data[offsets[own] : offsets[own + 1]], words[owners == own]
+            characters = np.append(0, np.cumsum((text & 0xC0) != 0x80))  # before each byte; the others continue one
+            places = zip(*(characters[at[some] - offsets[own]].tolist() for at in (starts, ends)))
+            _add_secrets(text.tobytes().decode(), list(places), found[row + int(own)])
     return found
 
 

@@ -100,8 +100,11 @@ def document_probabilities(spark: SparkSession, root: str) -> DataFrame:
     docs, folder = _table(spark, root, "documents").select("doc_id", "text"), run_folder(spark, "document_probabilities")
     model = context_model.train_context_model(docs.where(~_held_out(10)), f"{folder}/contexts")
     words = word_model.word_scores(docs, ~_held_out(10), f"{folder}/words")
-    scores = context_model.score_texts(docs, model, keep_text=False).withColumnRenamed("log10_probability", "score")
-    return words.join(scores, "doc_id").select("doc_id", _held_out(10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    # Rows meet by id and text, so repeated ids and rows without one stay as they are; equal rows have equal scores.
+    scores = context_model.score_texts(docs.withColumn("text_hash", F.xxhash64("text")), model, keep_text=False)
+    scores = scores.groupBy(F.col("doc_id").alias("own_id"), F.col("text_hash").alias("own_hash")).agg(F.first("log10_probability").alias("score"))
+    scored = words.join(scores, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_hash") == F.col("own_hash")))
+    return scored.select("doc_id", _held_out(10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Exact top-k search by inner product, block at a time.
 
-Vectors are kept in blocks of neighbouring ids.  For each dimension a block
+Vectors are kept in blocks of alike ones: they are sorted by the sides of some
+random planes on which they lie.  For each dimension a block
 knows its largest and smallest component, which bounds the score that any of
 its vectors can reach with a query.  A query visits blocks in the order of
 their bounds and stops when the next bound is below its k-th best score, so the result
@@ -27,6 +28,8 @@ from gridiron.llm.token_files import mounted_path
 
 #: Vectors of a block, and queries that a task answers together.
 BLOCK, QUERIES = 256, 128
+#: Random planes by which vectors are sorted.
+PLANES = 16
 
 
 def whole_numbers(vector: Column, scale: int = 1024) -> Column:
@@ -43,6 +46,18 @@ def _matrix(lists: pa.ListArray, width: int) -> np.ndarray:
     return out
 
 
+def _sides(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add ``sides``, one bit for each plane; alike vectors have the same or nearly the same."""
+    planes = np.random.default_rng(11).standard_normal((width, PLANES))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = (_matrix(batch.column("numbers"), width) @ planes > 0) @ (1 << np.arange(PLANES))
+            yield pa.record_batch({"vec_id": batch.column("vec_id"), "numbers": batch.column("numbers"), "sides": pa.array(sides.astype(np.int64))})
+
+    return run
+
+
 def _write(path: str, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, own = TaskContext.get().partitionId(), uuid.uuid4().hex
@@ -166,6 +181,8 @@ def top_k(vectors: DataFrame, is_query: Column, folder: str, k: int = 10) -> Dat
     os.makedirs(path)
     rows = vectors.where("vec_id IS NOT NULL AND numbers IS NOT NULL").select(F.col("vec_id").cast("long").alias("vec_id"), F.col("numbers").cast("array<long>").alias("numbers"))
     width = rows.agg(F.max(F.size("numbers"))).first()[0] or 1
-    parts = rows.repartitionByRange("vec_id").sortWithinPartitions("vec_id").mapInArrow(tidy(_write(path, width)), "part long, blocks long").collect()
-    queries = rows.where(is_query).repartition("vec_id")
+    sided = rows.mapInArrow(tidy(_sides(width)), "vec_id long, numbers array<long>, sides long")
+    parts = sided.repartitionByRange("sides", "vec_id").sortWithinPartitions("sides", "vec_id").mapInArrow(tidy(_write(path, width)), "part long, blocks long").collect()
+    queries = rows.where(is_query)
+    queries = queries.repartition(queries.count() // QUERIES + 1)
     return queries.mapInArrow(tidy(_search(path, sorted(p.part for p in parts), width, k)), "query_id long, rank int, vec_id long, score long")

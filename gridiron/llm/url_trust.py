@@ -3,12 +3,12 @@
 A page that a rule fits gets the rule's verdict.  For all others the host
 decides: trust spreads from hosts that the rules allow along links
 (personalised PageRank), and distrust spreads from hosts that they block
-against the links, to those that link there.  A host with more distrust than
-trust is blocked.
+against the links, to those that link there.  A host is blocked if it has more
+distrust than trust, and not just a trace of it.
 
 Host edges come from the pages' links.  Each host is also joined both ways
-with its parent domain, since a domain answers for its subdomains; endings
-such as ``com``, which have no dot, join nothing.
+with its parent domain, since a domain answers for its subdomains.  Endings
+under which anybody can register a name, such as ``com`` and ``co.uk``, join nothing.
 """
 
 from __future__ import annotations
@@ -27,6 +27,10 @@ RULES = (
 )
 #: Share of a host's score that links pass on, and the error at which spreading stops.
 DAMPING, TOLERANCE = 0.5, 1e-4
+#: Distrust from which a host can be blocked, as a share of what each host would have if all had the same.
+LEAST_DISTRUST = 0.01
+#: Names that registries use below a country's ending (``co.uk``, ``com.au``): what stands before them is registered.
+REGISTRY_NAMES = ("ac", "co", "com", "edu", "gob", "gouv", "gov", "ltd", "me", "mil", "ne", "net", "nom", "or", "org", "plc", "sch")
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -52,6 +56,11 @@ def with_rule(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES)
     return pages.withColumns({"rule": pick(lambda _, host, path: host + path), "ruled": pick(lambda verdict, *_: verdict)})
 
 
+def is_registered(host: Column) -> Column:
+    """Whether a host name belongs to somebody: it is neither a top-level ending nor a registry's name below a country's."""
+    return host.contains(".") & ~host.rlike(rf"^({'|'.join(REGISTRY_NAMES)})\.[a-z]{{2}}$")
+
+
 def _host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     """``(src, dst, n)``: links between different hosts, and each host with its parent domain."""
     targets = F.regexp_extract_all("html", F.lit(r"""(?i)<a\s[^>]*?href\s*=\s*["']?((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]*)"""), F.lit(1))
@@ -61,12 +70,13 @@ def _host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
         F.explode(F.transform(F.sequence(F.lit(1), F.size("names")), lambda i: F.array_join(F.slice("names", i, F.size("names")), "."))).alias("src")
     )
     above = above.distinct().withColumn("dst", F.regexp_extract("src", r"^[^.]*\.(.*)$", 1))
+    above = above.where(is_registered(F.col("dst")))
     joined = links.unionByName(above).unionByName(above.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return joined.where("contains(src, '.') AND contains(dst, '.') AND src <> dst").groupBy("src", "dst").agg(F.count("*").alias("n"))
 
 
 def host_trust(pages: DataFrame, folder: str) -> DataFrame:
-    """``(host, trust, distrust)`` of every host that scores reach, from ``pages(host, html, ruled)``.
+    """``(host, trust, distrust, is_blocked)`` of every host that scores reach, from ``pages(host, html, ruled)``.
 
     Both scores start at the hosts of ruled pages, in proportion to their
     pages, and spread together in one pass per round.  After n rounds the error
@@ -98,7 +108,8 @@ def host_trust(pages: DataFrame, folder: str) -> DataFrame:
         scores.write.parquet(f"{folder}/scores-{turn}")
         scores = spark.read.parquet(f"{folder}/scores-{turn}")
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
-    return scores.groupBy("host").agg(of("trust"), of("distrust"))
+    least = LEAST_DISTRUST / max(hosts.count(), 1)
+    return scores.groupBy("host").agg(of("trust"), of("distrust")).withColumn("is_blocked", (F.col("distrust") > F.col("trust")) & (F.col("distrust") >= least))
 
 
 def judge_urls(pages: DataFrame, folder: str, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
@@ -111,5 +122,5 @@ def judge_urls(pages: DataFrame, folder: str, rules: tuple[tuple[str, str, str],
     """
     ruled = with_rule(pages.select("page_id", "html", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")), rules)
     trust = host_trust(ruled, folder)
-    method = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
+    method = F.when(F.col("is_blocked"), "block").otherwise("allow")
     return ruled.drop("html").join(trust, "host", "left").select("page_id", "host", "path", "rule", F.coalesce("ruled", method).alias("verdict"), "trust", "distrust")

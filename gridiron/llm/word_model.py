@@ -42,6 +42,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "times": pa.array([times.astype(np.int32).tobytes()], pa.binary()),
                     "ends": pa.array([np.searchsorted(text, np.arange(len(sizes) + 1)).tobytes()], pa.binary()),
                     "doc_ids": pa.array([rows.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                    "text_hashes": pa.array([rows.column("text_hash").to_pylist()], pa.list_(pa.int64())),
                 }
             )
 
@@ -64,6 +65,7 @@ def _sum_up(blocks: pa.Table, counts: pa.Table) -> pa.Table:
     return pa.table(
         {
             "doc_id": pa.array(row["doc_ids"], pa.int64()),
+            "text_hash": pa.array(row["text_hashes"], pa.int64()),
             "n_tokens": pa.array(sums(times.astype(np.int64))),
             "n_known": pa.array(sums(np.where(n[word] > 0, times, 0).astype(np.int64))),
             "logs": pa.array(sums(times * np.log10(n[word] + 0.1))),
@@ -76,7 +78,7 @@ def _sum_up(blocks: pa.Table, counts: pa.Table) -> pa.Table:
 def word_scores(docs: DataFrame, trained: Column, folder: str) -> DataFrame:
     """Score each text of ``docs(doc_id, text)`` by word counts of the rows marked ``trained``.
 
-    Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (of those,
+    Returns ``doc_id``, ``text_hash`` (Spark's ``xxhash64`` of the text), ``n_tokens`` (words and one end), ``n_known`` (of those,
     seen in training), ``train_tokens`` (N) and ``base_score``: the sum of
     log10((c + 0.1) / (N + 0.1 * (V + 1))), where c is a token's count and V the
     number of distinct tokens in training.  Words are runs of anything but
@@ -88,15 +90,16 @@ def word_scores(docs: DataFrame, trained: Column, folder: str) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(trained, F.lit(False)).alias("trained"))
-    rows.mapInArrow(tidy(_blocks), "block long, words binary, learned binary, word binary, times binary, ends binary, doc_ids array<long>").write.parquet(f"{folder}/blocks")
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
+    rows.mapInArrow(tidy(_blocks), "block long, words binary, learned binary, word binary, times binary, ends binary, doc_ids array<long>, text_hashes array<long>").write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
     words = blocks.select("block", "words", "learned").mapInArrow(tidy(_words), "block long, word long, learned long")
     alike = Window.partitionBy("word")
     counted = words.select("block", "word", F.sum("learned").over(alike).alias("n"), (F.min("block").over(alike) == F.col("block")).alias("is_first"))
     counted = counted.withColumn("is_first", F.col("is_first") & (F.col("n") > 0))
     parts = blocks.drop("words").groupBy("block").cogroup(counted.groupBy("block"))
-    parts.applyInArrow(_sum_up, "doc_id long, n_tokens long, n_known long, logs double, firsts long, learned long").write.parquet(f"{folder}/scores")
+    parts.applyInArrow(_sum_up, "doc_id long, text_hash long, n_tokens long, n_known long, logs double, firsts long, learned long").write.parquet(f"{folder}/scores")
     scores = spark.read.parquet(f"{folder}/scores")
     distinct, total = scores.agg(F.sum("firsts"), F.sum("learned")).first()
     smoothed = F.log10(F.lit((total or 0) + 0.1 * ((distinct or 0) + 1)))
-    return scores.select("doc_id", "n_tokens", "n_known", F.lit(total or 0).cast("long").alias("train_tokens"), (F.col("logs") - F.col("n_tokens") * smoothed).alias("base_score"))
+    return scores.select("doc_id", "text_hash", "n_tokens", "n_known", F.lit(total or 0).cast("long").alias("train_tokens"), (F.col("logs") - F.col("n_tokens") * smoothed).alias("base_score"))

@@ -8,12 +8,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from gridiron.llm import contamination, near_duplicates, token_files, top_k, url_trust
+from gridiron.llm import contamination, near_duplicates, queries, token_files, top_k, url_trust
 from gridiron.llm.components import connected_components
 
 
@@ -136,6 +137,109 @@ def test_pipeline_keeps_clean_documents(spark, small, scratch):
         kept.write.parquet(f"{scratch}/{name}")
         docs = spark.read.parquet(f"{scratch}/{name}")
     odd = spark.createDataFrame([(1, None, None, None, None), (None, "a text", "en", None, 3), (None, "a text", "en", None, 3)], docs.schema)
-    for df in (odd, odd.where("false")):
-        for _, stage in corpus_pipeline.STAGES:
-            assert stage(spark, df, small).count() == df.count()
+    names = {"lang": "spans", "source": "redacted"}  # columns that operators add under the same names
+    for df in (odd, odd.withColumnsRenamed(names).withColumns({"key": F.lit(7), "row": F.lit(8), "quality_score": F.lit("x")}), odd.where("false")):
+        for name, stage in corpus_pipeline.STAGES:
+            kept = stage(spark, df, small)
+            copies = 1 if name == "near_duplicates" and not df.isEmpty() else 0  # one of two equal texts goes, also without ids
+            assert kept.count() == df.count() - copies
+            if name != "tokens":
+                assert kept.columns == df.columns and not kept.drop("n_chars").exceptAll(df.drop("n_chars")).count()
+
+
+def _plain_tiling(item: list[int], text: list[int], least: int) -> int:
+    """Greedy string tiling word by word."""
+    item, text, covered = list(item), list(text), 0
+    while True:
+        size, runs = least, []
+        for a in range(len(item)):
+            for b in range(len(text)):
+                n = 0
+                while a + n < len(item) and b + n < len(text) and item[a + n] == text[b + n] is not None:
+                    n += 1
+                if n >= size:
+                    runs = (runs if n == size else []) + [(a, b)]
+                    size = n
+        if not runs:
+            return covered
+        for a, b in runs:
+            if None not in item[a : a + size] and None not in text[b : b + size]:
+                item[a : a + size] = text[b : b + size] = [None] * size
+                covered += size
+
+
+def test_tiling_equals_plain_greedy_tiling():
+    draw = random.Random(4)
+    for _ in range(150):
+        item, text = ([draw.randint(1, 30) for _ in range(size)] for size in (24, 40))
+        for _ in range(3):
+            at, to, size = draw.randrange(16), draw.randrange(30), draw.randint(3, 8)
+            text[to : to + size] = item[at : at + size]
+        # Distinct words make the order in which equal tiles are taken irrelevant.
+        item = list(dict.fromkeys(item))
+        words = [np.array(w, np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1 << 40) for w in (item, text)]
+        found = contamination.tiled_words(*words)
+        assert found == _plain_tiling(item, text, contamination.TILE_WORDS)
+        assert contamination.most_tiled(words[0], np.unique(contamination._rolling(words[1], 3)), 3) >= found
+
+
+def test_a_common_opening_and_short_items(spark, scratch):
+    opening = "which of the following is true about"
+    items = [(i, f"{opening} " + " ".join(f"i{i}w{k}" for k in range(20))) for i in range(300)] + [(900, "Snow fell."), (901, "yes no maybe so")]
+    docs = [(i, f"{opening} " + " ".join(f"d{i}w{k}" for k in range(50))) for i in range(600)] + [(1000, "and then " + items[5][1]), (1001, "the snow, fell!"), (1002, "snow had fell")]
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = contamination.contaminated(docs, items, f"{scratch}/a").collect()
+    assert {(r.doc_id, r.item_id, r.coverage) for r in found} == {(1000, 5, 1.0), (1001, 900, 1.0)}
+
+
+def test_alike_vectors_share_blocks_that_others_skip(monkeypatch, spark, scratch):
+    """Queries beside one of many clusters read few of the blocks; results stay exact."""
+    monkeypatch.setattr(top_k, "BLOCK", 16)
+    draw = np.random.default_rng(3)
+    vectors = (np.repeat(draw.standard_normal((40, 24)) * 1000, 32, axis=0) + draw.standard_normal((1280, 24)) * 20).astype(int)
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, numbers array<long>").repartition(3)
+    found = {(r.query_id, r["rank"]): r.score for r in top_k.top_k(rows, F.col("vec_id") % 100 == 0, f"{scratch}/k", 5).collect()}
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, np.iinfo(np.int64).min)
+    assert found == {(q, r + 1): s for q in range(0, 1280, 100) for r, s in enumerate(sorted(scores[q].tolist(), reverse=True)[:5])}
+
+    read, product = [], top_k._product
+    monkeypatch.setattr(top_k, "_product", lambda a, b: read.append(len(b)) or product(a, b))
+    parts = [int(name[5:10]) for name in os.listdir(f"{scratch}/k") if name.endswith(".ids")]
+    query = pa.record_batch({"vec_id": pa.array([0]), "numbers": pa.array([vectors[0].tolist()])})
+    list(top_k._search(f"{scratch}/k", sorted(parts), 24, 5)(iter([query])))
+    assert len(read) - 2 * len(parts) < 1280 / 16 / 2
+
+
+def test_names_under_a_registry_do_not_share_distrust(spark, scratch):
+    rules = (("block", "shop.co.uk", "/"), ("block", "bad.com", "/"))
+    hosts = ["shop.co.uk", "good.co.uk", "news.co.uk", "bad.com", "sub.news.co.uk"]
+    pages = spark.createDataFrame([(i, f"http://{h}/", None) for i, h in enumerate(hosts)], "page_id long, url string, html string")
+    got = {r.host: r.verdict for r in url_trust.judge_urls(pages, f"{scratch}/u", rules).collect()}
+    assert got == {"shop.co.uk": "block", "good.co.uk": "allow", "news.co.uk": "allow", "bad.com": "block", "sub.news.co.uk": "allow"}
+
+
+def test_trust_equals_plain_pagerank(spark, scratch):
+    draw = random.Random(9)
+    names = [f"h{i}.com" for i in range(12)]
+    links = {name: [draw.choice(names) for _ in range(4)] for name in names}
+    pages = [(name, "".join(f'<a href="http://{to}/">x</a>' for to in links[name]), {0: "allow", 1: "block"}.get(i)) for i, name in enumerate(names)]
+    got = {r.host: (r.trust, r.distrust) for r in url_trust.host_trust(spark.createDataFrame(pages, "host string, html string, ruled string"), f"{scratch}/h").collect()}
+    step = np.array([[sum(to == b for to in links[a]) * (a != b) for b in names] for a in names], float)
+    for kind, matrix, seed in ((0, step, 0), (1, step.T, 1)):
+        out = matrix.sum(axis=1, keepdims=True)
+        matrix = matrix / np.where(out > 0, out, 1)
+        start = np.eye(12)[seed]
+        score = start
+        for _ in range(60):
+            score = url_trust.DAMPING * score @ matrix + (1 - url_trust.DAMPING) * start
+        assert np.allclose([got.get(name, (0, 0))[kind] for name in names], score, atol=2 * url_trust.TOLERANCE)
+
+
+def test_one_row_of_probabilities_for_each_document(spark, scratch):
+    """Repeated ids, repeated rows and rows without an id or text."""
+    rows = [(1, "one two"), (1, "one three"), (1, "one three"), (None, "one two"), (None, None), (2, ""), (3, "two two two")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = queries.document_probabilities(spark, scratch).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in got) == [(0, 1), (0, 3), (1, 3), (1, 3), (1, 3), (2, 1), (3, 4)]
+    assert all(r.score < 0 and r.base_score < 0 for r in got)

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -180,3 +181,13 @@ def test_word_scores_match_plain_counting(odd, scratch):
     got = word_model.word_scores(odd, trained, scratch + "/w").collect()
     assert sorted((str(r.doc_id), r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4)) for r in got) == expected
     assert word_model.word_scores(odd.where("false"), trained, scratch + "/e").count() == 0
+
+
+def test_long_texts_full_of_secrets_take_seconds(spark):
+    # Invented secrets.
+    secrets = " ".join(f'token = "{i:032x}"' for i in range(0x9F3B1C77A0DE, 0x9F3B1C77A0DE + 20_000))
+    texts = [secrets, "token = 4be01d93c7f85a22" + "_" * 100_000, "_" * 100_000, "a@b.co " * 20_000 + secrets[:100_000]]
+    started = time.monotonic()
+    found = personal_data._spans(personal_data.train_secret_model(), pa.array(texts))
+    assert time.monotonic() - started < 20
+    assert len(found[0]) > 19_000 and all(texts[0][a:b].isalnum() for kind, a, b in found[0] if kind == "secret")
