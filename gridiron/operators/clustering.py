@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridiron.functions.numbers import zero_filled
@@ -69,17 +69,17 @@ def fit_kmeans_nonempty(
 
     A cluster can only be filled when the rows hold at least ``k`` distinct
     points; that is checked (with a ``limit``, so the check stays cheap) only
-    when a fit leaves a cluster empty.
+    when a fit leaves a cluster empty.  With enough points and no full set of
+    clusters after all attempts it is an error.
     """
-    model = fit_kmeans(z, columns, k, seed, **options)
-    for attempt in range(1, attempts):
+    for attempt in range(attempts):
+        model = fit_kmeans(z, columns, k, seed + attempt, **options)
         sizes = model.summary.clusterSizes
         if len(sizes) >= k and min(sizes) > 0:
             return model
         if z.select(*columns).distinct().limit(k).count() < k:
             return model
-        model = fit_kmeans(z, columns, k, seed + attempt, **options)
-    return model
+    raise RuntimeError(f"k-means with k={k} left a cluster empty in {attempts} attempts; try another seed")
 
 
 def _with_labels(z: DataFrame, columns: list[str], model: KMeansModel | None) -> DataFrame:
@@ -106,7 +106,7 @@ def elbow(
     ks: list[int],
     seed: int = 0,
     max_iter: int = 2000,
-    tol: float = 1e-4,
+    tol: float = 0.0,
     parallel: int = 4,
     fitted: dict[int, KMeansModel] | None = None,
 ) -> list[tuple[int, int, float]]:
@@ -116,8 +116,8 @@ def elbow(
     ``fitted`` is not trained again.  Unless ``z`` is persisted already, its
     columns are, once for all fits, and released afterwards; each k costs its
     training passes plus one pass for the inertia of the final labels.
-    Training stops once no centre moves more than ``tol``: the curve only
-    needs each k's cost, not exact labels.  Up to ``parallel`` fits run at
+    Training stops once no centre moves more than ``tol``; with 0, every
+    result is a fixed point.  Up to ``parallel`` fits run at
     once; each keeps its own cached copy of the training vectors while it
     runs (MLlib trains fastest on its own deserialized copy), so ``parallel``
     bounds that memory.
@@ -130,7 +130,7 @@ def elbow(
             mean = cached.agg(*[F.avg(c).alias(c) for c in columns]).first()
             model, centers = None, [[float(mean[c] or 0.0) for c in columns]]
         else:
-            model = fitted[k] if k in fitted else fit_kmeans(cached, columns, k, seed, max_iter, tol)
+            model = fitted[k] if k in fitted else fit_kmeans_nonempty(cached, columns, k, seed, max_iter=max_iter, tol=tol)
             centers = [list(map(float, c)) for c in model.clusterCenters()]
         labelled = _with_labels(cached, columns, model)
         row = labelled.agg(
@@ -149,6 +149,27 @@ def elbow(
             cached.unpersist()
 
 
+def separation(z: DataFrame, columns: list[str], model: KMeansModel) -> tuple[list[Row], float]:
+    """Each cluster's size and centre, by the first column, and the mean silhouette of all rows (squared distances).
+
+    A row's mean squared distance to a cluster's rows is its squared distance
+    to their mean plus their variance.  So two passes with sums per cluster
+    give the same as comparing every row with every other.
+    """
+    labelled = _with_labels(z, columns, model)
+    spread = sum(F.var_pop(c) for c in columns).alias("spread")
+    clusters = labelled.groupBy("_c").agg(F.count(F.lit(1)).alias("games"), *[F.avg(c).alias(c) for c in columns], spread).collect()
+    clusters.sort(key=lambda r: tuple(r[c] for c in columns))
+    if len(clusters) < 2:
+        return clusters, 0.0
+    distance = {r["_c"]: sum((F.col(c) - r[c]) ** 2 for c in columns) + r["spread"] for r in clusters}
+    own = F.coalesce(*[F.when(F.col("_c") == r["_c"], distance[r["_c"]] * (r["games"] / (r["games"] - 1))) for r in clusters if r["games"] > 1], F.lit(None))
+    other = F.least(F.lit(float("inf")), *[F.when(F.col("_c") != label, d) for label, d in distance.items()])
+    rows = labelled.select(own.alias("own"), other.alias("other"))
+    silhouette = F.coalesce(F.try_divide(F.col("other") - F.col("own"), F.greatest("own", "other")), F.lit(0.0))
+    return clusters, float(rows.agg(F.avg(silhouette)).first()[0])
+
+
 def assign(df: DataFrame, model: KMeansModel, columns: list[str], order_by: int = 0, alias: str = "cluster") -> DataFrame:
     """Label rows with their nearest centre, clusters renumbered by centre order.
 

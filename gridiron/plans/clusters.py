@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridiron.operators.clustering import (
     assign,
@@ -12,10 +13,13 @@ from gridiron.operators.clustering import (
     cluster_profiles,
     elbow,
     fit_kmeans_nonempty,
+    separation,
     standardize,
 )
-from gridiron.plans.inputs import cleaned
+from gridiron.operators.similar import nearest_others
+from gridiron.plans.inputs import cleaned, current
 from gridiron.plans.storage import run_folder
+from gridiron.sources.parallel import for_each
 
 FEATURES = ["passing_yards", "td_passes", "ints", "passer_rating", "rushing_yards"]
 Z_FEATURES = ["z_" + c for c in FEATURES]
@@ -42,6 +46,40 @@ def kmeans_elbow(spark: SparkSession, root: str, max_k: int = 10, seed: int = 0)
     return spark.createDataFrame(rows, "k int, clusters int, inertia double")
 
 
+def choose_cluster_count(spark: SparkSession, root: str, max_k: int = 10, seed: int = 0) -> DataFrame:
+    """How well k = 2..max_k clusters of quarterback games separate, with every cluster's size and centre.
+
+    ``silhouette`` is the mean over all games: near 1 where clusters lie apart,
+    near 0 where they touch.  ``chosen`` marks the k with the highest.
+    """
+    z = standardized_qb_features(spark, root).select(*Z_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ks = range(2, max_k + 1) if not z.isEmpty() else []
+        found = dict(zip(ks, for_each(ks, lambda k: separation(z, Z_FEATURES, fit_kmeans_nonempty(z, Z_FEATURES, k, seed)), threads=4)))
+    finally:
+        z.unpersist()
+    best = max(found, key=lambda k: (found[k][1], -k), default=None)
+    rows = [
+        (k, number, cluster["games"], *[cluster[c] for c in Z_FEATURES], silhouette, k == best)
+        for k, (clusters, silhouette) in found.items()
+        for number, cluster in enumerate(clusters)
+    ]
+    centre = ", ".join(f"{c} double" for c in Z_FEATURES)
+    return spark.createDataFrame(rows, f"k int, cluster int, games bigint, {centre}, silhouette double, chosen boolean")
+
+
+def similar_quarterbacks(spark: SparkSession, root: str, k: int = 5, out: str | None = None) -> DataFrame:
+    """For every quarterback, the ``k`` others whose average game is most alike in the five clustering stats.
+
+    Games count once, by their current row, and only if the player appeared.
+    Each mean is standardized over all players before distances are taken.
+    """
+    games = current(spark, root, "qb_game_logs", ["games_played", *FEATURES]).where("games_played = 1")
+    players = cluster_features(games, FEATURES, keep=["player_id"]).groupBy("player_id").agg(*[F.avg(c).alias(c) for c in FEATURES])
+    points = standardize(players, FEATURES, keep=["player_id"])
+    return nearest_others(points, "player_id", Z_FEATURES, k, run_folder(spark, "similar_quarterbacks", out))
+
+
 def qb_performance_clusters(
     spark: SparkSession, root: str, k: int = 3, seed: int = 0, out: str | None = None, with_elbow: bool = True
 ) -> DataFrame:

@@ -12,10 +12,13 @@ A batch becomes visible only when its commit record is written to
 ``<out>/_commits``: the latest ``loaded_at`` consumed and the manifest
 naming the current batch folder of every (table, season).  A restarted load
 reads the last commit and continues after its high-water mark; an
-uncommitted batch is simply redone.  One small aggregate over the rows not
-yet consumed plans the run (which seasons each batch touches and how many
-rows it holds); only that plan and the manifest, a few hundred numbers,
-reach the driver.
+uncommitted batch is simply redone.
+
+Rows may also arrive late, with a ``loaded_at`` up to the mark.  Then a season
+has more rows up to the mark than were read of it, and a first batch merges
+that season again.  One aggregate over two columns of the tables finds these
+seasons and plans the other batches; only its result and the manifest, a few
+hundred numbers, reach the driver.
 """
 
 from __future__ import annotations
@@ -74,19 +77,12 @@ def _after(df: DataFrame, hwm: int | None) -> DataFrame:
 
 
 def _plan(sources: dict[str, DataFrame], years_per_batch: float, hwm: int | None) -> list[Row]:
-    """``(t, period, season, n, last)`` for the input not yet consumed: rows and their latest ``loaded_at`` by batch.
-
-    One small aggregate.  Rows up to the high-water mark are filtered on
-    ``loaded_at``, which the Parquet scan can skip by row-group statistics,
-    so a resumed run plans only new data.
-    """
+    """``(t, period, season, n, last)``: rows and their latest ``loaded_at`` by batch; rows up to the mark have no period."""
     micros = F.unix_micros("loaded_at")
-    period = F.floor(micros / int(years_per_batch * YEAR_MICROS)).alias("period")
-    pending = reduce(
-        DataFrame.unionByName,
-        [_after(df, hwm).select(F.lit(t).alias("t"), period, "season", micros.alias("micros")) for t, df in sources.items()],
-    )
-    return pending.groupBy("t", "period", "season").agg(F.count(F.lit(1)).alias("n"), F.max("micros").alias("last")).collect()
+    period = F.floor(micros / int(years_per_batch * YEAR_MICROS))
+    period = (period if hwm is None else F.when(micros > hwm, period)).alias("period")
+    rows = reduce(DataFrame.unionByName, [df.select(F.lit(t).alias("t"), period, "season", micros.alias("micros")) for t, df in sources.items()])
+    return rows.groupBy("t", "period", "season").agg(F.count(F.lit(1)).alias("n"), F.max("micros").alias("last")).collect()
 
 
 def _stored_schema(table: str) -> StructType:
@@ -145,22 +141,25 @@ def incremental_game_log_load(
 
     ``max_batches`` stops after that many batches in this call (a later call
     with the same ``out`` resumes, and takes in rows that have arrived since).
-    Rows must arrive in ``loaded_at`` order from call to call.  Returns per (table_name, season) the
+    Rows may arrive in any order of ``loaded_at`` from call to call.  Returns per (table_name, season) the
     stored distinct games and the input rows consumed so far.
     """
     base = run_folder(spark, "incremental_game_log_load", out)
     sources = {t: read_table(spark, root, t) for t in TABLES}
     batch, hwm, manifest = _last_commit(spark, base)
     plan = _plan(sources, years_per_batch, hwm)
-    for period in sorted({r["period"] for r in plan})[:max_batches]:
+    late = [r for r in plan if r["period"] is None and r["n"] != manifest.get((r["t"], r["season"]), (0, 0))[1]]
+    periods = sorted({r["period"] for r in plan} - {None})
+    for own in [*([late] if late else []), *[[r for r in plan if r["period"] == period] for period in periods]][:max_batches]:
         batch += 1
-        own = [r for r in plan if r["period"] == period]
-        last = max(r["last"] for r in own)
-        new = {t: _after(df, hwm).where(F.col("loaded_at") <= F.timestamp_micros(F.lit(last))) for t, df in sources.items()}
+        last = hwm if own is late else max(r["last"] for r in own)
+        new = {t: (df if own is late else _after(df, hwm)).where(F.col("loaded_at") <= F.timestamp_micros(F.lit(last))) for t, df in sources.items()}
+        if own is late:
+            new = {t: df.where(F.col("season").isin([r["season"] for r in late if r["t"] == t])) for t, df in new.items()}
         # The three tables merge independently: run them side by side.
         for_each(TABLES, lambda t: _merge_batch(spark, base, new[t], t, sorted(r["season"] for r in own if r["t"] == t), manifest, batch))
-        read = {(r["t"], r["season"]): r["n"] for r in own}
-        manifest = manifest | {key: (batch, manifest.get(key, (batch, 0))[1] + n) for key, n in read.items()}
+        before = {} if own is late else {key: n for key, (_, n) in manifest.items()}
+        manifest = manifest | {(r["t"], r["season"]): (batch, before.get((r["t"], r["season"]), 0) + r["n"]) for r in own}
         hwm = last
         _commit(spark, base, batch, hwm, manifest)
     return _summary(spark, base, manifest)

@@ -5,7 +5,17 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from gridiron.plans.clusters import FEATURES, Z_FEATURES, kmeans_elbow, qb_performance_clusters, standardized_qb_features
+from gridiron.operators.clustering import fit_kmeans_nonempty, separation
+from gridiron.operators.similar import nearest_others
+from gridiron.plans.clusters import (
+    FEATURES,
+    Z_FEATURES,
+    choose_cluster_count,
+    kmeans_elbow,
+    qb_performance_clusters,
+    similar_quarterbacks,
+    standardized_qb_features,
+)
 
 
 def _lloyd_best(z: np.ndarray, k: int, restarts: int = 8, seed: int = 1) -> float:
@@ -119,3 +129,54 @@ def test_clustering_job_reuses_its_model_for_the_elbow(spark, small, scratch, mo
     assert sorted(fits) == list(range(2, 11))
     curve = {r.k: r for r in spark.read.parquet(f"{scratch}/elbow").collect()}
     assert curve[3].clusters == 3 and curve[4].inertia < curve[3].inertia < curve[2].inertia
+
+
+def test_separation_equals_the_plain_silhouette(spark):
+    draw = np.random.default_rng(1)
+    points = np.concatenate([draw.standard_normal((40, 2)) + c for c in ([0, 0], [4, 1], [0, 6])] + [[[50.0, 50.0]]])
+    z = spark.createDataFrame(points.tolist(), "a double, b double")
+    model = fit_kmeans_nonempty(z, ["a", "b"], 4)
+    clusters, found = separation(z, ["a", "b"], model)
+    centres = np.array([[c.a, c.b] for c in clusters])
+    label = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert [c.games for c in clusters] == np.bincount(label).tolist()
+    far, own = ((points[:, None] - points) ** 2).sum(axis=2), []
+    for i in range(len(points)):
+        alike = (label == label[i]) & (np.arange(len(points)) != i)
+        a, b = far[i, alike].mean() if alike.any() else None, min(far[i, label == j].mean() for j in range(4) if j != label[i])
+        own.append((b - a) / max(a, b) if alike.any() else 0)
+    assert found == pytest.approx(np.mean(own), rel=1e-9)
+
+
+def test_cluster_counts(spark, small):
+    rows = choose_cluster_count(spark, small, max_k=5).collect()
+    games = standardized_qb_features(spark, small).count()
+    for k in range(2, 6):
+        own = [r for r in rows if r.k == k]
+        assert [r.cluster for r in own] == list(range(k)) and sum(r.games for r in own) == games
+        assert [r.z_passing_yards for r in own] == sorted(r.z_passing_yards for r in own)
+    best = max(r.silhouette for r in rows)
+    assert {r.k for r in rows if r.chosen} == {min(r.k for r in rows if r.silhouette == best)}
+
+
+def test_nearest_others_equal_brute_force(spark, scratch, monkeypatch):
+    """Several boxes, a mass of equal points and repeated distances."""
+    monkeypatch.setattr("gridiron.operators.similar.BOX", 60)
+    draw = np.random.default_rng(7)
+    points = np.concatenate([draw.standard_normal((700, 3)), np.zeros((300, 3)), draw.integers(0, 3, (200, 3))]).astype(float)
+    table = spark.createDataFrame([(i, *p) for i, p in enumerate(points.tolist())], "id_ long, x double, y double, w double")
+    found = nearest_others(table, "id_", ["x", "y", "w"], 5, f"{scratch}/a").toPandas().sort_values(["id_", "rank"])
+    far = np.sqrt(((points[:, None] - points) ** 2).sum(axis=2))
+    assert len(found) == 5 * len(points) and (found.id_ != found.similar_id).all() and not found.duplicated(["id_", "similar_id"]).any()
+    assert np.allclose(found.distance, far[found.id_, found.similar_id])
+    np.fill_diagonal(far, np.inf)
+    assert np.allclose(found.distance.to_numpy().reshape(-1, 5), np.sort(far, axis=1)[:, :5])
+    few = nearest_others(table.limit(3), "id_", ["x", "y", "w"], 5, f"{scratch}/b")
+    assert few.count() == 6
+    assert nearest_others(table.limit(0), "id_", ["x", "y", "w"], 5, f"{scratch}/c").count() == 0
+
+
+def test_similar_quarterbacks(spark, small):
+    found = similar_quarterbacks(spark, small).toPandas()
+    assert (found.groupby("player_id").size() == min(5, found.player_id.nunique() - 1)).all()
+    assert found.sort_values(["player_id", "rank"]).groupby("player_id").distance.is_monotonic_increasing.all()

@@ -171,3 +171,20 @@ def test_game_logs_that_arrive_later_are_corrected(spark, small, scratch):
     for t, mine in applied_game_logs(spark, f"{scratch}/m").items():
         ref = applied_game_logs(spark, f"{scratch}/once")[t].select(*mine.columns)
         assert mine.exceptAll(ref).count() == 0 and ref.exceptAll(mine).count() == 0
+
+
+def test_incremental_load_takes_in_late_rows(spark, small, scratch):
+    """Rows that arrive after a batch with an equal or older ``loaded_at`` are read, merged and counted."""
+    tables = ("qb_game_logs", "rb_game_logs", "wr_game_logs")
+    full = {t: spark.read.schema(TABLE_SCHEMAS[t]).parquet(f"{small}/{t}.parquet") for t in tables}
+    arrives = F.pmod(F.xxhash64("player_id", "game_date"), F.lit(3))
+    for part in range(3):
+        for t in tables:
+            full[t].where(arrives == part).write.mode("append").parquet(f"{scratch}/{t}.parquet")
+        summary = incremental_game_log_load(spark, scratch, out=f"{scratch}/inc", years_per_batch=20, max_batches=1 if part == 1 else None)
+    assert summary.agg(F.sum("rows_read")).first()[0] == sum(df.count() for df in full.values())
+    dedupe_game_logs(spark, small, out=f"{scratch}/dd")
+    for table, stored in stored_tables(spark, f"{scratch}/inc").items():
+        ref = spark.read.parquet(f"{scratch}/dd/{table}")
+        mine = stored.select(*ref.columns)
+        assert mine.exceptAll(ref).count() == 0 and ref.exceptAll(mine).count() == 0
