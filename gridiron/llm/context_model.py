@@ -106,10 +106,10 @@ class ContextModel:
         """
         spark, folder = self.counts.sparkSession, f"{self.folder}/{uuid.uuid4().hex}"
         full = self.counts.select("path", "n").union(paths.select("path", F.lit(0).cast("long"))).groupBy("path").agg(F.sum("n").alias("n"))
-        full.write.parquet(f"{folder}/longest")
+        full.write.parquet(f"{folder}/longest", compression="zstd")
         longest = spark.read.parquet(f"{folder}/longest")
         sizes = F.explode(F.array(*[F.struct(F.lit(size).alias("size"), _last(F.col("path"), size + 1).alias("path")) for size in range(ORDER)]))
-        longest.select(sizes.alias("p"), "n").groupBy("p.size", "p.path").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/shorter")
+        longest.select(sizes.alias("p"), "n").groupBy("p.size", "p.path").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/shorter", compression="zstd")
         shorter = spark.read.parquet(f"{folder}/shorter")
         together = Window.partitionBy(F.shiftrightunsigned("path", 8))
         seen = F.col("n") > 0
@@ -123,7 +123,7 @@ class ContextModel:
             excluded = F.sum(F.when(seen, F.col("parent.n")).otherwise(0)).over(together)
             rows = rows.select("path", "n", "parent", total.alias("total"), distinct.alias("distinct"), excluded.alias("excluded"))
             found = rows.select("path", "n", "total", "distinct", _chance("parent", F.col("distinct"), F.col("excluded")).alias("shorter"))
-        found.select("path", F.struct("n", "total", "distinct", "shorter").alias("own")).select("path", _chance("own", F.lit(0), F.lit(0)).alias("log10")).write.parquet(f"{folder}/chances")
+        found.select("path", F.struct("n", "total", "distinct", "shorter").alias("own")).select("path", _chance("own", F.lit(0), F.lit(0)).alias("log10")).write.parquet(f"{folder}/chances", compression="zstd")
         return spark.read.parquet(f"{folder}/chances")
 
     def log10(self, paths: np.ndarray) -> np.ndarray:
@@ -140,7 +140,7 @@ def train_context_model(texts: DataFrame, folder: str) -> ContextModel:
     ``folder``, which must be new and on storage that all executors share.
     """
     counted = texts.select(F.col("text").cast("string").alias("text")).mapInArrow(tidy(_count), "path long, n long")
-    counted.groupBy("path").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/paths")
+    counted.groupBy("path").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/paths", compression="zstd")
     return ContextModel(texts.sparkSession.read.parquet(f"{folder}/paths"), folder)
 
 
@@ -188,7 +188,7 @@ def score_texts(docs: DataFrame, model: ContextModel, keep_text: bool = True) ->
     spark, folder = docs.sparkSession, f"{model.folder}/{uuid.uuid4().hex}"
     docs = docs.drop("log10_probability").withColumn("text", F.col("text").cast("string"))
     kept = StructType([f for f in docs.schema.fields if keep_text or f.name != "text"])
-    docs.mapInArrow(tidy(_pack), "block long, rows binary, paths array<long>").write.parquet(f"{folder}/blocks")
+    docs.mapInArrow(tidy(_pack), "block long, rows binary, paths array<long>").write.parquet(f"{folder}/blocks", compression="zstd")
     blocks = spark.read.parquet(f"{folder}/blocks")
     asked = blocks.where("paths is not null").select("block", F.explode("paths").alias("path"))
     chances = asked.join(model.chances(asked), "path").select(F.col("block").alias("asker"), "path", F.col("log10").cast("float").alias("log10"))

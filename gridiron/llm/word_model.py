@@ -91,14 +91,14 @@ def word_scores(docs: DataFrame, trained: Column, folder: str) -> DataFrame:
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(trained, F.lit(False)).alias("trained"))
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
-    rows.mapInArrow(tidy(_blocks), "block long, words binary, learned binary, word binary, times binary, ends binary, doc_ids array<long>, text_hashes array<long>").write.parquet(f"{folder}/blocks")
+    rows.mapInArrow(tidy(_blocks), "block long, words binary, learned binary, word binary, times binary, ends binary, doc_ids array<long>, text_hashes array<long>").write.parquet(f"{folder}/blocks", compression="zstd")
     blocks = spark.read.parquet(f"{folder}/blocks")
     words = blocks.select("block", "words", "learned").mapInArrow(tidy(_words), "block long, word long, learned long")
     alike = Window.partitionBy("word")
     counted = words.select("block", "word", F.sum("learned").over(alike).alias("n"), (F.min("block").over(alike) == F.col("block")).alias("is_first"))
     counted = counted.withColumn("is_first", F.col("is_first") & (F.col("n") > 0))
     parts = blocks.drop("words").groupBy("block").cogroup(counted.groupBy("block"))
-    parts.applyInArrow(_sum_up, "doc_id long, text_hash long, n_tokens long, n_known long, logs double, firsts long, learned long").write.parquet(f"{folder}/scores")
+    parts.applyInArrow(_sum_up, "doc_id long, text_hash long, n_tokens long, n_known long, logs double, firsts long, learned long").write.parquet(f"{folder}/scores", compression="zstd")
     scores = spark.read.parquet(f"{folder}/scores")
     distinct, total = scores.agg(F.sum("firsts"), F.sum("learned")).first()
     smoothed = F.log10(F.lit((total or 0) + 0.1 * ((distinct or 0) + 1)))
