@@ -13,7 +13,7 @@ NEEDS_PYTHON = {"name_variants"}
 WRITERS = {
     "ingest_game_logs", "dedupe_game_logs", "qb_performance_clusters", "merge_stat_corrections",
     "incremental_game_log_load", "stream_dedupe_corrections", "corrections_per_day",
-    "streaming_passing_leaders", "kmeans_elbow", "outcome_classifier", "passer_rating_model",
+    "streaming_passing_leaders", "kmeans_elbow", "outcome_classifier", "passer_rating_model", "live_form_alerts",
 }
 
 
