@@ -1,25 +1,49 @@
-"""k-means segmentation of game rows on standardized features (MLlib).
+"""k-means segmentation of game rows on standardized features.
 
 Features are standardized with one aggregation pass (population mean and
-deviation; a constant feature becomes 0) and clustered with MLlib's
-distributed ``KMeans``.  Training runs to an exact fixed point (``tol=0``):
-each returned mean is the mean of its members and every row is labelled with
-its nearest mean.  Inertia is recomputed from the final model in one pass
-rather than taken from the training loop.
+deviation; a constant feature becomes 0).  MLlib's ``KMeans`` clusters them, or
+a bounded sample of them if there are many.  From a sample's centres, all rows
+are brought to a fixed point: each returned mean is the mean of its members and
+every row is labelled with its nearest mean.
+
+Near a fixed point, only rows about as near to another centre can still change
+cluster.  So each round passes over all rows once for every cluster's sums,
+moves the centres with those few rows alone until they rest, and then checks
+all rows again.  A few rounds replace hundreds of passes over the whole table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridiron.functions.numbers import zero_filled
 
+#: Rows that MLlib clusters at most; of more rows, it gets a sample.
+SAMPLE = 50_000
+#: About as many rows are moved between clusters by one task, in a round.
+NEAR = 500_000
+#: A sample's centres need not come to rest: training on it ends once none moves more than this.
+START = 0.01
+#: Centres that move less have only been rounded.
+REST = 1e-10
+
+
+class Clusters(NamedTuple):
+    """A fitted clustering: every cluster's centre and number of rows."""
+
+    centers: list[list[float]]
+    sizes: list[int]
+
 
 def cluster_features(df: DataFrame, columns: list[str], keep: list[str] = ("name",)) -> DataFrame:
     """``keep`` plus each feature as a double, anything that is not a number as 0."""
@@ -46,25 +70,101 @@ def _vectors(df: DataFrame, columns: list[str]) -> Column:
     return array_to_vector(F.array(*[F.col(c) for c in columns]))
 
 
+def _measured(z: DataFrame, columns: list[str], centers: list[list[float]]) -> DataFrame:
+    """Rows with the number of their nearest centre (``_c``, the first of equals), and the squared distances to all."""
+    apart = [[F.col(c) - F.lit(float(v)) for c, v in zip(columns, centre)] for centre in centers]
+    z = z.select("*", *[sum(d * d for d in own).alias(f"_d_{i}") for i, own in enumerate(apart)])
+    z = z.withColumn("_nearest", F.least(F.lit(float("inf")), *[f"_d_{i}" for i in range(len(centers))]))
+    return z.withColumn("_c", F.coalesce(*[F.when(F.col(f"_d_{i}") == F.col("_nearest"), i) for i in range(len(centers))], F.lit(0)))
+
+
+def _settle(centers: np.ndarray, sizes: np.ndarray, sums: np.ndarray, share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Move some rows between clusters until the centres rest.
+
+    ``sizes`` and ``sums`` are those of the clusters' other rows, which stay.
+    Also returns how much farther than the nearest centre the next one is, at most, for ``share`` of the rows.
+    """
+
+    def distances(rows: np.ndarray, centers: np.ndarray) -> np.ndarray:
+        return (centers**2).sum(axis=1)[:, None] - 2 * (centers @ rows)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [np.array([c.to_numpy(zero_copy_only=False) for c in batch.columns], float) for batch in batches if batch.num_rows]
+        rows = np.concatenate(parts, axis=1) if parts else np.empty((centers.shape[1] + 1, 0))
+        rows, copies, now, label = rows[:-1], rows[-1], centers, None
+        while True:
+            nearest = distances(rows, now).argmin(axis=0)
+            if label is not None and (nearest == label).all():
+                break
+            label = nearest
+            own = sizes + np.bincount(label, copies, len(now))
+            total = sums + np.array([np.bincount(label, row * copies, len(now)) for row in rows]).T
+            moved = np.where(own[:, None] > 0, total / np.maximum(own, 1)[:, None], now)
+            if np.abs(moved - now).max() <= REST:
+                break
+            now = moved
+        two = np.sqrt(np.maximum(np.partition(distances(rows, now), 1, axis=0)[:2] + (rows**2).sum(axis=0), 0))
+        gap = float(np.quantile(two[1] - two[0], share)) if rows.shape[1] else 0.0
+        yield pa.record_batch({"centers": pa.array([now.ravel()]), "gap": pa.array([gap])})
+
+    return run
+
+
+def _fixed_point(z: DataFrame, columns: list[str], count: int, centers: np.ndarray, seed: int, max_iter: int, tol: float) -> Clusters:
+    """Move centres that a sample gave until they are the means of all rows nearest to them."""
+    none, share = np.zeros(len(centers)), min(1.0, NEAR / count)
+
+    def settled(rows: DataFrame, *others: np.ndarray) -> tuple[np.ndarray, float]:
+        found = rows.repartition(1).mapInArrow(_settle(centers, *others, share), "centers array<double>, gap double").first()
+        return np.array(found["centers"]).reshape(centers.shape), found["gap"]
+
+    centers, gap = settled(z.sample(share, seed).withColumn("copies", F.lit(1.0)), none, np.zeros(centers.shape))
+    for _ in range(max_iter):
+        rows = _measured(z, columns, centers.tolist())
+        second = F.least(F.lit(float("inf")), *[F.when(F.col("_c") != i, F.col(f"_d_{i}")) for i in range(len(centers))])
+        rows = rows.withColumn("near", F.sqrt(second) - F.sqrt("_nearest") < gap)
+        sizes, sums, near = np.zeros((2, len(centers))), np.zeros((2, *centers.shape)), F.col("near").cast("int")
+        for row in rows.groupBy("_c", near.alias("near")).agg(F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in columns]).collect():
+            sizes[row["near"], row["_c"]], sums[row["near"], row["_c"]] = row["rows"], [row[c] for c in columns]
+        total = sizes.sum(axis=0)
+        means = np.where(total[:, None] > 0, sums.sum(axis=0) / np.maximum(total, 1)[:, None], centers)
+        if np.abs(means - centers).max() <= max(tol, REST):
+            return Clusters(means.tolist(), total.astype(int).tolist())
+        centers = means
+        if sizes[1].sum() > 4 * NEAR:
+            gap /= 4
+        else:  # equal rows go together, so that a mass of them is one
+            centers, _ = settled(rows.where("near").groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias("copies")), sizes[0], sums[0])
+    raise RuntimeError(f"k-means with k={len(centers)} has not converged after {max_iter} passes; raise max_iter")
+
+
 def fit_kmeans(
     z: DataFrame, columns: list[str], k: int, seed: int = 0, max_iter: int = 2000, tol: float = 0.0
-) -> KMeansModel:
+) -> Clusters:
     """Fit k-means (k >= 2) on the standardized columns.
 
-    With ``tol=0`` training stops only when no centre moves, i.e. at a fixed
-    point of Lloyd's iteration; not getting there in ``max_iter`` passes is an error.
+    With ``tol=0`` the result is a fixed point of Lloyd's iteration; not
+    getting there in ``max_iter`` passes is an error.  Of more than ``SAMPLE``
+    rows a sample gives the first centres.  ``z`` is read several times then, so persist it.
     """
-    data = z.select(_vectors(z, columns).alias("features"))
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="cluster")
+    z = z.select(*columns)
+    count = z.count()
+    whole = count <= SAMPLE
+    some = z if whole else z.sample(SAMPLE / count, seed).repartition(2)
+    data = some.select(_vectors(z, columns).alias("features"))
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol if whole else max(tol, START), featuresCol="features", predictionCol="cluster")
     model = km.fit(data)
     if model.summary.numIter >= max_iter:
         raise RuntimeError(f"k-means with k={k} has not converged after {max_iter} passes; raise max_iter")
-    return model
+    centers = np.array(model.clusterCenters(), float)
+    if whole or len(centers) < 2:
+        return Clusters(centers.tolist(), list(model.summary.clusterSizes))
+    return _fixed_point(z, columns, count, centers, seed, max_iter, tol)
 
 
 def fit_kmeans_nonempty(
     z: DataFrame, columns: list[str], k: int, seed: int = 0, attempts: int = 5, **options
-) -> KMeansModel:
+) -> Clusters:
     """:func:`fit_kmeans`, refitting with the next seed while a cluster is empty.
 
     A cluster can only be filled when the rows hold at least ``k`` distinct
@@ -74,20 +174,18 @@ def fit_kmeans_nonempty(
     """
     for attempt in range(attempts):
         model = fit_kmeans(z, columns, k, seed + attempt, **options)
-        sizes = model.summary.clusterSizes
-        if len(sizes) >= k and min(sizes) > 0:
+        if len(model.sizes) >= k and min(model.sizes) > 0:
             return model
         if z.select(*columns).distinct().limit(k).count() < k:
             return model
     raise RuntimeError(f"k-means with k={k} left a cluster empty in {attempts} attempts; try another seed")
 
 
-def _with_labels(z: DataFrame, columns: list[str], model: KMeansModel | None) -> DataFrame:
-    """Rows with MLlib's nearest-centre label (``_c``); k = 1 labels every row 0."""
+def _with_labels(z: DataFrame, columns: list[str], model: Clusters | None) -> DataFrame:
+    """Rows with their nearest centre's number (``_c``); k = 1 labels every row 0."""
     if model is None:
         return z.withColumn("_c", F.lit(0))
-    data = z.withColumn("features", _vectors(z, columns))
-    return model.setPredictionCol("_c").transform(data).drop("features")
+    return _measured(z, columns, model.centers).select(*z.columns, "_c")
 
 
 def _centre_array(centers: list[list[float]]) -> Column:
@@ -108,7 +206,7 @@ def elbow(
     max_iter: int = 2000,
     tol: float = 0.0,
     parallel: int = 4,
-    fitted: dict[int, KMeansModel] | None = None,
+    fitted: dict[int, Clusters] | None = None,
 ) -> list[tuple[int, int, float]]:
     """``(k, clusters, inertia)`` for each k.
 
@@ -117,10 +215,7 @@ def elbow(
     columns are, once for all fits, and released afterwards; each k costs its
     training passes plus one pass for the inertia of the final labels.
     Training stops once no centre moves more than ``tol``; with 0, every
-    result is a fixed point.  Up to ``parallel`` fits run at
-    once; each keeps its own cached copy of the training vectors while it
-    runs (MLlib trains fastest on its own deserialized copy), so ``parallel``
-    bounds that memory.
+    result is a fixed point.  Up to ``parallel`` fits run at once.
     """
     fitted = fitted or {}
     cached = z if z.is_cached else z.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
@@ -131,7 +226,7 @@ def elbow(
             model, centers = None, [[float(mean[c] or 0.0) for c in columns]]
         else:
             model = fitted[k] if k in fitted else fit_kmeans_nonempty(cached, columns, k, seed, max_iter=max_iter, tol=tol)
-            centers = [list(map(float, c)) for c in model.clusterCenters()]
+            centers = [list(c) for c in model.centers]
         labelled = _with_labels(cached, columns, model)
         row = labelled.agg(
             F.sum(squared_distance(columns, centers)).alias("inertia"),
@@ -149,7 +244,7 @@ def elbow(
             cached.unpersist()
 
 
-def separation(z: DataFrame, columns: list[str], model: KMeansModel) -> tuple[list[Row], float]:
+def separation(z: DataFrame, columns: list[str], model: Clusters) -> tuple[list[Row], float]:
     """Each cluster's size and centre, by the first column, and the mean silhouette of all rows (squared distances).
 
     A row's mean squared distance to a cluster's rows is its squared distance
@@ -170,13 +265,13 @@ def separation(z: DataFrame, columns: list[str], model: KMeansModel) -> tuple[li
     return clusters, float(rows.agg(F.avg(silhouette)).first()[0])
 
 
-def assign(df: DataFrame, model: KMeansModel, columns: list[str], order_by: int = 0, alias: str = "cluster") -> DataFrame:
+def assign(df: DataFrame, model: Clusters, columns: list[str], order_by: int = 0, alias: str = "cluster") -> DataFrame:
     """Label rows with their nearest centre, clusters renumbered by centre order.
 
     Labels ``0, 1, ...`` follow the ascending value of coordinate
     ``order_by`` of the centres.
     """
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
+    centers = [list(c) for c in model.centers]
     rank = sorted(range(len(centers)), key=lambda i: centers[i][order_by])
     relabel = F.array(*[F.lit(rank.index(i)) for i in range(len(centers))])
     labelled = _with_labels(df, columns, model)
