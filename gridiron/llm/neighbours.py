@@ -244,7 +244,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, folder: str, k: int
     asking = index.where("asks").select(F.monotonically_increasing_id().alias("asker"), "vec_id", "vector")
     asking.mapInArrow(tidy(route), f"asker long, vec_id long, vector {kind}, parts array<int>").write.parquet(f"{folder}/queries")
     queries = spark.read.parquet(f"{folder}/queries").withColumn("part", F.explode("parts"))
-    pairs = _in_blocks(index, BLOCK, "held", "vec_id", "vector").join(_in_blocks(queries, QUERIES, "asking", "asker", "vec_id", "vector"), "part")
+    # Queries are few, but each is repeated for every part it visits: they are shuffled, since a broadcast would hold them all on the driver.
+    asked = _in_blocks(queries, QUERIES, "asking", "asker", "vec_id", "vector").hint("merge")
+    pairs = _in_blocks(index, BLOCK, "held", "vec_id", "vector").join(asked, "part")
     found = pairs.select("asking", "held").mapInArrow(tidy(_compare(width or 1, k)), "asker long, query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("asker").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -62,6 +62,12 @@ def test_parts_hold_most_neighbours_and_save_work(spark, scratch):
     assert router.probes < 4
 
 
+def test_queries_are_not_gathered_on_the_driver(spark, scratch):
+    rows = [(i, v, "n") for i, v in enumerate(np.random.default_rng(3).standard_normal((100, 4)).tolist())]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 10 == 0, f"{scratch}/a")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_parts_have_equal_size_and_few_links_between_them():
     dice = np.random.default_rng(5)
     rows = np.repeat(dice.standard_normal((8, 12)), 100, axis=0) + 0.1 * dice.standard_normal((800, 12))
