@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: Points from which the boxes are made at most, points of a box, and boxes at most.
 SAMPLE, BOX, MOST_BOXES = 50_000, 500, 2048
+#: Numbers of an array that compares some points with many points or boxes, which bounds a task's memory.
+CELLS = 1 << 19
 
 
 def boxes(sample: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -41,10 +43,10 @@ def boxes(sample: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _nearest(asking: np.ndarray, asking_ids: np.ndarray, held: np.ndarray, held_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows of ``asking``, rows of ``held`` and distances of each one's ``k`` nearest others (fewer if there are not so many)."""
-    found = []
-    for at in range(0, len(asking), 256):
-        far = np.sqrt(((asking[at : at + 256, None] - held[None]) ** 2).sum(axis=2))
-        far[asking_ids[at : at + 256, None] == held_ids[None]] = np.inf
+    found, step = [], max(1, CELLS // max(held.size, 1))
+    for at in range(0, len(asking), step):
+        far = np.sqrt(((asking[at : at + step, None] - held[None]) ** 2).sum(axis=2))
+        far[asking_ids[at : at + step, None] == held_ids[None]] = np.inf
         order = np.argsort(far, axis=1)[:, :k]
         row, rank = np.nonzero(np.isfinite(np.take_along_axis(far, order, 1)))
         found.append((row + at, order[row, rank], far[row, order[row, rank]]))
@@ -56,7 +58,7 @@ def nearest_others(points: DataFrame, key: str, columns: list[str], k: int, fold
 
     ``points`` has one row per ``key``; equal distances rank by the smaller
     key.  Rows with fewer than ``k`` others get them all.  ``folder`` must be
-    new and on storage that all executors share.
+    new and on storage that all executors share; the result is written there, so reading it again searches nothing.
     """
     spark = points.sparkSession
     points.select(key, *columns).write.parquet(f"{folder}/points")
@@ -71,11 +73,13 @@ def nearest_others(points: DataFrame, key: str, columns: list[str], k: int, fold
     share = min(1.0, SAMPLE / max(count, 1))
     sample = folded.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)).select(*columns).limit(SAMPLE).toPandas().to_numpy(float)
     low, high = boxes(sample.reshape(-1, len(columns)), min(max(count // BOX, 1), MOST_BOXES))
+    step = max(1, CELLS // low.size)
 
     def boxed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             own = batch[columns].to_numpy(float)[:, None]
-            yield batch.assign(box=((own >= low) & (own < high)).all(axis=2).argmax(axis=1))
+            some = (own[at : at + step] for at in range(0, len(own), step))
+            yield batch.assign(box=np.concatenate([np.empty(0, int), *(((o >= low) & (o < high)).all(axis=2).argmax(axis=1) for o in some)]))
 
     schema = "id long, " + ", ".join(f"{c} double" for c in columns)
     held = folded.select("id", *columns).mapInPandas(boxed, f"{schema}, box long")
@@ -90,8 +94,8 @@ def nearest_others(points: DataFrame, key: str, columns: list[str], k: int, fold
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                some = batch.iloc[at : at + 1024]
+            for at in range(0, len(batch), step):
+                some = batch.iloc[at : at + step]
                 own = some[columns].to_numpy(float)[:, None]
                 gap = np.maximum(np.maximum(low - own, own - high), 0)
                 row, box = np.nonzero(np.sqrt((gap**2).sum(axis=2)) <= some["reach"].to_numpy()[:, None] * (1 + 1e-12))
@@ -112,4 +116,5 @@ def nearest_others(points: DataFrame, key: str, columns: list[str], k: int, fold
     ids = points.join(folded.select("id", *columns), columns).select(key, "id")
     pairs = ids.join(near.drop("place"), "id").where(F.col(key) != F.col("similar_id"))
     rank = F.row_number().over(Window.partitionBy(key).orderBy("distance", "similar_id"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select(key, "rank", "similar_id", "distance")
+    pairs.withColumn("rank", rank).where(F.col("rank") <= k).select(key, "rank", "similar_id", "distance").write.parquet(f"{folder}/nearest")
+    return spark.read.parquet(f"{folder}/nearest")

@@ -176,6 +176,17 @@ def test_nearest_others_equal_brute_force(spark, scratch, monkeypatch):
     assert nearest_others(table.limit(0), "id_", ["x", "y", "w"], 5, f"{scratch}/c").count() == 0
 
 
+def test_neighbour_search_compares_few_points_at_once(spark, scratch, monkeypatch):
+    """Same results however few numbers an array may hold."""
+    points = np.random.default_rng(3).standard_normal((300, 2))
+    table = spark.createDataFrame([(i, *p) for i, p in enumerate(points.tolist())], "id_ long, x double, y double")
+    monkeypatch.setattr("gridiron.operators.similar.BOX", 60)
+    monkeypatch.setattr("gridiron.operators.similar.CELLS", 100)
+    found = nearest_others(table, "id_", ["x", "y"], 2, f"{scratch}/a").orderBy("id_", "rank").toPandas()
+    far = np.sqrt(((points[:, None] - points) ** 2).sum(axis=2))
+    assert np.allclose(found.distance.to_numpy().reshape(-1, 2), np.sort(far, axis=1)[:, 1:3])
+
+
 def test_similar_quarterbacks(spark, small):
     found = similar_quarterbacks(spark, small).toPandas()
     assert (found.groupby("player_id").size() == min(5, found.player_id.nunique() - 1)).all()
