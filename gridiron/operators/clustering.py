@@ -28,12 +28,14 @@ from pyspark.sql import functions as F
 
 from gridiron.functions.numbers import zero_filled
 
-#: Rows that MLlib clusters at most; of more rows, it gets a sample.
+#: Rows that MLlib clusters at most; of more rows, a sample of this size gives the first centres.
 SAMPLE = 50_000
+#: The best of so many starts counts, since one alone can end far from the best clusters.
+STARTS = 8
 #: About as many rows are moved between clusters by one task, in a round.
 NEAR = 500_000
-#: A sample's centres need not come to rest: training on it ends once none moves more than this.
-START = 0.01
+#: Centres need not come to rest on a sample: they stop once none moves more than this, on the small and on the large one.
+START, SETTLED = 0.01, 1e-4
 #: Centres that move less have only been rounded.
 REST = 1e-10
 
@@ -78,63 +80,139 @@ def _measured(z: DataFrame, columns: list[str], centers: list[list[float]]) -> D
     return z.withColumn("_c", F.coalesce(*[F.when(F.col(f"_d_{i}") == F.col("_nearest"), i) for i in range(len(centers))], F.lit(0)))
 
 
-def _settle(centers: np.ndarray, sizes: np.ndarray, sums: np.ndarray, share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Move some rows between clusters until the centres rest.
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    """The batch as numbers, one line per column."""
+    return np.array([c.to_numpy(zero_copy_only=False) for c in batch.columns], float).reshape(batch.num_columns, -1)
 
-    ``sizes`` and ``sums`` are those of the clusters' other rows, which stay.
-    Also returns how much farther than the nearest centre the next one is, at most, for ``share`` of the rows.
+
+def _distances(rows: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Squared distances of all rows (one per column) to every centre (one per line)."""
+    return np.maximum((centers**2).sum(axis=1)[:, None] - 2 * (centers @ rows) + (rows**2).sum(axis=0), 0)
+
+
+def _sums(label: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    return np.array([np.bincount(label, row, count) for row in rows]).T
+
+
+def _nearest(rows: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's nearest centre, and how much farther the next one is."""
+    far, at = _distances(rows, centers), np.arange(rows.shape[1])
+    label = far.argmin(axis=0)
+    nearest = np.sqrt(far[label, at])
+    far[label, at] = np.inf
+    return label, np.sqrt(far.min(axis=0)) - nearest
+
+
+class _Rested(NamedTuple):
+    """Sizes and means of the rows nearest to the given centres, and the centres at rest."""
+
+    sizes: np.ndarray
+    means: np.ndarray
+    centers: np.ndarray
+
+
+def _rest(rows: np.ndarray, copies: np.ndarray, centers: np.ndarray, sizes: np.ndarray | float, sums: np.ndarray | float, least: float) -> _Rested:
+    """Move rows between clusters until no centre moves more than ``least``; ``sizes`` and ``sums`` are of others that stay.
+
+    A row is compared again only when the centres have moved so far that another one can be nearer.
     """
+    count, first, now = len(centers), None, centers
+    label, gaps = _nearest(rows, centers)
+    sizes, sums = sizes + np.bincount(label, copies, count), sums + _sums(label, rows * copies, count)
+    while True:
+        moved = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], now)
+        first = first or (sizes, moved)
+        step, now = moved - now, moved
+        gaps = gaps - 2 * np.sqrt((step**2).sum(axis=1).max())
+        if np.abs(step).max() <= least:
+            return _Rested(*first, now)
+        late = np.flatnonzero(gaps <= 0)
+        new, gaps[late] = _nearest(rows[:, late], now)
+        other = new != label[late]
+        late, new = late[other], new[other]
+        own, old = rows[:, late] * copies[late], label[late]
+        sizes = sizes + np.bincount(new, copies[late], count) - np.bincount(old, copies[late], count)
+        sums = sums + _sums(new, own, count) - _sums(old, own, count)
+        label[late] = new
+
+
+def _first_centers(sample: DataFrame, columns: list[str], k: int, seed: int) -> np.ndarray:
+    """Centres for a sample's rows: the best of ``STARTS`` fits, which run as separate tasks."""
+
+    def fit(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        rows = np.array([table[c].to_numpy() for c in columns], float)
+        draw, copies = np.random.default_rng([seed, key[0].as_py()]), np.ones(rows.shape[1])
+        centers = rows[:, [draw.integers(rows.shape[1])]].T
+        while len(centers) < k and (far := _distances(rows, centers).min(axis=0) * (rows.T[:, None] != centers).any(axis=2).all(axis=1)).any():
+            centers = np.vstack([centers, rows[:, draw.choice(len(far), p=far / far.sum())]])
+        centers = _rest(rows, copies, centers, 0.0, 0.0, START).centers
+        return pa.table({"centers": pa.array([centers.ravel()]), "inertia": pa.array([_distances(rows, centers).min(axis=0).sum()])})
+
+    starts = sample.crossJoin(F.broadcast(sample.sparkSession.range(STARTS).withColumnRenamed("id", "start")))
+    fits = starts.groupBy("start").applyInArrow(fit, "centers array<double>, inertia double").collect()
+    return np.array(min(fits, key=lambda r: (-len(r["centers"]), r["inertia"]))["centers"]).reshape(-1, len(columns))
+
+
+def _split(centers: np.ndarray, gap: float, columns: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows that another centre is less than ``gap`` farther from, with label -1; all others as their clusters' means."""
+
+    def batch(label: np.ndarray, copies: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"label": pa.array(label, pa.int32()), "copies": pa.array(copies, pa.float64())} | {c: pa.array(row) for c, row in zip(columns, rows)})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes, sums = np.zeros(len(centers)), np.zeros(centers.shape)
+        for rows in map(_matrix, batches):
+            label, apart = _nearest(rows, centers)
+            near = apart < gap
+            sizes += np.bincount(label[~near], minlength=len(centers))
+            sums += _sums(label[~near], rows[:, ~near], len(centers))
+            yield batch(np.full(near.sum(), -1), np.ones(near.sum()), rows[:, near])
+        filled = np.flatnonzero(sizes)
+        yield batch(filled, sizes[filled], (sums[filled] / sizes[filled, None]).T)
+
+    return run
 
-    def distances(rows: np.ndarray, centers: np.ndarray) -> np.ndarray:
-        return (centers**2).sum(axis=1)[:, None] - 2 * (centers @ rows)
+
+def _settle(centers: np.ndarray, share: float, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Move the rows labelled -1 between clusters until no centre moves more than ``least``.
+
+    ``sizes`` and ``means`` are those of the rows nearest to the given centres.  ``gap`` is how
+    much farther than the nearest centre the next one is, at most, for ``share`` of the moved rows.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.array([c.to_numpy(zero_copy_only=False) for c in batch.columns], float) for batch in batches if batch.num_rows]
-        rows = np.concatenate(parts, axis=1) if parts else np.empty((centers.shape[1] + 1, 0))
-        rows, copies, now, label = rows[:-1], rows[-1], centers, None
-        while True:
-            nearest = distances(rows, now).argmin(axis=0)
-            if label is not None and (nearest == label).all():
-                break
-            label = nearest
-            own = sizes + np.bincount(label, copies, len(now))
-            total = sums + np.array([np.bincount(label, row * copies, len(now)) for row in rows]).T
-            moved = np.where(own[:, None] > 0, total / np.maximum(own, 1)[:, None], now)
-            if np.abs(moved - now).max() <= REST:
-                break
-            now = moved
-        two = np.sqrt(np.maximum(np.partition(distances(rows, now), 1, axis=0)[:2] + (rows**2).sum(axis=0), 0))
-        gap = float(np.quantile(two[1] - two[0], share)) if rows.shape[1] else 0.0
-        yield pa.record_batch({"centers": pa.array([now.ravel()]), "gap": pa.array([gap])})
+        label, copies, *rows = np.concatenate([np.empty((centers.shape[1] + 2, 0)), *map(_matrix, batches)], axis=1)
+        rows, held = np.array(rows), label >= 0
+        others = label[held].astype(int)
+        stay = np.bincount(others, copies[held], len(centers)), _sums(others, rows[:, held] * copies[held], len(centers))
+        rows, copies = rows[:, ~held], copies[~held]
+        found = _rest(rows, copies, centers, *stay, least)
+        gap = float(np.quantile(_nearest(rows, found.centers)[1], share)) if rows.shape[1] else 0.0
+        yield pa.record_batch({"sizes": pa.array([found.sizes]), "means": pa.array([found.means.ravel()]), "centers": pa.array([found.centers.ravel()]), "gap": pa.array([gap])})
 
     return run
 
 
 def _fixed_point(z: DataFrame, columns: list[str], count: int, centers: np.ndarray, seed: int, max_iter: int, tol: float) -> Clusters:
     """Move centres that a sample gave until they are the means of all rows nearest to them."""
-    none, share = np.zeros(len(centers)), min(1.0, NEAR / count)
-
-    def settled(rows: DataFrame, *others: np.ndarray) -> tuple[np.ndarray, float]:
-        found = rows.repartition(1).mapInArrow(_settle(centers, *others, share), "centers array<double>, gap double").first()
-        return np.array(found["centers"]).reshape(centers.shape), found["gap"]
-
-    centers, gap = settled(z.sample(share, seed).withColumn("copies", F.lit(1.0)), none, np.zeros(centers.shape))
+    share = min(1.0, NEAR / count)
+    point = ", ".join(f"{c} double" for c in columns)
+
+    def settled(rows: DataFrame, gap: float, least: float) -> Row:
+        rows = rows.mapInArrow(_split(centers, gap, columns), f"label int, copies double, {point}")
+        # Equal rows go together, so that a mass of them is one.
+        rows = rows.groupBy("label", *columns).agg(F.sum("copies").alias("copies")).select("label", "copies", *columns)
+        result = "sizes array<double>, means array<double>, centers array<double>, gap double"
+        return rows.repartition(1).mapInArrow(_settle(centers, share, least), result).first()
+
+    found = settled(z.sample(share, seed), float("inf"), SETTLED)
+    gap = found["gap"]
     for _ in range(max_iter):
-        rows = _measured(z, columns, centers.tolist())
-        second = F.least(F.lit(float("inf")), *[F.when(F.col("_c") != i, F.col(f"_d_{i}")) for i in range(len(centers))])
-        rows = rows.withColumn("near", F.sqrt(second) - F.sqrt("_nearest") < gap)
-        sizes, sums, near = np.zeros((2, len(centers))), np.zeros((2, *centers.shape)), F.col("near").cast("int")
-        for row in rows.groupBy("_c", near.alias("near")).agg(F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in columns]).collect():
-            sizes[row["near"], row["_c"]], sums[row["near"], row["_c"]] = row["rows"], [row[c] for c in columns]
-        total = sizes.sum(axis=0)
-        means = np.where(total[:, None] > 0, sums.sum(axis=0) / np.maximum(total, 1)[:, None], centers)
+        centers = np.array(found["centers"]).reshape(centers.shape)
+        found = settled(z, gap, REST)
+        means = np.array(found["means"]).reshape(centers.shape)
         if np.abs(means - centers).max() <= max(tol, REST):
-            return Clusters(means.tolist(), total.astype(int).tolist())
-        centers = means
-        if sizes[1].sum() > 4 * NEAR:
-            gap /= 4
-        else:  # equal rows go together, so that a mass of them is one
-            centers, _ = settled(rows.where("near").groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias("copies")), sizes[0], sums[0])
+            return Clusters(means.tolist(), [int(n) for n in found["sizes"]])
     raise RuntimeError(f"k-means with k={len(centers)} has not converged after {max_iter} passes; raise max_iter")
 
 
@@ -149,17 +227,14 @@ def fit_kmeans(
     """
     z = z.select(*columns)
     count = z.count()
-    whole = count <= SAMPLE
-    some = z if whole else z.sample(SAMPLE / count, seed).repartition(2)
-    data = some.select(_vectors(z, columns).alias("features"))
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol if whole else max(tol, START), featuresCol="features", predictionCol="cluster")
-    model = km.fit(data)
+    if count > SAMPLE:
+        centers = _first_centers(z.sample(SAMPLE / count, seed), columns, k, seed)
+        return _fixed_point(z, columns, count, centers, seed, max_iter, tol) if len(centers) > 1 else Clusters(centers.tolist(), [count])
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="cluster")
+    model = km.fit(z.select(_vectors(z, columns).alias("features")))
     if model.summary.numIter >= max_iter:
         raise RuntimeError(f"k-means with k={k} has not converged after {max_iter} passes; raise max_iter")
-    centers = np.array(model.clusterCenters(), float)
-    if whole or len(centers) < 2:
-        return Clusters(centers.tolist(), list(model.summary.clusterSizes))
-    return _fixed_point(z, columns, count, centers, seed, max_iter, tol)
+    return Clusters(np.array(model.clusterCenters(), float).tolist(), list(model.summary.clusterSizes))
 
 
 def fit_kmeans_nonempty(
@@ -181,21 +256,21 @@ def fit_kmeans_nonempty(
     raise RuntimeError(f"k-means with k={k} left a cluster empty in {attempts} attempts; try another seed")
 
 
-def _with_labels(z: DataFrame, columns: list[str], model: Clusters | None) -> DataFrame:
-    """Rows with their nearest centre's number (``_c``); k = 1 labels every row 0."""
-    if model is None:
-        return z.withColumn("_c", F.lit(0))
-    return _measured(z, columns, model.centers).select(*z.columns, "_c")
-
-
-def _centre_array(centers: list[list[float]]) -> Column:
-    return F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centers])
+def _cluster_sums(z: DataFrame, columns: list[str], centers: list[list[float]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the rows nearest to each centre: their number, their mean and their total squared distance to the centre."""
+    at = np.array(centers, float)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(at), at.shape[1] + 2))
+        for rows in map(_matrix, batches):
+            label = _distances(rows, at).argmin(axis=0)
+            apart = rows - at.T[:, label]
+            sums += _sums(label, np.vstack([np.ones(len(label)), (apart**2).sum(axis=0), apart]), len(at))
+        yield pa.record_batch({"sums": pa.array([sums.ravel()])})
 
-def squared_distance(columns: list[str], centers: list[list[float]], label: str = "_c") -> Column:
-    """Squared distance of a row to the centre its label points at."""
-    centre = F.element_at(_centre_array(centers), F.col(label) + 1)
-    return sum((F.col(c) - centre[j]) ** 2 for j, c in enumerate(columns))
+    parts = z.select(*columns).mapInArrow(run, "sums array<double>").collect()
+    sums = np.sum([np.zeros(len(at) * (at.shape[1] + 2)), *[r["sums"] for r in parts]], axis=0).reshape(len(at), -1)
+    return sums[:, 0].astype(int), at + sums[:, 2:] / np.maximum(sums[:, :1], 1), sums[:, 1]
 
 
 def elbow(
@@ -223,16 +298,12 @@ def elbow(
     def one(k: int) -> tuple[int, int, float]:
         if k == 1:
             mean = cached.agg(*[F.avg(c).alias(c) for c in columns]).first()
-            model, centers = None, [[float(mean[c] or 0.0) for c in columns]]
+            centers = [[float(mean[c] or 0.0) for c in columns]]
         else:
             model = fitted[k] if k in fitted else fit_kmeans_nonempty(cached, columns, k, seed, max_iter=max_iter, tol=tol)
-            centers = [list(c) for c in model.centers]
-        labelled = _with_labels(cached, columns, model)
-        row = labelled.agg(
-            F.sum(squared_distance(columns, centers)).alias("inertia"),
-            F.count_distinct("_c").alias("clusters"),
-        ).first()
-        return k, int(row["clusters"] or 0), float(row["inertia"] or 0.0)
+            centers = model.centers
+        sizes, _, squares = _cluster_sums(cached, columns, centers)
+        return k, int((sizes > 0).sum()), float(squares.sum())
 
     try:
         # The fits are independent: submit them from parallel threads so
@@ -251,18 +322,29 @@ def separation(z: DataFrame, columns: list[str], model: Clusters) -> tuple[list[
     to their mean plus their variance.  So two passes with sums per cluster
     give the same as comparing every row with every other.
     """
-    labelled = _with_labels(z, columns, model)
-    spread = sum(F.var_pop(c) for c in columns).alias("spread")
-    clusters = labelled.groupBy("_c").agg(F.count(F.lit(1)).alias("games"), *[F.avg(c).alias(c) for c in columns], spread).collect()
+    sizes, means, squares = _cluster_sums(z, columns, model.centers)
+    filled = np.flatnonzero(sizes)
+    centers, sizes, means = np.array(model.centers, float)[filled], sizes[filled], means[filled]
+    clusters = [Row(games=int(n), **dict(zip(columns, mean.tolist()))) for n, mean in zip(sizes, means)]
     clusters.sort(key=lambda r: tuple(r[c] for c in columns))
     if len(clusters) < 2:
         return clusters, 0.0
-    distance = {r["_c"]: sum((F.col(c) - r[c]) ** 2 for c in columns) + r["spread"] for r in clusters}
-    own = F.coalesce(*[F.when(F.col("_c") == r["_c"], distance[r["_c"]] * (r["games"] / (r["games"] - 1))) for r in clusters if r["games"] > 1], F.lit(None))
-    other = F.least(F.lit(float("inf")), *[F.when(F.col("_c") != label, d) for label, d in distance.items()])
-    rows = labelled.select(own.alias("own"), other.alias("other"))
-    silhouette = F.coalesce(F.try_divide(F.col("other") - F.col("own"), F.greatest("own", "other")), F.lit(0.0))
-    return clusters, float(rows.agg(F.avg(silhouette)).first()[0])
+    spread = squares[filled] / sizes - ((means - centers) ** 2).sum(axis=1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for rows in map(_matrix, batches):
+            label, at = _distances(rows, centers).argmin(axis=0), np.arange(rows.shape[1])
+            far = _distances(rows, means) + spread[:, None]
+            own = far[label, at] * sizes[label] / np.maximum(sizes[label] - 1, 1)
+            far[label, at] = np.inf
+            other = far.min(axis=0)
+            most = np.maximum(own, other)
+            total += ((other - own) / np.where(most > 0, most, 1))[sizes[label] > 1].sum()
+        yield pa.record_batch({"total": pa.array([total])})
+
+    total = z.select(*columns).mapInArrow(run, "total double").agg(F.sum("total")).first()[0]
+    return clusters, float(total / sizes.sum())
 
 
 def assign(df: DataFrame, model: Clusters, columns: list[str], order_by: int = 0, alias: str = "cluster") -> DataFrame:
@@ -274,7 +356,7 @@ def assign(df: DataFrame, model: Clusters, columns: list[str], order_by: int = 0
     centers = [list(c) for c in model.centers]
     rank = sorted(range(len(centers)), key=lambda i: centers[i][order_by])
     relabel = F.array(*[F.lit(rank.index(i)) for i in range(len(centers))])
-    labelled = _with_labels(df, columns, model)
+    labelled = _measured(df, columns, centers).select(*df.columns, "_c")
     return labelled.withColumn(alias, F.element_at(relabel, F.col("_c") + 1).cast("int")).drop("_c")
 
 

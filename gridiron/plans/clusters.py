@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +42,25 @@ def standardized_qb_features(spark: SparkSession, root: str) -> DataFrame:
     return standardize(_features(spark, root), FEATURES)
 
 
+@contextmanager
+def _kept(spark: SparkSession, root: str, keep: list[str] = ()) -> Iterator[DataFrame]:
+    """``keep`` and the z-scores of every cleaned QB game, persisted for many passes.
+
+    The unscaled features are persisted too, so each cell's text is parsed once.
+    """
+    feats = _features(spark, root).select(*dict.fromkeys([*keep, *FEATURES])).persist(StorageLevel.MEMORY_AND_DISK)
+    both = standardize(feats, FEATURES, keep=keep).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield both
+    finally:
+        both.unpersist()
+        feats.unpersist()
+
+
 def kmeans_elbow(spark: SparkSession, root: str, max_k: int = 10, seed: int = 0) -> DataFrame:
     """``(k, clusters, inertia)`` for k = 1..max_k on the standardized QB features."""
-    z = standardized_qb_features(spark, root)
-    rows = elbow(z, Z_FEATURES, list(range(1, max_k + 1)), seed)
+    with _kept(spark, root) as z:
+        rows = elbow(z, Z_FEATURES, list(range(1, max_k + 1)), seed)
     return spark.createDataFrame(rows, "k int, clusters int, inertia double")
 
 
@@ -52,12 +70,9 @@ def choose_cluster_count(spark: SparkSession, root: str, max_k: int = 10, seed:
     ``silhouette`` is the mean over all games: near 1 where clusters lie apart,
     near 0 where they touch.  ``chosen`` marks the k with the highest.
     """
-    z = standardized_qb_features(spark, root).select(*Z_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with _kept(spark, root) as z:
         ks = range(2, max_k + 1) if not z.isEmpty() else []
         found = dict(zip(ks, for_each(ks, lambda k: separation(z, Z_FEATURES, fit_kmeans_nonempty(z, Z_FEATURES, k, seed)), threads=4)))
-    finally:
-        z.unpersist()
     best = max(found, key=lambda k: (found[k][1], -k), default=None)
     rows = [
         (k, number, cluster["games"], *[cluster[c] for c in Z_FEATURES], silhouette, k == best)
@@ -92,9 +107,7 @@ def qb_performance_clusters(
     table, so every later action sees the same labels.
     """
     base = run_folder(spark, "qb_performance_clusters", out)
-    feats = _features(spark, root)
-    both = standardize(feats, FEATURES, keep=["name", *FEATURES]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with _kept(spark, root, ["name", *FEATURES]) as both:
         model = fit_kmeans_nonempty(both, Z_FEATURES, k, seed)
         labelled = assign(both, model, Z_FEATURES, order_by=0).select("name", *FEATURES, "cluster")
         labelled.write.mode("overwrite").parquet(f"{base}/labelled")
@@ -103,8 +116,6 @@ def qb_performance_clusters(
             spark.createDataFrame(rows, "k int, clusters int, inertia double").write.mode("overwrite").parquet(
                 f"{base}/elbow"
             )
-    finally:
-        both.unpersist()
     result = spark.read.parquet(f"{base}/labelled")
     cluster_profiles(result, FEATURES).write.mode("overwrite").parquet(f"{base}/profiles")
     cluster_members(result).write.mode("overwrite").parquet(f"{base}/members")
@@ -112,9 +123,9 @@ def qb_performance_clusters(
 
 
 def _labelled(spark: SparkSession, root: str, k: int, seed: int) -> DataFrame:
-    # MLlib caches its own copy of the vectors while it trains.
+    with _kept(spark, root) as z:
+        model = fit_kmeans_nonempty(z, Z_FEATURES, k, seed)
     both = standardize(_features(spark, root), FEATURES, keep=["name", *FEATURES])
-    model = fit_kmeans_nonempty(both, Z_FEATURES, k, seed)
     return assign(both, model, Z_FEATURES, order_by=0).select("name", *FEATURES, "cluster")
 
 

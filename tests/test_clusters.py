@@ -191,3 +191,21 @@ def test_similar_quarterbacks(spark, small):
     found = similar_quarterbacks(spark, small).toPandas()
     assert (found.groupby("player_id").size() == min(5, found.player_id.nunique() - 1)).all()
     assert found.sort_values(["player_id", "rank"]).groupby("player_id").distance.is_monotonic_increasing.all()
+
+
+def test_many_rows_come_to_a_fixed_point(spark, monkeypatch):
+    """Rows beyond a sample, among them a mass of equal ones: the best of several starts, moved until all rows agree."""
+    monkeypatch.setattr("gridiron.operators.clustering.SAMPLE", 500)
+    monkeypatch.setattr("gridiron.operators.clustering.NEAR", 400)
+    draw = np.random.default_rng(5)
+    points = np.concatenate([draw.standard_normal((3000, 2)) + c for c in ([0, 0], [3, 1], [0, 9], [9, 9])] + [np.full((2000, 2), 1.5)])
+    z = spark.createDataFrame(points.tolist(), "a double, b double").persist()
+    for k in (2, 5):
+        model = fit_kmeans_nonempty(z, ["a", "b"], k)
+        centres = np.array(model.centers)
+        far = ((points[:, None] - centres) ** 2).sum(axis=2)
+        label = far.argmin(axis=1)
+        assert model.sizes == np.bincount(label).tolist()
+        assert np.allclose(centres, [points[label == j].mean(axis=0) for j in range(k)], atol=1e-8)
+        assert far.min(axis=1).sum() <= 1.1 * _lloyd_best(points, k)
+    z.unpersist()
