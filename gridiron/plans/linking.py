@@ -19,6 +19,19 @@ def _compared(df: DataFrame) -> DataFrame:
     return df.where("name IS NOT NULL").select("name").distinct().withColumn("compared_name", canonical_name("name", fold=False))
 
 
+def with_candidates(logs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``logs`` with a name, and how many ``profiles`` it could mean in the row's season; ``found_id`` is one of them."""
+    names = _compared(logs)
+    seasons = logs.select("name", "season").distinct().join(names, "name")
+    found = seasons.select("compared_name", "season").distinct().join(profiles, "compared_name").where("debut_season <= season").groupBy("compared_name", "season")
+    found = found.agg(F.sum("n").alias("candidates"), F.min("found_id").alias("found_id"))
+    # The few names of each season find their candidates first, so that the whole rows are shuffled only once.
+    found = seasons.join(found, ["compared_name", "season"], "left").na.fill(0, ["candidates"])
+    found = found.select(F.col("name").alias("_name"), F.col("season").alias("_season"), "compared_name", "candidates", "found_id")
+    rows = logs.join(found, (F.col("name") == F.col("_name")) & F.col("season").eqNullSafe(F.col("_season")))
+    return rows.select("compared_name", "season", "name", *[c for c in logs.columns if c not in ("name", "season")], "candidates", "found_id")
+
+
 def link_logs_by_name(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """How many profiles each name of each season could mean, and how often a sole candidate is the right player.
 
@@ -34,11 +47,7 @@ def link_logs_by_name(spark: SparkSession, root: str, out: str | None = None) ->
 
     def one(table: str) -> DataFrame:
         logs = raw(spark, root, table)
-        names = _compared(logs)
-        seasons = logs.select("name", "season").distinct().join(names, "name").select("compared_name", "season").distinct()
-        found = seasons.join(profiles, "compared_name").where("debut_season <= season").groupBy("compared_name", "season")
-        found = found.agg(F.sum("n").alias("candidates"), F.min("found_id").alias("found_id"))
-        rows = logs.join(names, "name").join(found, ["compared_name", "season"], "left").na.fill(0, ["candidates"])
+        rows = with_candidates(logs, profiles)
         rows = rows.withColumn("found_id", F.when(F.col("candidates") == 1, F.col("found_id"))).withColumn("linked", F.col("candidates") == 1)
         rows.write.partitionBy("linked").parquet(f"{base}/{table}")
         return (

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from gridiron.plans import cleaning, leaderboards, player_stats, report, seasons
+from gridiron.plans import cleaning, leaderboards, linking, player_stats, report, seasons
 from jobs import JOBS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -61,3 +63,16 @@ def test_frequent_names_read_the_log_once(spark, small):
     """The one pass over the log has written its summaries; the result reads only those."""
     plan = _plan(JOBS["frequent_names"](spark, small))
     assert "qb_game_logs" not in plan and "frequent_names" in plan
+
+
+def test_linking_by_name_shuffles_whole_rows_once(spark, small):
+    logs = spark.read.parquet(f"{small}/qb_game_logs.parquet")
+    profiles = spark.createDataFrame([], "compared_name string, debut_season int, n long, found_id long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        rows = linking.with_candidates(logs, profiles)
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = [int(columns) for columns in re.findall(r"\) Exchange\s+Input \[(\d+)\]", plan)]
+    assert sum(columns >= len(logs.columns) for columns in shuffled) == 1
