@@ -1,10 +1,10 @@
 """k-means segmentation of game rows on standardized features.
 
 Features are standardized with one aggregation pass (population mean and
-deviation; a constant feature becomes 0).  MLlib's ``KMeans`` clusters them, or
-a bounded sample of them if there are many.  From a sample's centres, all rows
-are brought to a fixed point: each returned mean is the mean of its members and
-every row is labelled with its nearest mean.
+deviation; a constant feature becomes 0).  MLlib's ``KMeans`` clusters them.
+If there are many, the best of several fits to a bounded sample gives the first
+centres, and all rows are brought to a fixed point: each returned mean is the mean
+of its members and every row is labelled with its nearest mean.
 
 Near a fixed point, only rows about as near to another centre can still change
 cluster.  So each round passes over all rows once for every cluster's sums,
