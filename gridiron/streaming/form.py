@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, islice
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridiron.functions.numbers import stat_int
 from gridiron.plans.storage import run_folder
@@ -20,7 +20,10 @@ from gridiron.streaming.io import batch_partition_sink, run_to_end, stream_table
 LEAST_GAMES, DEVIATIONS = 8, 3
 
 _GAME = "season int, season_type string, week int, game_date date"
+_GAMES = "table_name string, player_id long, game string, loaded long, yards int"
 _FOUND = "table_name string, player_id long, game string, loaded long, yards int, prior_games long, prior_mean double, prior_deviation double"
+_FOUND_NAMES = [field.split()[0] for field in _FOUND.split(", ")]
+_FOUND_TYPES = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.float64(), pa.float64()]
 _ALERTS = f"table_name string, player_id long, {_GAME}, loaded_at timestamp, yards int, prior_games long, prior_mean double, prior_deviation double"
 
 
@@ -46,28 +49,34 @@ def unusual_games(versions: list[tuple[int, str, int]]) -> Iterator[tuple[int, s
             latest[game] = yards
 
 
-def _watch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a player's new rows to those kept in the state, and report the unusual ones among the new."""
-    known = {(loaded, game): yards for loaded, game, yards in zip(*state.get)} if state.exists else {}
-    new = {}
-    for frame in frames:
-        for version in zip(frame["loaded"].tolist(), frame["game"].tolist(), frame["yards"].tolist()):
-            if version[:2] not in known:
-                new[version[:2]] = min(version[2], new.get(version[:2], version[2]))
-    if new:
-        versions = [(*at, yards) for at, yards in (known | new).items()]
-        state.update(tuple(map(list, zip(*versions))))
-        found = [(*key, game, loaded, *rest) for loaded, game, *rest in unusual_games(versions) if (loaded, game) in new]
-        if found:
-            yield pd.DataFrame(found, columns=[field.split()[0] for field in _FOUND.split(", ")])
+def judged(batch_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Report the unusual games that arrived with batch ``batch_id``; rows come sorted by table and player."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
+        alerts = ((*player, *found) for player, own in groupby(rows, key=itemgetter(0, 1)) for found in _new_alerts(own, batch_id))
+        while some := list(islice(alerts, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), _FOUND_TYPES)], names=_FOUND_NAMES)
+
+    return run
+
+
+def _new_alerts(rows: Iterator[tuple], batch_id: int) -> Iterator[tuple]:
+    """One player's unusual games among those that no batch before ``batch_id`` held."""
+    first: dict[tuple[int, str], tuple[int, int]] = {}
+    for _, _, game, loaded, yards, batch in rows:
+        first[loaded, game] = min((batch, yards), first.get((loaded, game), (batch, yards)))
+    versions = [(*at, yards) for at, (_, yards) in first.items()]
+    return ((game, loaded, *rest) for loaded, game, *rest in unusual_games(versions) if first[loaded, game][0] == batch_id)
 
 
 def live_form_alerts(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Watch the game logs arrive and report each game over three deviations from the player's other games so far.
 
-    Every player's games stay in the stream's state (kept across restarts in
-    ``<out>/_checkpoint``): one career, a few hundred rows at most.  Rows that
-    arrive again are known there and raise no second alert.  Rows are expected
+    Every batch's games are kept in ``<out>/games``, so each player's form
+    outlasts restarts: one career, a few hundred rows at most.  A batch reads
+    back the earlier games of its own players only.  Rows that arrive again
+    are known there and raise no second alert.  Rows are expected
     in ``loaded_at`` order; one that comes late is judged by what was loaded
     before it, but alerts already given are not taken back.
     """
@@ -78,17 +87,28 @@ def live_form_alerts(spark: SparkSession, root: str, out: str | None = None, max
         return rows.select(
             F.lit(table).alias("table_name"), "player_id", F.to_json(F.struct(*GAME_KEY[1:])).alias("game"),
             F.unix_micros("loaded_at").alias("loaded"), stat_int(YARD_COLUMN[table]).alias("yards"),
-        ).where("yards IS NOT NULL")
+        ).where("yards IS NOT NULL AND loaded IS NOT NULL")
 
     rows = reduce(DataFrame.unionByName, map(one, YARD_COLUMN))
-    state = "loaded array<long>, game array<string>, yards array<int>"
-    found = rows.groupBy("table_name", "player_id").applyInPandasWithState(_watch, _FOUND, state, "append", GroupStateTimeout.NoTimeout)
-    alerts = found.withColumn("game", F.from_json("game", _GAME)).select(
-        "table_name", "player_id", "game.*", F.timestamp_micros("loaded").alias("loaded_at"), "yards", "prior_games", "prior_mean", "prior_deviation"
-    )
+
+    def judge(new: DataFrame, batch_id: int) -> None:
+        new.write.mode("overwrite").parquet(f"{base}/games/batch={batch_id}")
+        games = spark.read.schema(f"{_GAMES}, batch int").parquet(f"{base}/games")
+        arrived, earlier = games.where(F.col("batch") == batch_id), games.where(F.col("batch") < batch_id)
+        if batch_id:
+            players = arrived.select(F.col("table_name").alias("_table"), F.col("player_id").alias("_player")).distinct()
+            earlier = earlier.join(players, F.expr("table_name = _table AND player_id <=> _player"), "left_semi")
+            arrived = arrived.union(earlier)
+        player = ["table_name", "player_id"]
+        found = arrived.repartition(*player).sortWithinPartitions(*player).mapInArrow(judged(batch_id), _FOUND)
+        alerts = found.withColumn("game", F.from_json("game", _GAME)).select(
+            *player, "game.*", F.timestamp_micros("loaded").alias("loaded_at"), "yards", "prior_games", "prior_mean", "prior_deviation"
+        )
+        write_alerts(alerts, batch_id)
+
+    write_alerts = batch_partition_sink(f"{base}/alerts")
     query = (
-        alerts.writeStream.outputMode("append")
-        .foreachBatch(batch_partition_sink(f"{base}/alerts"))
+        rows.writeStream.foreachBatch(judge)
         .option("checkpointLocation", f"{base}/_checkpoint")
         .trigger(availableNow=True)
         .start()

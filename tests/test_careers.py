@@ -6,6 +6,7 @@ import datetime as dt
 import random
 import statistics
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from gridiron.plans.audit import stat_line_audit
 from gridiron.plans.careers import absence_effect, career_survival
 from gridiron.plans.corrections import restated_season_totals
 from gridiron.sources import TABLE_SCHEMAS, read_table
-from gridiron.streaming.form import live_form_alerts, unusual_games
+from gridiron.streaming.form import judged, live_form_alerts, unusual_games
 from tables import game, ts, write_tables
 
 D = dt.date
@@ -84,6 +85,17 @@ def test_unusual_games_equal_a_plain_search():
     assert {found[:4] for found in unusual_games(versions)} == expected != set()
 
 
+def test_many_players_are_judged_in_one_pass():
+    """Players may span record batches; a game that an earlier batch of the stream held is not reported again."""
+    names = ["table_name", "player_id", "game", "loaded", "yards", "batch"]
+    rows = [("t", player, f"g{i}", i, 900 if i == 9 else 10 + i % 2, 0 if player == 2 else 1) for player in (1, 2, 3) for i in range(10)]
+    rows.append(("t", 2, "g9", 9, 900, 1))  # arrives again
+    rows.sort(key=lambda r: r[:2])
+    parts = [pa.record_batch([pa.array(c) for c in zip(*part)], names=names) for part in (rows[:14], rows[14:])]
+    found = [row for batch in judged(1)(iter(parts)) for row in batch.to_pylist()]
+    assert [(r["player_id"], r["game"], r["prior_games"]) for r in found] == [(1, "g9", 9), (3, "g9", 9)]
+
+
 @pytest.mark.parametrize("files_at_once", [1, None])
 def test_alerts_do_not_depend_on_batches_and_restarts(spark, small, scratch, files_at_once):
     whole = live_form_alerts(spark, small, out=f"{scratch}/whole").collect()
