@@ -23,11 +23,20 @@ KEY = ["player_id", "season", "season_type", "week", "game_date"]
 LAST_TRAINING_SEASON = 2018
 
 
+#: Training rows in one partition, at least, unless there are fewer than two partitions per core.
+PARTITION_ROWS = 500_000
+
+
 def _fit(pipe: Pipeline, training: DataFrame):
-    """Fit with the training rows persisted for the fit's passes, then release them."""
+    """Fit with the training rows persisted for the fit's passes, then release them.
+
+    In each pass of a forest, every partition sends its sums for all nodes of
+    all trees, however few rows it has.  So the rows are fitted in few, larger partitions.
+    """
     training = training.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return pipe.fit(training)
+        partitions = max(2 * training.sparkSession.sparkContext.defaultParallelism, -(-training.count() // PARTITION_ROWS))
+        return pipe.fit(training.coalesce(partitions))
     finally:
         training.unpersist()
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 
+from gridiron.plans import models
 from gridiron.plans.adjusted import opponent_adjusted_passing
 from gridiron.plans.models import outcome_classifier, passer_rating_model, passing_yards_projection
 
@@ -53,3 +54,14 @@ def test_adjusted_yards_satisfy_both_sides(spark, medium, scratch):
         groups = met.groupby(["season", key])
         effect = groups[side].first() - groups["mean"].first()
         assert (effect - left / (groups.n.sum() + 5)).abs().max() < 1e-8
+
+
+def test_models_are_fitted_in_few_partitions(spark):
+    """Rows spread thinly over many partitions are fitted in two partitions per core."""
+
+    class Counting:
+        def fit(self, rows):
+            return rows.rdd.getNumPartitions(), rows.count()
+
+    cores = spark.sparkContext.defaultParallelism
+    assert models._fit(Counting(), spark.range(0, 1000, 1, 10 * cores)) == (2 * cores, 1000)
