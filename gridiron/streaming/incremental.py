@@ -111,6 +111,15 @@ def stored_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     return result
 
 
+def merged_games(old: DataFrame | None, new: DataFrame, batch: int) -> DataFrame:
+    """Current rows of the stored and the new rows, to be written as ``batch``.
+
+    They stay where the games were reduced: each task writes its games of
+    every season, so whole rows are shuffled once and not again by season.
+    """
+    return current_rows(new if old is None else old.unionByName(new)).withColumn("batch", F.lit(batch))
+
+
 def _merge_batch(
     spark: SparkSession, base: str, new: DataFrame, table: str, seasons: list[int], manifest: Manifest, batch: int
 ) -> None:
@@ -118,11 +127,8 @@ def _merge_batch(
     if not seasons:
         return
     old = _read_current(spark, base, table, manifest, seasons)
-    rows = new if old is None else old.unionByName(new)
     (
-        current_rows(rows)
-        .withColumn("batch", F.lit(batch))
-        .hint("rebalance", "season")
+        merged_games(old, new, batch)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("season", "batch")

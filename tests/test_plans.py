@@ -7,6 +7,8 @@ import re
 import pytest
 
 from gridiron.plans import cleaning, leaderboards, linking, player_stats, report, seasons
+from gridiron.sources import read_table
+from gridiron.streaming.incremental import merged_games
 from jobs import JOBS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -76,3 +78,9 @@ def test_linking_by_name_shuffles_whole_rows_once(spark, small):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     shuffled = [int(columns) for columns in re.findall(r"\) Exchange\s+Input \[(\d+)\]", plan)]
     assert sum(columns >= len(logs.columns) for columns in shuffled) == 1
+
+
+def test_merged_games_are_shuffled_once(spark, small):
+    logs = read_table(spark, small, "qb_game_logs")
+    plan = spark._jvm.PythonSQLUtils.explainString(merged_games(logs, logs, 1)._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\s", plan)) == 1
