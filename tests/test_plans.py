@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from gridiron.plans import cleaning, leaderboards, linking, player_stats, report, seasons
+from gridiron.plans import cleaning, leaderboards, linking, player_stats, report, seasons, teams
 from gridiron.sources import read_table
 from gridiron.streaming.incremental import merged_games
 from jobs import JOBS
@@ -80,7 +80,22 @@ def test_linking_by_name_shuffles_whole_rows_once(spark, small):
     assert sum(columns >= len(logs.columns) for columns in shuffled) == 1
 
 
+def _whole_row_shuffles(spark, build, columns: int) -> int:
+    """Shuffles of rows with at least ``columns`` columns, when only a tiny table is broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 3000)
+    try:
+        plan = spark._jvm.PythonSQLUtils.explainString(build()._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return sum(int(n) >= columns for n in re.findall(r"\) Exchange\s+Input \[(\d+)\]", plan))
+
+
 def test_merged_games_are_shuffled_once(spark, small):
     logs = read_table(spark, small, "qb_game_logs")
     plan = spark._jvm.PythonSQLUtils.explainString(merged_games(logs, logs, 1)._jdf.queryExecution(), "formatted")
     assert len(re.findall(r"\) Exchange\s", plan)) == 1
+
+
+def test_games_with_their_team_are_shuffled_once(spark, small):
+    whole = len(read_table(spark, small, "qb_game_logs").columns)
+    assert _whole_row_shuffles(spark, lambda: teams.placed_games(spark, small, "qb_game_logs"), whole) == 1
