@@ -90,6 +90,16 @@ def corrections_per_day(
     )
 
 
+def corrected_rows(rows: DataFrame, best: DataFrame, group: str) -> DataFrame:
+    """Game-log rows of a position group with the winning corrections, to be written by season.
+
+    They stay where they met their corrections: each task writes its rows of
+    every season, so whole rows are shuffled once at most.
+    """
+    cells = best.where(F.col("position_group") == group)
+    return apply_corrections(rows, cells, text_stat_columns(POSITION_TABLES[group])).drop("corrected")
+
+
 def merge_stat_corrections(
     spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -147,11 +157,9 @@ def merge_stat_corrections(
         table = POSITION_TABLES[group]
         seasons = sorted(s for t, s in touched if t == table)
         if seasons:
-            cells = best.where(F.col("position_group") == group)
             rows = logs[table].where(F.col("season").isin(seasons))
-            fixed = apply_corrections(rows, cells, text_stat_columns(table)).drop("corrected")
             (
-                fixed.hint("rebalance", "season")
+                corrected_rows(rows, best, group)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("season")

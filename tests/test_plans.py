@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from gridiron.operators.corrections import validated, winners
 from gridiron.plans import cleaning, leaderboards, linking, player_stats, report, seasons, teams
 from gridiron.sources import read_table
+from gridiron.streaming.corrections import corrected_rows
 from gridiron.streaming.incremental import merged_games
 from jobs import JOBS
 
@@ -90,6 +92,11 @@ def _whole_row_shuffles(spark, build, columns: int) -> int:
     return sum(int(n) >= columns for n in re.findall(r"\) Exchange\s+Input \[(\d+)\]", plan))
 
 
+def test_corrected_rows_are_shuffled_once(spark, small):
+    logs, cells = read_table(spark, small, "qb_game_logs"), winners(validated(read_table(spark, small, "stat_corrections")))
+    assert _whole_row_shuffles(spark, lambda: corrected_rows(logs, cells, "QB"), len(logs.columns)) == 1
+
+
 def test_merged_games_are_shuffled_once(spark, small):
     logs = read_table(spark, small, "qb_game_logs")
     plan = spark._jvm.PythonSQLUtils.explainString(merged_games(logs, logs, 1)._jdf.queryExecution(), "formatted")
