@@ -36,7 +36,7 @@ def _fit(pipe: Pipeline, training: DataFrame):
     training = training.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         partitions = max(2 * training.sparkSession.sparkContext.defaultParallelism, -(-training.count() // PARTITION_ROWS))
-        return pipe.fit(training.coalesce(partitions))
+        return pipe.fit(training.coalesce(partitions) if training.rdd.getNumPartitions() > partitions else training)
     finally:
         training.unpersist()
 
