@@ -14,8 +14,7 @@ all rows again.  A few rounds replace hundreds of passes over the whole table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridiron.functions.numbers import zero_filled
+from gridiron.sources.parallel import for_each
 
 #: Rows that MLlib clusters at most; of more rows, a sample of this size gives the first centres.
 SAMPLE = 50_000
@@ -136,84 +136,106 @@ def _rest(rows: np.ndarray, copies: np.ndarray, centers: np.ndarray, sizes: np.n
         label[late] = new
 
 
-def _first_centers(sample: DataFrame, columns: list[str], k: int, seed: int) -> np.ndarray:
-    """Centres for a sample's rows: the best of ``STARTS`` fits, which run as separate tasks."""
+def _first_centers(sample: DataFrame, columns: list[str], ks: list[int], seed: int) -> dict[int, np.ndarray]:
+    """For each k, centres for a sample's rows: the best of ``STARTS`` fits.  Every start is a task of its own."""
 
     def fit(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         rows = np.array([table[c].to_numpy() for c in columns], float)
-        draw, copies = np.random.default_rng([seed, key[0].as_py()]), np.ones(rows.shape[1])
-        centers = rows[:, [draw.integers(rows.shape[1])]].T
-        while len(centers) < k and (far := _distances(rows, centers).min(axis=0) * (rows.T[:, None] != centers).any(axis=2).all(axis=1)).any():
-            centers = np.vstack([centers, rows[:, draw.choice(len(far), p=far / far.sum())]])
-        centers = _rest(rows, copies, centers, 0.0, 0.0, START).centers
-        return pa.table({"centers": pa.array([centers.ravel()]), "inertia": pa.array([_distances(rows, centers).min(axis=0).sum()])})
+        copies, found = np.ones(rows.shape[1]), []
+        for k in ks:
+            draw = np.random.default_rng([seed, key[0].as_py()])
+            centers = rows[:, [draw.integers(rows.shape[1])]].T
+            while len(centers) < k and (far := _distances(rows, centers).min(axis=0) * (rows.T[:, None] != centers).any(axis=2).all(axis=1)).any():
+                centers = np.vstack([centers, rows[:, draw.choice(len(far), p=far / far.sum())]])
+            centers = _rest(rows, copies, centers, 0.0, 0.0, START).centers
+            found.append({"k": k, "centers": centers.ravel(), "inertia": _distances(rows, centers).min(axis=0).sum()})
+        return pa.Table.from_pylist(found, pa.schema({"k": pa.int32(), "centers": pa.list_(pa.float64()), "inertia": pa.float64()}))
 
     starts = sample.crossJoin(F.broadcast(sample.sparkSession.range(STARTS).withColumnRenamed("id", "start")))
-    fits = starts.groupBy("start").applyInArrow(fit, "centers array<double>, inertia double").collect()
-    return np.array(min(fits, key=lambda r: (-len(r["centers"]), r["inertia"]))["centers"]).reshape(-1, len(columns))
+    fits = starts.groupBy("start").applyInArrow(fit, "k int, centers array<double>, inertia double").collect()
+    best = {k: min((r for r in fits if r["k"] == k), key=lambda r: (-len(r["centers"]), r["inertia"])) for k in ks}
+    return {k: np.array(r["centers"]).reshape(-1, len(columns)) for k, r in best.items()}
 
 
-def _split(centers: np.ndarray, gap: float, columns: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows that another centre is less than ``gap`` farther from, with label -1; all others as their clusters' means."""
+def _split(fits: dict[int, tuple[np.ndarray, float]], columns: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each k with its centres and ``gap``: rows that another centre is less than ``gap`` farther from, with label -1; all others as their clusters' means."""
 
-    def batch(label: np.ndarray, copies: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"label": pa.array(label, pa.int32()), "copies": pa.array(copies, pa.float64())} | {c: pa.array(row) for c, row in zip(columns, rows)})
+    def batch(k: int, label: np.ndarray, copies: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+        named = {"k": pa.array(np.full(len(label), k), pa.int32()), "label": pa.array(label, pa.int32()), "copies": pa.array(copies, pa.float64())}
+        return pa.record_batch(named | {c: pa.array(row) for c, row in zip(columns, rows)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes, sums = np.zeros(len(centers)), np.zeros(centers.shape)
+        sizes = {k: np.zeros(len(centers)) for k, (centers, _) in fits.items()}
+        sums = {k: np.zeros(centers.shape) for k, (centers, _) in fits.items()}
         for rows in map(_matrix, batches):
-            label, apart = _nearest(rows, centers)
-            near = apart < gap
-            sizes += np.bincount(label[~near], minlength=len(centers))
-            sums += _sums(label[~near], rows[:, ~near], len(centers))
-            yield batch(np.full(near.sum(), -1), np.ones(near.sum()), rows[:, near])
-        filled = np.flatnonzero(sizes)
-        yield batch(filled, sizes[filled], (sums[filled] / sizes[filled, None]).T)
+            for k, (centers, gap) in fits.items():
+                label, apart = _nearest(rows, centers)
+                near = apart < gap
+                sizes[k] += np.bincount(label[~near], minlength=len(centers))
+                sums[k] += _sums(label[~near], rows[:, ~near], len(centers))
+                yield batch(k, np.full(near.sum(), -1), np.ones(near.sum()), rows[:, near])
+        for k in fits:
+            filled = np.flatnonzero(sizes[k])
+            yield batch(k, filled, sizes[k][filled], (sums[k][filled] / sizes[k][filled, None]).T)
 
     return run
 
 
-def _settle(centers: np.ndarray, share: float, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Move the rows labelled -1 between clusters until no centre moves more than ``least``.
+def _settle(fits: dict[int, np.ndarray], columns: list[str], share: float, least: float) -> Callable[[tuple[pa.Scalar, ...], pa.Table], pa.Table]:
+    """Move one k's rows labelled -1 between clusters until no centre moves more than ``least``.
 
     ``sizes`` and ``means`` are those of the rows nearest to the given centres.  ``gap`` is how
     much farther than the nearest centre the next one is, at most, for ``share`` of the moved rows.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        label, copies, *rows = np.concatenate([np.empty((centers.shape[1] + 2, 0)), *map(_matrix, batches)], axis=1)
-        rows, held = np.array(rows), label >= 0
+    def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        centers, label, copies = fits[key[0].as_py()], table["label"].to_numpy(), table["copies"].to_numpy()
+        rows, held = np.array([table[c].to_numpy() for c in columns], float), label >= 0
         others = label[held].astype(int)
         stay = np.bincount(others, copies[held], len(centers)), _sums(others, rows[:, held] * copies[held], len(centers))
         rows, copies = rows[:, ~held], copies[~held]
         found = _rest(rows, copies, centers, *stay, least)
         gap = float(np.quantile(_nearest(rows, found.centers)[1], share)) if rows.shape[1] else 0.0
-        yield pa.record_batch({"sizes": pa.array([found.sizes]), "means": pa.array([found.means.ravel()]), "centers": pa.array([found.centers.ravel()]), "gap": pa.array([gap])})
+        return pa.table({"k": pa.array([key[0].as_py()], pa.int32()), "sizes": pa.array([found.sizes]), "means": pa.array([found.means.ravel()]), "centers": pa.array([found.centers.ravel()]), "gap": pa.array([gap])})
 
     return run
 
 
-def _fixed_point(z: DataFrame, columns: list[str], count: int, centers: np.ndarray, seed: int, max_iter: int, tol: float) -> Clusters:
-    """Move centres that a sample gave until they are the means of all rows nearest to them."""
-    share = min(1.0, NEAR / count)
+def _fixed_points(z: DataFrame, columns: list[str], count: int, fits: dict[int, np.ndarray], seed: int, max_iter: int, tol: float) -> dict[int, Clusters]:
+    """Move the centres that a sample gave for each k until they are the means of all rows nearest to them.
+
+    One pass over the rows serves every k that is not at rest yet.
+    """
+    share, done = min(1.0, NEAR / count), {}
     point = ", ".join(f"{c} double" for c in columns)
 
-    def settled(rows: DataFrame, gap: float, least: float) -> Row:
-        rows = rows.mapInArrow(_split(centers, gap, columns), f"label int, copies double, {point}")
+    def settled(rows: DataFrame, gaps: dict[int, float], least: float) -> dict[int, Row]:
+        rows = rows.mapInArrow(_split({k: (fits[k], gap) for k, gap in gaps.items()}, columns), f"k int, label int, copies double, {point}")
         # Equal rows go together, so that a mass of them is one.
-        rows = rows.groupBy("label", *columns).agg(F.sum("copies").alias("copies")).select("label", "copies", *columns)
-        result = "sizes array<double>, means array<double>, centers array<double>, gap double"
-        return rows.repartition(1).mapInArrow(_settle(centers, share, least), result).first()
+        rows = rows.groupBy("k", "label", *columns).agg(F.sum("copies").alias("copies"))
+        result = "k int, sizes array<double>, means array<double>, centers array<double>, gap double"
+        return {r["k"]: r for r in rows.groupBy("k").applyInArrow(_settle(fits, columns, share, least), result).collect()}
 
-    found = settled(z.sample(share, seed), float("inf"), SETTLED)
-    gap = found["gap"]
+    found = settled(z.sample(share, seed), dict.fromkeys(fits, float("inf")), SETTLED)
+    gaps = {k: r["gap"] for k, r in found.items()}
     for _ in range(max_iter):
-        centers = np.array(found["centers"]).reshape(centers.shape)
-        found = settled(z, gap, REST)
-        means = np.array(found["means"]).reshape(centers.shape)
-        if np.abs(means - centers).max() <= max(tol, REST):
-            return Clusters(means.tolist(), [int(n) for n in found["sizes"]])
-    raise RuntimeError(f"k-means with k={len(centers)} has not converged after {max_iter} passes; raise max_iter")
+        fits = {k: np.array(r["centers"]).reshape(-1, len(columns)) for k, r in found.items()}
+        found = settled(z, {k: gaps[k] for k in fits}, REST)
+        for k in fits:
+            means = np.array(found[k]["means"]).reshape(-1, len(columns))
+            if np.abs(means - fits[k]).max() <= max(tol, REST):
+                done[k] = Clusters(means.tolist(), [int(n) for n in found.pop(k)["sizes"]])
+        if not found:
+            return done
+    raise RuntimeError(f"k-means with k={min(found)} has not converged after {max_iter} passes; raise max_iter")
+
+
+def _fit_many_rows(z: DataFrame, columns: list[str], count: int, ks: list[int], seed: int, max_iter: int = 2000, tol: float = 0.0) -> dict[int, Clusters]:
+    """A clustering for each k, of more rows than MLlib is given."""
+    first = _first_centers(z.sample(SAMPLE / count, seed), columns, ks, seed)
+    alone = {k: Clusters(centers.tolist(), [count]) for k, centers in first.items() if len(centers) < 2}
+    several = {k: centers for k, centers in first.items() if k not in alone}
+    return alone | (_fixed_points(z, columns, count, several, seed, max_iter, tol) if several else {})
 
 
 def fit_kmeans(
@@ -228,8 +250,7 @@ def fit_kmeans(
     z = z.select(*columns)
     count = z.count()
     if count > SAMPLE:
-        centers = _first_centers(z.sample(SAMPLE / count, seed), columns, k, seed)
-        return _fixed_point(z, columns, count, centers, seed, max_iter, tol) if len(centers) > 1 else Clusters(centers.tolist(), [count])
+        return _fit_many_rows(z, columns, count, [k], seed, max_iter, tol)[k]
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="cluster")
     model = km.fit(z.select(_vectors(z, columns).alias("features")))
     if model.summary.numIter >= max_iter:
@@ -237,40 +258,71 @@ def fit_kmeans(
     return Clusters(np.array(model.clusterCenters(), float).tolist(), list(model.summary.clusterSizes))
 
 
+def _complete(z: DataFrame, columns: list[str], k: int, model: Clusters) -> bool:
+    """Whether all ``k`` clusters have rows, or the rows hold too few distinct points for that.
+
+    The points are counted (with a ``limit``, so that stays cheap) only if a cluster is empty.
+    """
+    return (len(model.sizes) >= k and min(model.sizes) > 0) or z.select(*columns).distinct().limit(k).count() < k
+
+
 def fit_kmeans_nonempty(
     z: DataFrame, columns: list[str], k: int, seed: int = 0, attempts: int = 5, **options
 ) -> Clusters:
     """:func:`fit_kmeans`, refitting with the next seed while a cluster is empty.
 
     A cluster can only be filled when the rows hold at least ``k`` distinct
-    points; that is checked (with a ``limit``, so the check stays cheap) only
-    when a fit leaves a cluster empty.  With enough points and no full set of
-    clusters after all attempts it is an error.
+    points.  With enough points and no full set of clusters after all
+    attempts it is an error.
     """
     for attempt in range(attempts):
         model = fit_kmeans(z, columns, k, seed + attempt, **options)
-        if len(model.sizes) >= k and min(model.sizes) > 0:
-            return model
-        if z.select(*columns).distinct().limit(k).count() < k:
+        if _complete(z, columns, k, model):
             return model
     raise RuntimeError(f"k-means with k={k} left a cluster empty in {attempts} attempts; try another seed")
 
 
-def _cluster_sums(z: DataFrame, columns: list[str], centers: list[list[float]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of the rows nearest to each centre: their number, their mean and their total squared distance to the centre."""
-    at = np.array(centers, float)
+def fit_each(z: DataFrame, columns: list[str], ks: Iterable[int], seed: int = 0, parallel: int = 4, **options) -> dict[int, Clusters]:
+    """:func:`fit_kmeans_nonempty` for each of ``ks``.
+
+    More than ``SAMPLE`` rows are clustered for all ``ks`` together, so that
+    more of them cost no more passes.  Fewer rows get a fit for each k, up to
+    ``parallel`` at once.
+    """
+    ks = list(ks)
+    count = z.count() if len(ks) > 1 else 0
+    found = _fit_many_rows(z.select(*columns), columns, count, ks, seed, **options) if count > SAMPLE else {}
+
+    def one(k: int) -> Clusters:
+        return found[k] if k in found and _complete(z, columns, k, found[k]) else fit_kmeans_nonempty(z, columns, k, seed, **options)
+
+    return dict(zip(ks, for_each(ks, one, threads=parallel)))
+
+
+def _cluster_sums(z: DataFrame, columns: list[str], fits: list[list[list[float]]]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each fit's centres, of the rows nearest to each: their number, their mean and their total squared distance to the centre.
+
+    All fits share one pass over the rows.
+    """
+    fitted = [np.array(centers, float) for centers in fits]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(at), at.shape[1] + 2))
+        sums = [np.zeros((len(at), at.shape[1] + 2)) for at in fitted]
         for rows in map(_matrix, batches):
-            label = _distances(rows, at).argmin(axis=0)
-            apart = rows - at.T[:, label]
-            sums += _sums(label, np.vstack([np.ones(len(label)), (apart**2).sum(axis=0), apart]), len(at))
-        yield pa.record_batch({"sums": pa.array([sums.ravel()])})
+            for own, at in zip(sums, fitted):
+                label = _distances(rows, at).argmin(axis=0)
+                apart = rows - at.T[:, label]
+                own += _sums(label, np.vstack([np.ones(len(label)), (apart**2).sum(axis=0), apart]), len(at))
+        yield pa.record_batch({"sums": pa.array([np.concatenate([own.ravel() for own in sums])])})
 
     parts = z.select(*columns).mapInArrow(run, "sums array<double>").collect()
-    sums = np.sum([np.zeros(len(at) * (at.shape[1] + 2)), *[r["sums"] for r in parts]], axis=0).reshape(len(at), -1)
-    return sums[:, 0].astype(int), at + sums[:, 2:] / np.maximum(sums[:, :1], 1), sums[:, 1]
+    ends = np.cumsum([len(at) * (len(columns) + 2) for at in fitted])
+    total = np.sum([np.zeros(ends[-1]), *[r["sums"] for r in parts]], axis=0)
+    result = []
+    for at, sums in zip(fitted, np.split(total, ends[:-1])):
+        sums = sums.reshape(len(at), -1)
+        result.append((sums[:, 0].astype(int), at + sums[:, 2:] / np.maximum(sums[:, :1], 1), sums[:, 1]))
+    return result
 
 
 def elbow(
@@ -287,29 +339,21 @@ def elbow(
 
     k = 1 is the total squared deviation from the mean; a k with a model in
     ``fitted`` is not trained again.  Unless ``z`` is persisted already, its
-    columns are, once for all fits, and released afterwards; each k costs its
-    training passes plus one pass for the inertia of the final labels.
+    columns are, once for all fits, and released afterwards.  After training,
+    one pass gives the inertia of all final labels.
     Training stops once no centre moves more than ``tol``; with 0, every
     result is a fixed point.  Up to ``parallel`` fits run at once.
     """
-    fitted = fitted or {}
     cached = z if z.is_cached else z.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def one(k: int) -> tuple[int, int, float]:
-        if k == 1:
-            mean = cached.agg(*[F.avg(c).alias(c) for c in columns]).first()
-            centers = [[float(mean[c] or 0.0) for c in columns]]
-        else:
-            model = fitted[k] if k in fitted else fit_kmeans_nonempty(cached, columns, k, seed, max_iter=max_iter, tol=tol)
-            centers = model.centers
-        sizes, _, squares = _cluster_sums(cached, columns, centers)
-        return k, int((sizes > 0).sum()), float(squares.sum())
-
     try:
-        # The fits are independent: submit them from parallel threads so
-        # their small per-iteration stages share the cluster's cores.
-        with ThreadPoolExecutor(max_workers=max(1, min(len(ks), parallel))) as pool:
-            return list(pool.map(one, ks))
+        models = dict(fitted or {})
+        models |= fit_each(cached, columns, [k for k in ks if k > 1 and k not in models], seed, parallel, max_iter=max_iter, tol=tol)
+        centers = {k: models[k].centers for k in ks if k > 1}
+        if 1 in ks:
+            mean = cached.agg(*[F.avg(c).alias(c) for c in columns]).first()
+            centers[1] = [[float(mean[c] or 0.0) for c in columns]]
+        sums = _cluster_sums(cached, columns, [centers[k] for k in ks])
+        return [(k, int((sizes > 0).sum()), float(squares.sum())) for k, (sizes, _, squares) in zip(ks, sums)]
     finally:
         if cached is not z:
             cached.unpersist()
@@ -322,7 +366,7 @@ def separation(z: DataFrame, columns: list[str], model: Clusters) -> tuple[list[
     to their mean plus their variance.  So two passes with sums per cluster
     give the same as comparing every row with every other.
     """
-    sizes, means, squares = _cluster_sums(z, columns, model.centers)
+    [(sizes, means, squares)] = _cluster_sums(z, columns, [model.centers])
     filled = np.flatnonzero(sizes)
     centers, sizes, means = np.array(model.centers, float)[filled], sizes[filled], means[filled]
     clusters = [Row(games=int(n), **dict(zip(columns, mean.tolist()))) for n, mean in zip(sizes, means)]

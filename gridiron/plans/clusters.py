@@ -15,6 +15,7 @@ from gridiron.operators.clustering import (
     cluster_members,
     cluster_profiles,
     elbow,
+    fit_each,
     fit_kmeans_nonempty,
     separation,
     standardize,
@@ -71,8 +72,8 @@ def choose_cluster_count(spark: SparkSession, root: str, max_k: int = 10, seed:
     near 0 where they touch.  ``chosen`` marks the k with the highest.
     """
     with _kept(spark, root) as z:
-        ks = range(2, max_k + 1) if not z.isEmpty() else []
-        found = dict(zip(ks, for_each(ks, lambda k: separation(z, Z_FEATURES, fit_kmeans_nonempty(z, Z_FEATURES, k, seed)), threads=4)))
+        models = fit_each(z, Z_FEATURES, range(2, max_k + 1), seed) if not z.isEmpty() else {}
+        found = dict(zip(models, for_each(models.values(), lambda model: separation(z, Z_FEATURES, model), threads=4)))
     best = max(found, key=lambda k: (found[k][1], -k), default=None)
     rows = [
         (k, number, cluster["games"], *[cluster[c] for c in Z_FEATURES], silhouette, k == best)
@@ -108,11 +109,11 @@ def qb_performance_clusters(
     """
     base = run_folder(spark, "qb_performance_clusters", out)
     with _kept(spark, root, ["name", *FEATURES]) as both:
-        model = fit_kmeans_nonempty(both, Z_FEATURES, k, seed)
-        labelled = assign(both, model, Z_FEATURES, order_by=0).select("name", *FEATURES, "cluster")
+        models = fit_each(both, Z_FEATURES, sorted({k, *range(2, 11)}) if with_elbow else [k], seed)
+        labelled = assign(both, models[k], Z_FEATURES, order_by=0).select("name", *FEATURES, "cluster")
         labelled.write.mode("overwrite").parquet(f"{base}/labelled")
         if with_elbow:
-            rows = elbow(both, Z_FEATURES, list(range(1, 11)), seed, fitted={k: model})
+            rows = elbow(both, Z_FEATURES, list(range(1, 11)), seed, fitted=models)
             spark.createDataFrame(rows, "k int, clusters int, inertia double").write.mode("overwrite").parquet(
                 f"{base}/elbow"
             )

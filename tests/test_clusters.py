@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from gridiron.operators.clustering import fit_kmeans_nonempty, separation
+from gridiron.operators import clustering
+from gridiron.operators.clustering import elbow, fit_each, fit_kmeans_nonempty, separation
 from gridiron.operators.similar import nearest_others
 from gridiron.plans.clusters import (
     FEATURES,
@@ -121,8 +122,6 @@ def test_three_separated_groups_are_recovered(spark):
 
 
 def test_clustering_job_reuses_its_model_for_the_elbow(spark, small, scratch, monkeypatch):
-    from gridiron.operators import clustering
-
     fits, fit = [], clustering.fit_kmeans
     monkeypatch.setattr(clustering, "fit_kmeans", lambda z, columns, k, *args, **options: fits.append(k) or fit(z, columns, k, *args, **options))
     qb_performance_clusters(spark, small, out=scratch)
@@ -209,3 +208,25 @@ def test_many_rows_come_to_a_fixed_point(spark, monkeypatch):
         assert np.allclose(centres, [points[label == j].mean(axis=0) for j in range(k)], atol=1e-8)
         assert far.min(axis=1).sum() <= 1.1 * _lloyd_best(points, k)
     z.unpersist()
+
+
+def test_cluster_counts_share_their_passes(spark, monkeypatch):
+    """Clustering many rows for several k takes as many passes as the k that needs most, and gives the same clusters."""
+    monkeypatch.setattr("gridiron.operators.clustering.SAMPLE", 500)
+    monkeypatch.setattr("gridiron.operators.clustering.NEAR", 400)
+    points = np.random.default_rng(5).standard_normal((4000, 2))
+    z = spark.createDataFrame(points.tolist(), "a double, b double").persist()
+    passes, split = [], clustering._split
+    monkeypatch.setattr(clustering, "_split", lambda *args: passes.append(1) or split(*args))
+    alone, most = {}, 0
+    for k in (2, 3, 5):
+        passes.clear()
+        alone[k] = fit_kmeans_nonempty(z, ["a", "b"], k)
+        most = max(most, len(passes))
+    passes.clear()
+    curve = {k: inertia for k, _, inertia in elbow(z, ["a", "b"], [2, 3, 5])}
+    assert len(passes) == most
+    for k, model in fit_each(z, ["a", "b"], alone).items():
+        assert model.sizes == alone[k].sizes and np.allclose(model.centers, alone[k].centers)
+        assert curve[k] == pytest.approx(((points[:, None] - np.array(model.centers)) ** 2).sum(axis=2).min(axis=1).sum())
+    z.unpersist()
