@@ -4,6 +4,7 @@ from gridiron.functions.numbers import (
     NUMBER_PATTERN,
     cell_class,
     stat_double,
+    stat_doubles,
     stat_int,
     stat_text,
     zero_filled,
@@ -14,6 +15,7 @@ __all__ = [
     "NUMBER_PATTERN",
     "cell_class",
     "stat_double",
+    "stat_doubles",
     "stat_int",
     "stat_text",
     "zero_filled",

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gridiron.functions.numbers import stat_doubles
 from gridiron.operators.cleaning import number
 from gridiron.plans.storage import run_folder
 from gridiron.sources.parallel import for_each
@@ -43,6 +42,18 @@ def stat_line_checks(df: DataFrame) -> dict[str, Column]:
     return checks
 
 
+def _with_numbers(df: DataFrame) -> DataFrame:
+    """``row``, the whole row as it is, and the number in each cell that a check reads.
+
+    Cells parsed where they are compared are parsed several times, by
+    generated code that is too long for Java to compile.
+    """
+    read = {*AT_MOST, *AT_MOST.values(), *RATES, *(c for _, *parts in RATES.values() for c in parts)}
+    cells = [c for c in df.columns if c in read]
+    parsed = df.select(F.struct("*").alias("row"), stat_doubles(cells).alias("numbers"))
+    return parsed.select("row", *[F.col("numbers")[i].alias(c) for i, c in enumerate(cells)])
+
+
 def stat_line_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Set aside rows whose numbers contradict one another; count rows checked and failed per table and check.
 
@@ -52,13 +63,20 @@ def stat_line_audit(spark: SparkSession, root: str, out: str | None = None) -> D
     """
     base = run_folder(spark, "stat_line_audit", out)
 
-    def one(table: str) -> DataFrame:
-        df = read_table(spark, root, table)
-        checks = stat_line_checks(df)
-        failed = F.array_compact(F.array(*[F.when(~passed, F.lit(c)) for c, passed in checks.items()]))
-        df.withColumn("failed_checks", failed).where(F.size("failed_checks") > 0).write.mode("overwrite").parquet(f"{base}/quarantine/{table}")
-        df.where(F.size(failed) == 0).write.mode("overwrite").parquet(f"{base}/{table}.parquet")
-        counts = df.agg(*[F.struct(F.lit(c).alias("column_name"), F.count(passed).alias("checked"), F.count_if(~passed).alias("failed")).alias(c) for c, passed in checks.items()])
-        return counts.select(F.lit(table).alias("table_name"), F.inline(F.array(*checks)))
+    def one(table: str) -> list[tuple[str, str, int, int]]:
+        numbers = _with_numbers(read_table(spark, root, table))
+        checks = stat_line_checks(numbers)
+        rows = numbers.select("row", F.array(*checks.values()).alias("passed"))
+        passed = {c: F.col("passed")[i] for i, c in enumerate(checks)}
+        faults = F.array_compact(F.array(*[F.when(~p, F.lit(c)) for c, p in passed.items()]))
+        any_fault = F.coalesce(F.exists("passed", lambda p: ~p), F.lit(False))
+        # Each write counts all rows on its way.  Counting comes before the filter, which would repeat every check otherwise.
+        failed, checked = Observation(), Observation()
+        aside = rows.observe(failed, *[F.count_if(~p).alias(c) for c, p in passed.items()]).where(any_fault)
+        aside.select("row.*", faults.alias("failed_checks")).write.mode("overwrite").parquet(f"{base}/quarantine/{table}")
+        others = rows.observe(checked, *[F.count(p).alias(c) for c, p in passed.items()]).where(~any_fault)
+        others.select("row.*").write.mode("overwrite").parquet(f"{base}/{table}.parquet")
+        return [(table, c, checked.get.get(c, 0), failed.get.get(c, 0)) for c in checks]
 
-    return reduce(DataFrame.unionByName, for_each(YARD_COLUMN, one))
+    counted = [row for rows in for_each(YARD_COLUMN, one) for row in rows]
+    return spark.createDataFrame(counted, "table_name string, column_name string, checked bigint, failed bigint")

@@ -8,6 +8,7 @@ import statistics
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridiron.plans.audit import stat_line_audit
@@ -57,6 +58,25 @@ def test_contradicting_stat_lines_are_set_aside(spark, scratch):
     assert kept.exceptAll(source).isEmpty() and source.exceptAll(kept).isEmpty()
 
 
+def test_no_stat_lines_are_counted_as_zero(spark, scratch):
+    counts = stat_line_audit(spark, write_tables(spark, scratch, {"qb_game_logs": []}), out=f"{scratch}/out").collect()
+    assert len(counts) == 16 and all((r.checked, r.failed) == (0, 0) for r in counts)
+
+
+def test_the_audit_parses_each_cell_once(spark, scratch, monkeypatch):
+    """However many checks and filters read a number, its text is parsed in one place of each plan."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def parquet(writer, path, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, path, *args, **options)
+
+    root = write_tables(spark, scratch, {"qb_game_logs": [_week(1, 2020, 1, "100")]})
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    stat_line_audit(spark, root, out=f"{scratch}/out")
+    assert len(plans) == 6 and all(plan.count("regexp_extract") == 1 for plan in plans)
+
+
 def test_totals_change_by_late_rows_and_late_corrections(spark, scratch):
     late = ts(2021, 4, 1, 0)  # the first moment after the season is closed
     rows = [_week(1, 2020, 1, "100"), _week(1, 2020, 1, "110", loaded=late), _week(2, 2020, 1, "50"), _week(3, 2020, 1, "70"), _week(4, 2020, 1, "5", loaded=late)]
